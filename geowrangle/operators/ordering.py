@@ -1,0 +1,34 @@
+"""Distributed row numbering.
+
+Numbering rows in a global or per-group order without funnelling a group into
+one task: rows are range-partitioned and sorted, each task numbers its own rows,
+and a small table of per-(task, group) counts supplies the offsets. The counts
+table has at most (tasks + groups) rows, whatever the data size.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from geowrangle.session import broadcast_if_small, cut_lineage
+
+
+def number_rows(df: DataFrame, order: list[Column | str], groups: list[str] | None = None, name: str = "position") -> DataFrame:
+    """Add ``name``: the 0-based index of each row within its group, by ``order``.
+
+    The result does not depend on how the input is split. The sorted rows are
+    checkpointed so that counting and numbering see the same partitioning.
+    """
+    groups = list(groups or [])
+    keys = [F.col(g) for g in groups] + [F.col(o) if isinstance(o, str) else o for o in order]
+    pid = F.spark_partition_id()
+    sorted_rows = df.orderBy(*keys).select(
+        "*", pid.alias("_pid"), (F.monotonically_increasing_id() - F.shiftleft(pid.cast("bigint"), 33)).alias("_local")
+    )
+    sorted_rows = cut_lineage(sorted_rows)
+    counts = sorted_rows.groupBy("_pid", *groups).agg(F.count(F.lit(1)).alias("_cnt"), F.min("_local").alias("_first"))
+    earlier = Window.partitionBy(*groups).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_pid", *groups, "_first", F.coalesce(F.sum("_cnt").over(earlier), F.lit(0)).alias("_offset"))
+    joined = sorted_rows.join(broadcast_if_small(offsets), ["_pid", *groups])
+    return joined.withColumn(name, F.col("_offset") + F.col("_local") - F.col("_first")).drop("_pid", "_local", "_first", "_offset")

@@ -1,0 +1,106 @@
+"""A persistent nodes table that edits are upserted into.
+
+Rows are spread over hash buckets of ``id`` (a partition column). An upsert
+reads and rewrites only the buckets its edits touch, through Spark's dynamic
+partition overwrite. Each row remembers the rank of the edit applied to it,
+and deletions stay as tombstones, so applying the same edits again, or edits
+in another batch split, ends in the same table.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from geowrangle.operators.edits import edit_rank, utc_text, winning_edits
+from geowrangle.session import cut_lineage
+
+NODE_TABLE_COLUMNS = ["id", "lat", "lon", "user", "uid", "version", "changeset", "timestamp", "tags"]
+NODE_PAYLOAD = ["action", "lat", "lon", "uid", "user", "changeset", "tags"]
+DEFAULT_BUCKETS = 64
+
+
+def _bucket(buckets: int) -> Column:
+    return F.pmod(F.xxhash64(F.col("id")), F.lit(buckets)).cast("int").alias("bucket")
+
+
+def create_node_table(base: DataFrame, path: str, buckets: int = DEFAULT_BUCKETS) -> None:
+    """Write base node rows (``NODE_TABLE_COLUMNS``) as a fresh table at ``path``."""
+    rows = base.select(
+        *NODE_TABLE_COLUMNS,
+        F.lit(None).cast("struct<version:int,edited_at:timestamp,feed_seq:bigint>").alias("applied"),
+        F.lit(False).alias("deleted"),
+        _bucket(buckets),
+    )
+    rows.write.mode("overwrite").partitionBy("bucket").parquet(path)
+
+
+def read_node_table(spark: SparkSession, path: str) -> DataFrame:
+    """The current nodes of the table: tombstones and bookkeeping removed."""
+    return spark.read.parquet(path).filter(~F.col("deleted")).select(*NODE_TABLE_COLUMNS)
+
+
+def _merge(state: DataFrame, winners: DataFrame) -> DataFrame:
+    s, w = state.alias("s"), winners.alias("w")
+    joined = s.join(w, F.col("s.id") == F.col("w.id"), "full_outer")
+    rank = edit_rank("w.")
+    wins = F.col("w.id").isNotNull() & (
+        F.col("s.id").isNull()
+        | (F.col("s.applied").isNull() & (F.col("w.version") > F.coalesce(F.col("s.version"), F.lit(0))))
+        | (F.col("s.applied").isNotNull() & (rank > F.col("s.applied")))
+    )
+
+    def pick(edit: Column, old: Column, name: str) -> Column:
+        return F.when(wins, edit).otherwise(old).alias(name)
+
+    return joined.select(
+        pick(F.col("w.id"), F.col("s.id"), "id"),
+        pick(F.col("w.lat"), F.col("s.lat"), "lat"),
+        pick(F.col("w.lon"), F.col("s.lon"), "lon"),
+        pick(F.col("w.user"), F.col("s.user"), "user"),
+        pick(F.col("w.uid"), F.col("s.uid"), "uid"),
+        pick(F.col("w.version"), F.col("s.version"), "version"),
+        pick(F.col("w.changeset"), F.col("s.changeset"), "changeset"),
+        pick(utc_text(F.col("w.edited_at")), F.col("s.timestamp"), "timestamp"),
+        pick(F.col("w.tags"), F.col("s.tags"), "tags"),
+        pick(rank, F.col("s.applied"), "applied"),
+        pick(F.col("w.action") == "delete", F.col("s.deleted"), "deleted"),
+        pick(F.col("w.bucket"), F.col("s.bucket"), "bucket"),
+    )
+
+
+def upsert_node_edits(spark: SparkSession, path: str, edits: DataFrame, buckets: int = DEFAULT_BUCKETS) -> int:
+    """Upsert the node edits of one batch of the feed into the table at ``path``.
+
+    Only the buckets holding edited ids are read and rewritten. The merged
+    buckets are checkpointed first, so the rewrite never reads the files it
+    replaces. Returns the number of buckets rewritten. Idempotent: an edit
+    already applied no longer outranks the row it produced.
+    """
+    winners = winning_edits(edits.filter(F.col("kind") == "node"), NODE_PAYLOAD).withColumn("bucket", _bucket(buckets))
+    winners = cut_lineage(winners)
+    # At most ``buckets`` small integers reach the driver: the partitions to prune to.
+    touched = [r["bucket"] for r in winners.select("bucket").distinct().collect()]
+    if not touched:
+        return 0
+    state = spark.read.parquet(path).filter(F.col("bucket").isin(touched))
+    merged = cut_lineage(_merge(state, winners))
+    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("bucket").parquet(path))
+    return len(touched)
+
+
+def committed_feed_seq(spark: SparkSession, progress_path: str) -> int | None:
+    """Highest feed_seq recorded as fully applied, or None before the first batch."""
+    try:
+        row = spark.read.parquet(progress_path).agg(F.max("feed_seq").alias("m")).collect()[0]
+    except Exception as exc:  # a missing progress folder means nothing was applied yet
+        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+            return None
+        raise
+    return row["m"]
+
+
+def record_progress(spark: SparkSession, progress_path: str, feed_seq: int) -> None:
+    """Append one progress row after a batch has been written."""
+    spark.createDataFrame([(int(feed_seq),)], "feed_seq bigint").write.mode("append").parquet(progress_path)
