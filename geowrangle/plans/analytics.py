@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from geowrangle.plans.elements import WITH_TABLES as _W
 from geowrangle.plans.elements import (
     load_current_nodes,
     load_current_ways,
@@ -261,3 +262,51 @@ def analysis_report(spark: SparkSession, data_dir: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# --- reference SQL (DuckDB; see geowrangle.plans.elements) --------------------------
+
+_ELEMENTS = """(SELECT id, "user", uid FROM shaped_nodes UNION ALL
+  SELECT id, "user", uid FROM current_ways)"""
+
+
+def _ranked_sql(source: str, column: str, k: int | None) -> str:
+    limit = f" LIMIT {k}" if k is not None else ""
+    return (_W + f"SELECT {column}, count(*) AS n FROM {source} GROUP BY {column} "
+            f"ORDER BY n DESC, {column} ASC NULLS LAST{limit}")
+
+
+def _tag_ranked_sql(kind: str, key: str, k: int | None) -> str:
+    return _ranked_sql(f"(SELECT value FROM cleaned_tags WHERE kind = '{kind}' AND key = '{key}')", "value", k)
+
+
+COUNT_NODES_SQL = _W + "SELECT count(*) AS n FROM current_nodes"
+COUNT_WAYS_SQL = _W + "SELECT count(*) AS n FROM current_ways"
+COUNT_UNIQUE_USERS_SQL = _W + f"SELECT count(DISTINCT uid) + max(CASE WHEN uid IS NULL THEN 1 ELSE 0 END) AS n FROM {_ELEMENTS}"
+COUNT_NODE_TAGS_SQL = _W + "SELECT count(*) AS n FROM cleaned_tags WHERE kind = 'node'"
+COUNT_CONTRIBUTIONS_SQL = _W + f"SELECT count(*) AS n FROM {_ELEMENTS}"
+DATASET_OVERVIEW_SQL = _W + f"""SELECT 'nodes' AS metric, (SELECT count(*) FROM current_nodes) AS n
+  UNION ALL SELECT 'ways', (SELECT count(*) FROM current_ways)
+  UNION ALL SELECT 'unique_users', (SELECT count(DISTINCT uid) + max(CASE WHEN uid IS NULL THEN 1 ELSE 0 END) FROM {_ELEMENTS})
+  UNION ALL SELECT 'node_tags', (SELECT count(*) FROM cleaned_tags WHERE kind = 'node')"""
+TOP_CONTRIBUTORS_SQL = _ranked_sql(_ELEMENTS, '"user"', TOP_CONTRIBUTORS)
+CONTRIBUTOR_CHART_SERIES_SQL = (
+    "SELECT CAST(row_number() OVER (ORDER BY n DESC, \"user\" ASC NULLS LAST) - 1 AS INTEGER) AS y_pos, \"user\", n "
+    f"FROM ({TOP_CONTRIBUTORS_SQL})"
+)
+TOP_TAG_KEYS_SQL = _ranked_sql("(SELECT key FROM cleaned_tags WHERE kind = 'node')", "key", TOP_TAG_KEYS)
+TOP_AMENITIES_SQL = _tag_ranked_sql("node", "amenity", TOP_AMENITIES)
+TOP_NAMES_SQL = _tag_ranked_sql("node", "name", TOP_NAMES)
+TOP_POSTAL_CODES_SQL = _tag_ranked_sql("way", "postal_code", TOP_POSTAL_CODES)
+OPENING_HOURS_COUNTS_SQL = _tag_ranked_sql("node", "opening_hours", None)
+TOP_MAXSPEEDS_SQL = _tag_ranked_sql("node", "maxspeed", TOP_MAXSPEEDS)
+CAFE_OPENING_HOURS_SQL = _W + """SELECT DISTINCT h.value AS opening_hours, nm.value AS name
+  FROM cleaned_tags c JOIN cleaned_tags nm ON c.id = nm.id JOIN cleaned_tags h ON c.id = h.id
+  WHERE c.kind = 'node' AND nm.kind = 'node' AND h.kind = 'node'
+    AND c.value = 'cafe' AND nm.key = 'name' AND h.key = 'opening_hours'"""
+_WHEELCHAIR_SQL = _W + """SELECT b.value AS wheelchair, count(*) AS n
+  FROM cleaned_tags a JOIN cleaned_tags b ON a.id = b.id
+  WHERE a.kind = 'node' AND b.kind = 'node' AND a.value = '{0}' AND b.key = 'wheelchair'
+  GROUP BY b.value"""
+CAFE_WHEELCHAIR_SQL = _WHEELCHAIR_SQL.replace("{0}", "cafe")
+RESTAURANT_WHEELCHAIR_SQL = _WHEELCHAIR_SQL.replace("{0}", "restaurant")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from geowrangle.operators import audit as au
 from geowrangle.operators import tags as tg
+from geowrangle.plans import elements as _e
 from geowrangle.plans.elements import load_current_nodes, load_current_ways
 from geowrangle.sources.tables import read_name_fixes, read_table
 
@@ -83,3 +84,36 @@ def log_phone_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def log_hours_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """One record per opening-hours value the cleaning sets to 24/7."""
     return _change_log(spark, data_dir, "hours")
+
+
+# --- reference SQL (DuckDB; see geowrangle.plans.elements) --------------------------
+
+_RAW_TAGS_CTE = _e.TABLES_CTES + f""",
+raw_tags AS (
+  {_e._RAW_TAGS.format(kind='node', table='current_nodes')}
+  UNION ALL {_e._RAW_TAGS.format(kind='way', table='current_ways')}
+  UNION ALL {_e._RAW_TAGS.format(kind='relation', table='map_relations')}),
+fixes AS (SELECT old_value, min(new_value) AS fix FROM name_fixes GROUP BY old_value)
+"""
+AUDIT_NAMES_SQL = "WITH " + _RAW_TAGS_CTE + """SELECT r.kind, r.id, r.k, r.v, f.fix AS preview
+  FROM raw_tags r JOIN fixes f ON r.v = f.old_value"""
+AUDIT_PHONES_SQL = "WITH " + _RAW_TAGS_CTE + f"""SELECT id, k, v, {_e.PHONE_LITERAL_SQL.format('v')} AS preview
+  FROM raw_tags WHERE kind = 'node' AND k IN ('phone', 'fax') AND v IS NOT NULL"""
+AUDIT_POSTCODES_SQL = "WITH " + _RAW_TAGS_CTE + """SELECT DISTINCT v FROM raw_tags
+  WHERE kind = 'node' AND k = 'addr:postcode' AND v IS NOT NULL"""
+AUDIT_OPENING_HOURS_SQL = "WITH " + _RAW_TAGS_CTE + """SELECT id, v FROM raw_tags
+  WHERE kind = 'node' AND k = 'opening_hours' AND v IN ('0:00-24:00', '00:00-24:00')"""
+AUDIT_RAW_TAGS_SQL = "WITH " + _RAW_TAGS_CTE + f"""
+SELECT 'names' AS audit, r.kind, r.id, r.k, r.v, f.fix AS preview FROM raw_tags r JOIN fixes f ON r.v = f.old_value
+UNION ALL SELECT 'phones', NULL, id, k, v, {_e.PHONE_LITERAL_SQL.format('v')} FROM raw_tags
+  WHERE kind = 'node' AND k IN ('phone', 'fax') AND v IS NOT NULL
+UNION ALL SELECT DISTINCT 'postcodes', NULL, CAST(NULL AS BIGINT), NULL, v, NULL FROM raw_tags
+  WHERE kind = 'node' AND k = 'addr:postcode' AND v IS NOT NULL
+UNION ALL SELECT 'opening_hours', NULL, id, NULL, v, NULL FROM raw_tags
+  WHERE kind = 'node' AND k = 'opening_hours' AND v IN ('0:00-24:00', '00:00-24:00')"""
+
+_LOG_SQL = _e.WITH_TABLES + """SELECT kind, id, k, v AS old, value AS new FROM cleaned_tags
+  WHERE rule = '{0}' AND value <> v"""
+LOG_NAME_CHANGES_SQL = _LOG_SQL.replace("{0}", "name")
+LOG_PHONE_CHANGES_SQL = _LOG_SQL.replace("{0}", "phone")
+LOG_HOURS_CHANGES_SQL = _LOG_SQL.replace("{0}", "hours")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from geowrangle.operators import edits as ed
 from geowrangle.operators import elements as el
+from geowrangle.plans import elements as _e
 from geowrangle.sources import node_table as nt
 from geowrangle.sources.tables import read_table
 
@@ -77,3 +78,51 @@ def sync_node_table(spark: SparkSession, data_dir: str, table_path: str, batch_r
         nt.record_progress(spark, progress, stop)
         start = stop
     return nt.read_node_table(spark, table_path)
+
+
+# --- reference SQL (DuckDB; see geowrangle.plans.elements) --------------------------
+
+_FEED_COLUMNS = ("feed_seq, kind, action, id, version, changeset, uid, \"user\", "
+                 "timezone('UTC', edited_at) AS edited_at, timezone('UTC', received_at) AS received_at, lat, lon, tags, refs")
+DEDUPE_EDIT_FEED_SQL = f"""SELECT {_FEED_COLUMNS} FROM (
+  SELECT *, row_number() OVER (PARTITION BY feed_seq) AS _r FROM edit_feed) WHERE _r = 1"""
+_WINNERS = """SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY kind, id
+    ORDER BY version DESC, edited_at DESC, feed_seq DESC) AS _r FROM edit_feed) WHERE _r = 1"""
+LATEST_EDIT_PER_ELEMENT_SQL = f"""SELECT kind, id, feed_seq, action, version, timezone('UTC', edited_at) AS edited_at
+  FROM ({_WINNERS})"""
+_APPLY_CTES = _e.TABLES_CTES + f""",
+base AS (SELECT s.*, c.tags FROM shaped_nodes s JOIN current_nodes c USING (id)),
+winners AS (SELECT * FROM ({_WINNERS}) WHERE kind = 'node'),
+merged AS (
+  SELECT b.id AS b_id, b.lat AS b_lat, b.lon AS b_lon, b."user" AS b_user, b.uid AS b_uid, b.version AS b_version,
+         b.changeset AS b_changeset, b.timestamp AS b_timestamp, b.tags AS b_tags, w.*,
+         w.id IS NOT NULL AND (b.id IS NULL OR w.version > coalesce(b.version, 0)) AS wins
+  FROM base b FULL OUTER JOIN winners w ON b.id = w.id)
+"""
+APPLY_EDIT_FEED_SQL = "WITH " + _APPLY_CTES + """SELECT
+  CASE WHEN wins THEN id ELSE b_id END AS id,
+  CASE WHEN wins THEN lat ELSE b_lat END AS lat,
+  CASE WHEN wins THEN lon ELSE b_lon END AS lon,
+  CASE WHEN wins THEN "user" ELSE b_user END AS "user",
+  CASE WHEN wins THEN uid ELSE b_uid END AS uid,
+  CASE WHEN wins THEN version ELSE b_version END AS version,
+  CASE WHEN wins THEN changeset ELSE b_changeset END AS changeset,
+  CASE WHEN wins THEN strftime(timezone('UTC', edited_at), '%Y-%m-%dT%H:%M:%SZ') ELSE b_timestamp END AS timestamp,
+  CASE WHEN wins THEN tags ELSE b_tags END AS tags
+FROM merged WHERE NOT (wins AND action = 'delete')"""
+NODE_TAG_CHANGES_FROM_FEED_SQL = "WITH " + _APPLY_CTES + """,
+applied AS (SELECT id, b_tags, tags FROM merged WHERE wins AND b_id IS NOT NULL AND action = 'modify'),
+sides AS (
+  SELECT id, t.k AS k, t.v AS v, 'old' AS side FROM (SELECT id, unnest(b_tags) AS t FROM applied)
+  UNION ALL SELECT id, t.k, t.v, 'new' FROM (SELECT id, unnest(tags) AS t FROM applied)),
+per_value AS (
+  SELECT id, k, v, count(*) FILTER (WHERE side = 'old') AS n_old, count(*) FILTER (WHERE side = 'new') AS n_new
+  FROM sides WHERE k IS NOT NULL AND v IS NOT NULL GROUP BY id, k, v)
+SELECT id, k, min(v) FILTER (WHERE n_old > 0) AS old, min(v) FILTER (WHERE n_new > 0) AS new
+FROM per_value GROUP BY id, k HAVING max(CASE WHEN n_old <> n_new THEN 1 ELSE 0 END) = 1"""
+STREAM_APPLY_EDIT_FEED_SQL = APPLY_EDIT_FEED_SQL
+STREAM_EDIT_COUNTS_HOURLY_SQL = f"""SELECT date_trunc('hour', edited_at) AS hour, action, count(*) AS n
+  FROM ({DEDUPE_EDIT_FEED_SQL}) GROUP BY ALL"""
+STREAM_CONTRIBUTOR_COUNTS_SQL = f"""SELECT uid,
+  max_by("user", edited_at::VARCHAR || '|' || lpad(feed_seq::VARCHAR, 20, '0')) AS "user", count(*) AS n
+  FROM ({DEDUPE_EDIT_FEED_SQL}) GROUP BY uid"""

@@ -16,6 +16,7 @@ from geowrangle.operators import elements as el
 from geowrangle.operators import quality as q
 from geowrangle.operators import tags as tg
 from geowrangle.operators.sample import DEFAULT_EVERY, sample_every_kth
+from geowrangle.plans.quality import ELEMENT_TABLES_CTES as _T
 from geowrangle.schemas import TABLE_ORDER
 from geowrangle.session import cut_lineage, scratch_path
 from geowrangle.sources import csv as csv_io
@@ -224,3 +225,37 @@ def load_csv_tables(spark: SparkSession, data_dir: str, csv_dir: str | None = No
         csv_dir = scratch_path(spark, "csv-tables")
         csv_io.export_tables(build_element_tables(spark, data_dir), csv_dir)
     return csv_io.load_tables(spark, csv_dir)["nodes"]
+
+
+# --- reference SQL (DuckDB; see geowrangle.plans.elements) --------------------------
+ELEMENT_TABLE_COUNTS_SQL = "WITH " + _T + " UNION ALL ".join(
+    f"SELECT '{t}' AS \"table\", count(*) AS rows FROM t_{t}" for t in TABLE_ORDER
+)
+ELEMENTS_TO_TABLES_SQL = ELEMENT_TABLE_COUNTS_SQL
+PUBLISH_TABLES_SQL = ELEMENT_TABLE_COUNTS_SQL
+EXPORT_CSV_TABLES_SQL = ELEMENT_TABLE_COUNTS_SQL
+LOAD_CSV_TABLES_SQL = "WITH " + _T + """SELECT id, lat, lon, coalesce("user", '') AS "user", uid, version, changeset,
+  coalesce(timestamp, '') AS timestamp FROM t_nodes"""
+SAMPLE_EXTRACT_EVERY_KTH_SQL = """SELECT seq, file, xml FROM (
+  SELECT *, row_number() OVER (PARTITION BY file ORDER BY seq) - 1 AS pos FROM map_extract) WHERE pos % 30 = 0"""
+
+
+def _attr_count_sql(attrs: list[str]) -> str:
+    return " + ".join(f'CASE WHEN "{a}" IS NOT NULL THEN 1 ELSE 0 END' for a in attrs)
+
+
+_NODE_ATTRS_SQL = _attr_count_sql(xml_io.ATTRIBUTES)
+_WAY_ATTRS_SQL = _attr_count_sql(el.WAY_COLUMNS[:6])
+_N_TAGS = "coalesce(len(list_filter(tags, lambda t: t.k IS NOT NULL AND t.v IS NOT NULL)), 0)"
+WRITE_EXTRACT_XML_SQL = "WITH " + _T + f""",
+current_relations AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY
+    coalesce(CASE WHEN regexp_matches(regexp_replace(version, '^\\s+|\\s+$', '', 'g'), '^[0-9]+$')
+      THEN try_cast(regexp_replace(version, '^\\s+|\\s+$', '', 'g') AS BIGINT) END, 0) DESC,
+    timestamp DESC NULLS LAST) AS _r FROM map_relations) WHERE _r = 1)
+SELECT 'node' AS kind, id, CAST({_NODE_ATTRS_SQL} AS INTEGER) AS n_attrs,
+  CAST({_N_TAGS} AS INTEGER) AS n_tags, 0 AS n_refs FROM current_nodes
+UNION ALL SELECT 'way', id, CAST({_WAY_ATTRS_SQL} AS INTEGER), CAST({_N_TAGS} AS INTEGER), CAST(coalesce(len(refs), 0) AS INTEGER)
+  FROM current_ways
+UNION ALL SELECT 'relation', id, CAST({_WAY_ATTRS_SQL} AS INTEGER), CAST({_N_TAGS} AS INTEGER), CAST(coalesce(len(members), 0) AS INTEGER)
+  FROM current_relations"""
