@@ -123,6 +123,7 @@ FROM per_value GROUP BY id, k HAVING max(CASE WHEN n_old <> n_new THEN 1 ELSE 0
 STREAM_APPLY_EDIT_FEED_SQL = APPLY_EDIT_FEED_SQL
 STREAM_EDIT_COUNTS_HOURLY_SQL = f"""SELECT date_trunc('hour', edited_at) AS hour, action, count(*) AS n
   FROM ({DEDUPE_EDIT_FEED_SQL}) GROUP BY ALL"""
-STREAM_CONTRIBUTOR_COUNTS_SQL = f"""SELECT uid,
-  max_by("user", edited_at::VARCHAR || '|' || lpad(feed_seq::VARCHAR, 20, '0')) AS "user", count(*) AS n
-  FROM ({DEDUPE_EDIT_FEED_SQL}) GROUP BY uid"""
+STREAM_CONTRIBUTOR_COUNTS_SQL = f"""SELECT uid, "user", n FROM (
+  SELECT uid, "user", count(*) OVER (PARTITION BY uid) AS n,
+         row_number() OVER (PARTITION BY uid ORDER BY edited_at DESC, feed_seq DESC) AS _r
+  FROM ({DEDUPE_EDIT_FEED_SQL})) WHERE _r = 1"""
