@@ -20,6 +20,7 @@ from geowrangle.plans.elements import (
 )
 from geowrangle.operators import elements as el
 from geowrangle.operators.ordering import number_rows
+from geowrangle.session import cut_lineage
 
 # Sizes of the fixed rankings.
 TOP_CONTRIBUTORS = 10
@@ -51,8 +52,9 @@ def top_tag_values(tags: DataFrame, key: str, k: int | None) -> DataFrame:
 
 
 def _elements(spark: SparkSession, data_dir: str, columns: list[str]) -> DataFrame:
-    nodes = el.shape_nodes(load_current_nodes(spark, data_dir)).select(*columns)
-    ways = el.shape_ways(load_current_ways(spark, data_dir)).select(*columns)
+    """Node and way rows together with a ``kind`` column and the given columns."""
+    nodes = el.shape_nodes(load_current_nodes(spark, data_dir)).select(F.lit("node").alias("kind"), *columns)
+    ways = el.shape_ways(load_current_ways(spark, data_dir)).select(F.lit("way").alias("kind"), *columns)
     return nodes.unionByName(ways)
 
 
@@ -227,36 +229,63 @@ def analysis_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fifteen exploratory queries and the overview as one long table.
 
     Columns: section, position (0-based row within the section, by the
-    section's own order), label, value, n. Unordered sections are ordered by
-    their columns for a stable layout.
+    section's own order), label, value, n. The cleaned tag tables and the
+    element rows are computed once and checkpointed; every section reads them.
+    Ranked sections hold at most k rows and are numbered inside one small
+    group; unbounded sections are numbered with distributed row numbering.
     """
-    def section(name: str, df: DataFrame, label: Column, value: Column, n: Column, order: list[Column]) -> DataFrame:
-        rows = df.select(*order, label.cast("string").alias("label"), value.cast("string").alias("value"), n.cast("bigint").alias("n"))
-        numbered = number_rows(rows, [o for o in rows.columns if o.startswith("_o")])
+    node_tags = cut_lineage(shape_node_tags(spark, data_dir))
+    way_tags = cut_lineage(shape_way_tags(spark, data_dir))
+    elements = cut_lineage(_elements(spark, data_dir, ["id", "user", "uid"]))
+    by_rank = [(-F.col("n")).alias("_o1"), F.col("value").isNull().alias("_o2"), F.col("value").alias("_o3")]
+
+    def rows(df: DataFrame, label: Column, value: Column, n: Column, order: list[Column]) -> DataFrame:
+        return df.select(*order, label.cast("string").alias("label"), value.cast("string").alias("value"),
+                         n.cast("bigint").alias("n"))
+
+    def small(name: str, df: DataFrame) -> DataFrame:
+        packed = df.groupBy().agg(F.sort_array(F.collect_list(F.struct(*df.columns))).alias("r"))
+        return packed.select(F.lit(name).alias("section"), F.posexplode("r").alias("position", "x")).select(
+            "section", F.col("position").cast("int"), "x.label", "x.value", "x.n")
+
+    def large(name: str, df: DataFrame) -> DataFrame:
+        numbered = number_rows(df, [c for c in df.columns if c.startswith("_o")])
         return numbered.select(F.lit(name).alias("section"), F.col("position").cast("int"), "label", "value", "n")
 
-    null = F.lit(None)
-    by_rank = [(-F.col("n")).alias("_o1"), F.col("value").isNull().alias("_o2"), F.col("value").alias("_o3")]
+    uid = F.col("uid")
+    overview = elements.agg(
+        F.count_if(F.col("kind") == "node").alias("nodes"), F.count_if(F.col("kind") == "way").alias("ways"),
+        _distinct_uids(uid).alias("unique_users"), F.count(F.lit(1)).alias("contributions"))
+    metrics = overview.select(F.explode(F.array(*[
+        F.struct(F.lit(m).alias("metric"), F.col(m).cast("bigint").alias("n"))
+        for m in ["nodes", "ways", "unique_users"]])).alias("m")).select("m.*").unionByName(
+        node_tags.agg(F.count(F.lit(1)).alias("n")).select(F.lit("node_tags").alias("metric"), "n"))
+    users = ranked_counts(elements.select(F.col("user").alias("value")), "value", TOP_CONTRIBUTORS)
+    keys = ranked_counts(node_tags.select(F.col("key").alias("value")), "value", TOP_TAG_KEYS)
     parts = [
-        section("overview", dataset_overview(spark, data_dir), F.col("metric"), null, F.col("n"),
-                [F.col("metric").alias("_o1")]),
-        section("count_contributions", count_contributions(spark, data_dir), F.lit("contributions"), null, F.col("n"),
-                [F.lit(0).alias("_o1")]),
-        section("top_contributors", top_contributors(spark, data_dir).withColumnRenamed("user", "value"),
-                F.lit("user"), F.col("value"), F.col("n"), by_rank),
-        section("top_tag_keys", top_tag_keys(spark, data_dir).withColumnRenamed("key", "value"),
-                F.lit("key"), F.col("value"), F.col("n"), by_rank),
-        section("top_amenities", top_amenities(spark, data_dir), F.lit("amenity"), F.col("value"), F.col("n"), by_rank),
-        section("top_names", top_names(spark, data_dir), F.lit("name"), F.col("value"), F.col("n"), by_rank),
-        section("top_postal_codes", top_postal_codes(spark, data_dir), F.lit("postal_code"), F.col("value"), F.col("n"), by_rank),
-        section("opening_hours_counts", opening_hours_counts(spark, data_dir), F.lit("opening_hours"), F.col("value"), F.col("n"), by_rank),
-        section("top_maxspeeds", top_maxspeeds(spark, data_dir), F.lit("maxspeed"), F.col("value"), F.col("n"), by_rank),
-        section("cafe_opening_hours", cafe_opening_hours(spark, data_dir), F.col("opening_hours"), F.col("name"), F.lit(1),
-                [F.col("opening_hours").alias("_o1"), F.col("name").alias("_o2")]),
-        section("cafe_wheelchair", cafe_wheelchair(spark, data_dir).withColumnRenamed("wheelchair", "value"),
-                F.lit("wheelchair"), F.col("value"), F.col("n"), by_rank),
-        section("restaurant_wheelchair", restaurant_wheelchair(spark, data_dir).withColumnRenamed("wheelchair", "value"),
-                F.lit("wheelchair"), F.col("value"), F.col("n"), by_rank),
+        small("overview", rows(metrics, F.col("metric"), F.lit(None), F.col("n"), [F.col("metric").alias("_o1")])),
+        small("count_contributions", rows(overview, F.lit("contributions"), F.lit(None), F.col("contributions"),
+                                          [F.lit(0).alias("_o1")])),
+        small("top_contributors", rows(users, F.lit("user"), F.col("value"), F.col("n"), by_rank)),
+        small("top_tag_keys", rows(keys, F.lit("key"), F.col("value"), F.col("n"), by_rank)),
+        small("top_amenities", rows(top_tag_values(node_tags, "amenity", TOP_AMENITIES), F.lit("amenity"),
+                                    F.col("value"), F.col("n"), by_rank)),
+        small("top_names", rows(top_tag_values(node_tags, "name", TOP_NAMES), F.lit("name"),
+                                F.col("value"), F.col("n"), by_rank)),
+        small("top_postal_codes", rows(top_tag_values(way_tags, "postal_code", TOP_POSTAL_CODES),
+                                       F.lit("postal_code"), F.col("value"), F.col("n"), by_rank)),
+        large("opening_hours_counts", rows(top_tag_values(node_tags, "opening_hours", None), F.lit("opening_hours"),
+                                           F.col("value"), F.col("n"), by_rank)),
+        small("top_maxspeeds", rows(top_tag_values(node_tags, "maxspeed", TOP_MAXSPEEDS), F.lit("maxspeed"),
+                                    F.col("value"), F.col("n"), by_rank)),
+        large("cafe_opening_hours", rows(category_opening_hours(node_tags, "cafe"), F.col("opening_hours"),
+                                         F.col("name"), F.lit(1),
+                                         [F.col("opening_hours").alias("_o1"), F.col("name").alias("_o2")])),
+        large("cafe_wheelchair", rows(category_wheelchair(node_tags, "cafe").withColumnRenamed("wheelchair", "value"),
+                                      F.lit("wheelchair"), F.col("value"), F.col("n"), by_rank)),
+        large("restaurant_wheelchair", rows(
+            category_wheelchair(node_tags, "restaurant").withColumnRenamed("wheelchair", "value"),
+            F.lit("wheelchair"), F.col("value"), F.col("n"), by_rank)),
     ]
     out = parts[0]
     for p in parts[1:]:
@@ -264,7 +293,7 @@ def analysis_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
-# --- reference SQL (DuckDB; see geowrangle.plans.elements) --------------------------
+# --- the same results as DuckDB SQL (shared parts in geowrangle.plans.elements) ---
 
 _ELEMENTS = """(SELECT id, "user", uid FROM shaped_nodes UNION ALL
   SELECT id, "user", uid FROM current_ways)"""

@@ -86,7 +86,7 @@ def log_hours_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return _change_log(spark, data_dir, "hours")
 
 
-# --- reference SQL (DuckDB; see geowrangle.plans.elements) --------------------------
+# --- the same results as DuckDB SQL (shared parts in geowrangle.plans.elements) ---
 
 _RAW_TAGS_CTE = _e.TABLES_CTES + f""",
 raw_tags AS (

@@ -80,7 +80,7 @@ def sync_node_table(spark: SparkSession, data_dir: str, table_path: str, batch_r
     return nt.read_node_table(spark, table_path)
 
 
-# --- reference SQL (DuckDB; see geowrangle.plans.elements) --------------------------
+# --- the same results as DuckDB SQL (shared parts in geowrangle.plans.elements) ---
 
 _FEED_COLUMNS = ("feed_seq, kind, action, id, version, changeset, uid, \"user\", "
                  "timezone('UTC', edited_at) AS edited_at, timezone('UTC', received_at) AS received_at, lat, lon, tags, refs")

@@ -127,7 +127,7 @@ def split_tag_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return tags.select("kind", "id", "k", tag_type.alias("type"), key.alias("key"))
 
 
-# --- reference SQL ---------------------------------------------------------------
+# --- the same results as DuckDB SQL ---
 # DuckDB statements over the raw tables registered as views under their names.
 # They state the same results independently of the DataFrame code; tests
 # compare the two. Shared parts are common table expressions.

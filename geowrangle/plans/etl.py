@@ -227,7 +227,7 @@ def load_csv_tables(spark: SparkSession, data_dir: str, csv_dir: str | None = No
     return csv_io.load_tables(spark, csv_dir)["nodes"]
 
 
-# --- reference SQL (DuckDB; see geowrangle.plans.elements) --------------------------
+# --- the same results as DuckDB SQL (shared parts in geowrangle.plans.elements) ---
 ELEMENT_TABLE_COUNTS_SQL = "WITH " + _T + " UNION ALL ".join(
     f"SELECT '{t}' AS \"table\", count(*) AS rows FROM t_{t}" for t in TABLE_ORDER
 )

@@ -35,7 +35,7 @@ def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return q.check_foreign_keys(element_tables(spark, data_dir))
 
 
-# --- reference SQL (DuckDB; see geowrangle.plans.elements) --------------------------
+# --- the same results as DuckDB SQL (shared parts in geowrangle.plans.elements) ---
 
 
 
