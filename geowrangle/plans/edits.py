@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from geowrangle.operators import edits as ed
 from geowrangle.operators import elements as el
 from geowrangle.plans import elements as _e
+from geowrangle.session import scratch_path
 from geowrangle.sources import node_table as nt
 from geowrangle.sources.tables import read_table
 
@@ -52,7 +53,7 @@ def node_tag_changes_from_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def sync_node_table(spark: SparkSession, data_dir: str, table_path: str, batch_rows: int | None = None,
+def sync_node_table(spark: SparkSession, data_dir: str, table_path: str | None = None, batch_rows: int | None = None,
                     buckets: int = nt.DEFAULT_BUCKETS) -> DataFrame:
     """Upsert the feed into the persistent nodes table at ``table_path``.
 
@@ -62,6 +63,7 @@ def sync_node_table(spark: SparkSession, data_dir: str, table_path: str, batch_r
     time, so a stopped run resumes without loss, and a rerun with the same feed
     changes nothing. Returns the table's current nodes.
     """
+    table_path = table_path or scratch_path(spark, "node-table")
     progress = f"{table_path.rstrip('/')}_progress"
     committed = nt.committed_feed_seq(spark, progress)
     if committed is None:
@@ -121,6 +123,7 @@ per_value AS (
 SELECT id, k, min(v) FILTER (WHERE n_old > 0) AS old, min(v) FILTER (WHERE n_new > 0) AS new
 FROM per_value GROUP BY id, k HAVING max(CASE WHEN n_old <> n_new THEN 1 ELSE 0 END) = 1"""
 STREAM_APPLY_EDIT_FEED_SQL = APPLY_EDIT_FEED_SQL
+SYNC_NODE_TABLE_SQL = APPLY_EDIT_FEED_SQL
 STREAM_EDIT_COUNTS_HOURLY_SQL = f"""SELECT date_trunc('hour', edited_at) AS hour, action, count(*) AS n
   FROM ({DEDUPE_EDIT_FEED_SQL}) GROUP BY ALL"""
 STREAM_CONTRIBUTOR_COUNTS_SQL = f"""SELECT uid, "user", n FROM (

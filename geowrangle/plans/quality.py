@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from geowrangle.operators import quality as q
 from geowrangle.plans import elements as _e
 from geowrangle.plans.tables import element_tables
+from geowrangle.session import scratch_path
 from geowrangle.sources.tables import read_table
 
 
@@ -35,6 +37,22 @@ def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return q.check_foreign_keys(element_tables(spark, data_dir))
 
 
+def split_invalid_nodes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write ``out_dir/quarantine`` (failing raw node rows with reasons) and
+    ``out_dir/nodes`` (every other raw node row, ready to load).
+
+    Both come from one narrow pass each over the raw rows; together they hold
+    every row exactly once. Returns (table, rows).
+    """
+    raw = read_table(spark, data_dir, "map_nodes")
+    out = (out_dir or scratch_path(spark, "node-quarantine")).rstrip("/")
+    q.quarantine_nodes(raw).write.mode("overwrite").parquet(f"{out}/quarantine")
+    q.valid_nodes(raw).write.mode("overwrite").parquet(f"{out}/nodes")
+    counts = [spark.read.parquet(f"{out}/{t}").agg(F.count(F.lit(1)).alias("rows")).select(F.lit(t).alias("table"), "rows")
+              for t in ("quarantine", "nodes")]
+    return counts[0].unionByName(counts[1])
+
+
 # --- the same results as DuckDB SQL (shared parts in geowrangle.plans.elements) ---
 
 
@@ -88,3 +106,5 @@ CHECK_FOREIGN_KEYS_SQL = "WITH " + ELEMENT_TABLES_CTES + " UNION ALL ".join(
     for child, col, parent in [("nodes_tags", "id", "nodes"), ("ways_tags", "id", "ways"),
                                ("ways_nodes", "id", "ways"), ("ways_nodes", "node_id", "nodes")]
 )
+SPLIT_INVALID_NODES_SQL = f"""SELECT 'quarantine' AS "table", count(*) AS rows FROM ({QUARANTINE_INVALID_NODES_SQL})
+  UNION ALL SELECT 'nodes', (SELECT count(*) FROM map_nodes) - (SELECT count(*) FROM ({QUARANTINE_INVALID_NODES_SQL}))"""

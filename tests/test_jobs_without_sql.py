@@ -217,3 +217,18 @@ def test_analysis_report_sections(spark, sf_dir):
     assert sections["overview"] == 4 and sections["top_amenities"] == 10
     first = report.filter("section = 'top_tag_keys' AND position = 0").first()
     assert first["value"] == analytics.top_tag_keys(spark, sf_dir).first()["key"]
+
+
+def test_split_invalid_nodes_partitions_rows(spark, sf_dir, tmp_path):
+    counts = {r["table"]: r["rows"] for r in quality.split_invalid_nodes(spark, sf_dir, str(tmp_path / "q")).collect()}
+    assert counts["quarantine"] + counts["nodes"] == spark.read.parquet(f"{sf_dir}/map_nodes.parquet").count()
+    assert counts["quarantine"] == quality.quarantine_invalid_nodes(spark, sf_dir).count()
+
+
+def test_read_osm_xml_reads_written_extract(spark, small_dir, tmp_path):
+    from geowrangle.sources.xml import read_osm_xml
+    out = str(tmp_path / "xml")
+    back = etl.write_extract_xml(spark, small_dir, out)
+    for kind in ("node", "way"):
+        read = read_osm_xml(spark, out, kind)
+        assert read.count() == back.filter(F.col("kind") == kind).count()
