@@ -232,3 +232,15 @@ def test_read_osm_xml_reads_written_extract(spark, small_dir, tmp_path):
     for kind in ("node", "way"):
         read = read_osm_xml(spark, out, kind)
         assert read.count() == back.filter(F.col("kind") == kind).count()
+
+
+def test_positions_cross_bucket_boundaries(spark):
+    from geowrangle.operators.sample import positions_in_file
+    # Made-up rows: sparse and negative sequence numbers over two files.
+    seqs = [-70000, -5, 0, 3, 65535, 65536, 200000, 200001]
+    rows = [(s, "a" if i % 3 else "b", f"<node id='{i}'/>") for i, s in enumerate(seqs)]
+    df = spark.createDataFrame(rows, "seq bigint, file string, xml string")
+    got = {r["seq"]: r["position"] for r in positions_in_file(df, span=4).collect()}
+    for f in ("a", "b"):
+        ordered = sorted(s for s, ff, _ in rows if ff == f)
+        assert [got[s] for s in ordered] == list(range(len(ordered)))
