@@ -9,6 +9,7 @@ phrases a letter is the prediction.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -22,9 +23,9 @@ from geowrangle.sources.tables import read_table
 #: What a text without any letter gets.
 UNDETERMINED = "und"
 #: The sample of a language: about so many documents, and so many characters from the start of each.
-SAMPLE_DOCS, SAMPLE_CHARS = 150, 400
+SAMPLE_DOCS, SAMPLE_CHARS = 100, 400
 #: Symbols that automata tell apart: other characters, rarer letters, and the most frequent letters.
-SYMBOLS = 128
+SYMBOLS = 64
 #: Texts are parsed in blocks of so many symbols, side by side.
 BLOCK = 1024
 
@@ -140,6 +141,13 @@ def sample_by_language(docs: DataFrame, lang: str = "lang", text: str = "text",
     return {k: " ".join(sorted(v)) for k, v in sorted(found.items())}
 
 
+@lru_cache(maxsize=1)
+def _model(samples: tuple[str, ...]) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The symbol map and a parse table for each sample, made once in a worker: they are far larger than the samples."""
+    of = symbol_map(list(samples))
+    return of, [parse_table(to_symbols([x], of)[0].tolist()) for x in samples]
+
+
 def identify(docs: DataFrame, samples: dict[str, str], id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """The language of every text: the id column, ``lang_pred`` and ``score``.
 
@@ -149,13 +157,10 @@ def identify(docs: DataFrame, samples: dict[str, str], id_column: str = "doc_id"
     texts when no language is known are ``und`` with score 0. Repeated rows and
     null ids are kept; no other column is read.
     """
-    langs = list(samples)
-    of = symbol_map(list(samples.values()))
-    tables = [parse_table(to_symbols([samples[x]], of)[0].tolist()) for x in langs]
-    model = docs.sparkSession.sparkContext.broadcast((of, tables))
+    langs, texts = list(samples), tuple(samples.values())
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        of, tables = model.value
+        of, tables = _model(texts)
         for batch in slices(batches, "text"):
             symbols, at = to_symbols(batch["text"].to_pylist(), of)
             known = (run_sums(symbols > 0, at) > 0) & bool(langs)
