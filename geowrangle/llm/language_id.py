@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geowrangle.llm.texts import run_sums, slices, spans, starts
+from geowrangle.llm.texts import SLICE_BYTES, run_sums, slices, spans, starts
 from geowrangle.sources.tables import read_table
 
 #: What a text without any letter gets.
@@ -161,7 +161,7 @@ def identify(docs: DataFrame, samples: dict[str, str], id_column: str = "doc_id"
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         of, tables = _model(texts)
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", SLICE_BYTES // 2):
             symbols, at = to_symbols(batch["text"].to_pylist(), of)
             known = (run_sums(symbols > 0, at) > 0) & bool(langs)
             best, score = np.zeros(len(known), np.int64), np.zeros(len(known))
