@@ -26,7 +26,7 @@ PHONE_PREFIX = "(+49) "
 # 49 written as 0049 or 49, optionally followed by the trunk 0.
 _NATIONAL_NUMBER = r"^(?:00490|0049|490|49|0)([1-9][0-9]{3,})$"
 # A phone value is one number when it holds only digits, spaces and + - / ( ).
-_PHONE_CHARS = r"^[0-9 +\-/()]*[0-9][0-9 +\-/()]*$"
+_PHONE_CHARS = r"^[0-9 +\-/()]*[0-9][0-9 +\-/()]*\z"  # \z: a final line break does not belong to a number
 
 _PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?$"
 _DIGITS_ONLY = r"^[0-9]+$"
@@ -63,9 +63,14 @@ def parse_version_int(c: Column | str) -> Column:
 
 
 def version_number(c: Column | str) -> Column:
-    """Version used to pick the current row of an element: trimmed digits, else 0."""
+    """Version used to pick the current row of an element, as an orderable value: trimmed digits of any length, else 0.
+
+    Without leading zeros, the longer number is larger, and of equally long ones
+    the one that is later as text.
+    """
     t = trim_space(c)
-    return F.coalesce(F.when(t.rlike(_DIGITS_ONLY), t.try_cast("bigint")), F.lit(0).cast("bigint"))
+    digits = F.coalesce(F.when(t.rlike(_DIGITS_ONLY), F.regexp_replace(t, "^0+", "")), F.lit(""))
+    return F.struct(F.length(digits), digits)
 
 
 def split_key(k: Column | str) -> tuple[Column, Column]:

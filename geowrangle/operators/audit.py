@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from geowrangle.functions.cleaning import ROUND_THE_CLOCK, normalize_phone_literal
 from geowrangle.operators.tags import HOURS_KEY, PHONE_KEYS
-from geowrangle.session import broadcast_if_small
 
 POSTCODE_KEY = "addr:postcode"
 AUDIT_COLUMNS = ["audit", "kind", "id", "k", "v", "preview"]
@@ -34,7 +33,7 @@ def audit_rows(raw_tags: DataFrame, name_fixes: DataFrame) -> DataFrame:
     * opening_hours: node tags the cleaning would set to 24/7 (id and v).
     """
     fixes = name_fixes.groupBy("old_value").agg(F.min("new_value").alias("_fix")).withColumnRenamed("old_value", "_old")
-    tags = raw_tags.filter(F.col("v").isNotNull()).join(broadcast_if_small(fixes), F.col("v") == F.col("_old"), "left")
+    tags = raw_tags.filter(F.col("v").isNotNull()).join(fixes, F.col("v") == F.col("_old"), "left")
     kind, id_, k, v, none = F.col("kind"), F.col("id"), F.col("k"), F.col("v"), F.lit(None)
     is_node = kind == "node"
     rows = F.array(

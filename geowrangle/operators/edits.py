@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 EDIT_PAYLOAD = ["action", "lat", "lon", "uid", "user", "changeset", "tags", "refs"]
-TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss'Z'"
 
 
 def dedupe_edit_feed(feed: DataFrame) -> DataFrame:
@@ -48,7 +47,10 @@ def winning_edits(feed: DataFrame, payload: list[str] | None = None) -> DataFram
 
 def utc_text(ts: Column) -> Column:
     """A timestamp as ``yyyy-MM-ddTHH:mm:ssZ`` in UTC, whatever the session zone."""
-    return F.date_format(F.to_utc_timestamp(ts, F.current_timezone()), TIMESTAMP_FORMAT)
+    # Added to an epoch without a zone, so that no local clock change is passed.
+    none = F.lit(0)
+    local = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(none, none, none, F.unix_seconds(ts))
+    return F.concat(F.replace(local.cast("string"), F.lit(" "), F.lit("T")), F.lit("Z"))
 
 
 def merge_node_edits(base: DataFrame, winners: DataFrame) -> DataFrame:

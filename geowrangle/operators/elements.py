@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from geowrangle.functions.cleaning import parse_decimal, parse_version_int, version_number
 
-NODE_COLUMNS = ["id", "lat", "lon", "user", "uid", "version", "changeset", "timestamp", "tags"]
-WAY_COLUMNS = ["id", "user", "uid", "version", "changeset", "timestamp", "refs", "tags"]
+NODE_COLUMNS = ["id", "lat", "lon", "user", "uid", "version", "changeset", "timestamp"]
+WAY_COLUMNS = ["id", "user", "uid", "version", "changeset", "timestamp"]
 
 
 def _latest(df: DataFrame, order: list[Column]) -> DataFrame:
@@ -27,25 +27,29 @@ def _tie_breakers(columns: list[str]) -> list[Column]:
     return [F.col(c).desc_nulls_last() for c in columns]
 
 
-def current_nodes(map_nodes: DataFrame) -> DataFrame:
-    """One row per node id: highest version, then greatest timestamp, lat, lon text."""
-    nodes = map_nodes.select(*NODE_COLUMNS)
+def current_nodes(map_nodes: DataFrame, lists: tuple[str, ...] = ("tags",)) -> DataFrame:
+    """One row per node id: highest version, then greatest timestamp, lat, lon text.
+
+    Only the list columns in ``lists`` are returned and break the last ties, so
+    that the others are neither read nor shuffled.
+    """
+    nodes = map_nodes.select(*NODE_COLUMNS, *lists)
     order = [
         version_number("version").desc(),
         F.col("timestamp").desc_nulls_last(),
         F.col("lat").desc_nulls_last(),
         F.col("lon").desc_nulls_last(),
-    ] + _tie_breakers(["user", "uid", "changeset", "version", "tags"])
+    ] + _tie_breakers(["user", "uid", "changeset", "version", *lists])
     return _latest(nodes, order)
 
 
-def current_ways(map_ways: DataFrame) -> DataFrame:
-    """One row per way id: highest version, then greatest timestamp text."""
-    ways = map_ways.select(*WAY_COLUMNS)
+def current_ways(map_ways: DataFrame, lists: tuple[str, ...] = ("refs", "tags")) -> DataFrame:
+    """One row per way id: highest version, then greatest timestamp text; ``lists`` as for nodes."""
+    ways = map_ways.select(*WAY_COLUMNS, *lists)
     order = [
         version_number("version").desc(),
         F.col("timestamp").desc_nulls_last(),
-    ] + _tie_breakers(["user", "uid", "changeset", "version", "refs", "tags"])
+    ] + _tie_breakers(["user", "uid", "changeset", "version", *lists])
     return _latest(ways, order)
 
 
@@ -59,8 +63,8 @@ def current_relations(map_relations: DataFrame) -> DataFrame:
     return _latest(map_relations.select(*cols), order)
 
 
-def shape_nodes(nodes: DataFrame) -> DataFrame:
-    """The typed nodes table: lat/lon as plain decimals, version as int."""
+def shape_nodes(nodes: DataFrame, *more: str) -> DataFrame:
+    """The typed nodes table: lat/lon as plain decimals, version as int; ``more`` columns follow unchanged."""
     return nodes.select(
         "id",
         parse_decimal("lat").alias("lat"),
@@ -70,6 +74,7 @@ def shape_nodes(nodes: DataFrame) -> DataFrame:
         parse_version_int("version").alias("version"),
         "changeset",
         "timestamp",
+        *more,
     )
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from geowrangle.session import broadcast_if_small, cut_lineage
+from geowrangle.session import cut_lineage
 
 
 def number_rows(df: DataFrame, order: list[Column | str], groups: list[str] | None = None, name: str = "position") -> DataFrame:
@@ -30,5 +30,5 @@ def number_rows(df: DataFrame, order: list[Column | str], groups: list[str] | No
     counts = sorted_rows.groupBy("_pid", *groups).agg(F.count(F.lit(1)).alias("_cnt"), F.min("_local").alias("_first"))
     earlier = Window.partitionBy(*groups).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_pid", *groups, "_first", F.coalesce(F.sum("_cnt").over(earlier), F.lit(0)).alias("_offset"))
-    joined = sorted_rows.join(broadcast_if_small(offsets), ["_pid", *groups])
+    joined = sorted_rows.join(offsets, ["_pid", *groups])
     return joined.withColumn(name, F.col("_offset") + F.col("_local") - F.col("_first")).drop("_pid", "_local", "_first", "_offset")

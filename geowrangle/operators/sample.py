@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from geowrangle.session import broadcast_if_small
-
 DEFAULT_EVERY = 30
 # Sequence numbers per numbering bucket; seq is unique, so a bucket holds at most this many rows.
 BUCKET_SPAN = 1 << 16
@@ -26,7 +24,7 @@ def positions_in_file(extract: DataFrame, span: int = BUCKET_SPAN) -> DataFrame:
     earlier = Window.partitionBy("file").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("file", "_bucket", F.coalesce(F.sum("_cnt").over(earlier), F.lit(0)).alias("_offset"))
     within = Window.partitionBy("file", "_bucket").orderBy("seq")
-    numbered = rows.join(broadcast_if_small(offsets), ["file", "_bucket"]).withColumn(
+    numbered = rows.join(offsets, ["file", "_bucket"]).withColumn(
         "position", F.col("_offset") + F.row_number().over(within) - 1
     )
     return numbered.drop("_bucket", "_offset")

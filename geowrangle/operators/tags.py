@@ -18,7 +18,6 @@ from geowrangle.functions.cleaning import (
     normalize_phone_literal,
     split_key,
 )
-from geowrangle.session import broadcast_if_small
 
 PHONE_KEYS = ("phone", "fax")
 HOURS_KEY = "opening_hours"
@@ -48,9 +47,9 @@ def drop_problem_keys(tags: DataFrame) -> DataFrame:
 
 
 def _fixes_lookup(name_fixes: DataFrame) -> DataFrame:
-    # One mapping row per old value, checked small before it is broadcast.
+    # One mapping row per old value.
     fixes = name_fixes.groupBy("old_value").agg(F.min("new_value").alias("_fix"))
-    return broadcast_if_small(fixes.withColumnRenamed("old_value", "_old"))
+    return fixes.withColumnRenamed("old_value", "_old")
 
 
 def with_name_fix(tags: DataFrame, name_fixes: DataFrame) -> DataFrame:
@@ -117,7 +116,7 @@ def clean_tags_literal(tags: DataFrame, name_fixes_positioned: DataFrame) -> Dat
         .join(F.broadcast(last), F.col("_old") == F.col("_last_old"), "left")
         .select("_old", "_fix", F.lit(True).alias("_mapped"))
     )
-    cand = drop_problem_values(tags).join(broadcast_if_small(lookup), F.col("v") == F.col("_old"), "left")
+    cand = drop_problem_values(tags).join(lookup, F.col("v") == F.col("_old"), "left")
     k, v = F.col("k"), F.col("v")
     value = (
         F.when(k == HOURS_KEY, F.when(v.isin(*ROUND_THE_CLOCK), F.lit(ALWAYS_OPEN)))

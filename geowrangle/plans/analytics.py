@@ -21,6 +21,7 @@ from geowrangle.plans.elements import (
 from geowrangle.operators import elements as el
 from geowrangle.operators.ordering import number_rows
 from geowrangle.session import cut_lineage
+from geowrangle.sources.tables import read_table
 
 # Sizes of the fixed rankings.
 TOP_CONTRIBUTORS = 10
@@ -53,24 +54,24 @@ def top_tag_values(tags: DataFrame, key: str, k: int | None) -> DataFrame:
 
 def _elements(spark: SparkSession, data_dir: str, columns: list[str]) -> DataFrame:
     """Node and way rows together with a ``kind`` column and the given columns."""
-    nodes = el.shape_nodes(load_current_nodes(spark, data_dir)).select(F.lit("node").alias("kind"), *columns)
-    ways = el.shape_ways(load_current_ways(spark, data_dir)).select(F.lit("way").alias("kind"), *columns)
+    nodes = el.shape_nodes(load_current_nodes(spark, data_dir, ())).select(F.lit("node").alias("kind"), *columns)
+    ways = el.shape_ways(load_current_ways(spark, data_dir, ())).select(F.lit("way").alias("kind"), *columns)
     return nodes.unionByName(ways)
 
 
 def count_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows of the nodes table (distinct node ids)."""
-    return load_current_nodes(spark, data_dir).agg(_one(F.count(F.lit(1))))
+    return read_table(spark, data_dir, "map_nodes").agg(_one(F.count_distinct("id")))
 
 
 def count_ways(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows of the ways table (distinct way ids)."""
-    return load_current_ways(spark, data_dir).agg(_one(F.count(F.lit(1))))
+    return read_table(spark, data_dir, "map_ways").agg(_one(F.count_distinct("id")))
 
 
 def _distinct_uids(uid: Column) -> Column:
     # A null uid (anonymous edit) counts as one further value when present.
-    return F.count_distinct(uid) + F.max(F.when(uid.isNull(), 1).otherwise(0))
+    return F.count_distinct(uid) + F.coalesce(F.max(F.when(uid.isNull(), 1).otherwise(0)), F.lit(0))
 
 
 def count_unique_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +90,7 @@ def approx_unique_users(spark: SparkSession, data_dir: str, lg_k: int = 17) -> D
     sketch = F.hll_sketch_agg(uid, lg_k)
     has_null = F.max(F.when(uid.isNull(), 1).otherwise(0))
     agg = _elements(spark, data_dir, ["uid"]).agg(sketch.alias("s"), has_null.alias("z"))
-    return agg.select((F.coalesce(F.hll_sketch_estimate("s"), F.lit(0)) + F.col("z")).cast("double").alias("approx_n"))
+    return agg.select((F.coalesce(F.hll_sketch_estimate("s"), F.lit(0)) + F.coalesce("z", F.lit(0))).cast("double").alias("approx_n"))
 
 
 def count_node_tags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,7 +100,7 @@ def count_node_tags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def count_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Node and way elements together."""
-    return _elements(spark, data_dir, ["id"]).agg(_one(F.count(F.lit(1))))
+    return count_nodes(spark, data_dir).union(count_ways(spark, data_dir)).agg(_one(F.sum("n")))
 
 
 def dataset_overview(spark: SparkSession, data_dir: str) -> DataFrame:

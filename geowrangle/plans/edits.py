@@ -15,8 +15,7 @@ from geowrangle.sources.tables import read_table
 
 def base_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shaped current nodes with their raw tags: the rows edits are applied to."""
-    nodes = el.current_nodes(read_table(spark, data_dir, "map_nodes"))
-    return el.shape_nodes(nodes).join(nodes.select("id", "tags"), "id")
+    return el.shape_nodes(el.current_nodes(read_table(spark, data_dir, "map_nodes")), "tags")
 
 
 def dedupe_edit_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +43,8 @@ def node_tag_changes_from_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per node changed by a winning modify: keys whose values differ from before."""
     base = base_nodes(spark, data_dir)
     winners = node_winners(spark, data_dir).filter(F.col("action") == "modify")
-    applied = winners.alias("w").join(base.alias("b"), "id").filter(
+    # A node that the feed itself created has no base row, and so no tags before.
+    applied = winners.alias("w").join(base.alias("b"), "id", "left").filter(
         F.col("w.version") > F.coalesce(F.col("b.version"), F.lit(0))
     )
     return ed.tag_differences(

@@ -16,12 +16,12 @@ from geowrangle.operators import tags as tg
 from geowrangle.sources.tables import read_name_fixes, read_table
 
 
-def load_current_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return el.current_nodes(read_table(spark, data_dir, "map_nodes"))
+def load_current_nodes(spark: SparkSession, data_dir: str, lists: tuple[str, ...] = ("tags",)) -> DataFrame:
+    return el.current_nodes(read_table(spark, data_dir, "map_nodes"), lists)
 
 
-def load_current_ways(spark: SparkSession, data_dir: str) -> DataFrame:
-    return el.current_ways(read_table(spark, data_dir, "map_ways"))
+def load_current_ways(spark: SparkSession, data_dir: str, lists: tuple[str, ...] = ("refs", "tags")) -> DataFrame:
+    return el.current_ways(read_table(spark, data_dir, "map_ways"), lists)
 
 
 def element_tags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,22 +56,22 @@ def current_ways(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shape_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed eight-column nodes table."""
-    return el.shape_nodes(load_current_nodes(spark, data_dir))
+    return el.shape_nodes(load_current_nodes(spark, data_dir, ()))
 
 
 def shape_ways(spark: SparkSession, data_dir: str) -> DataFrame:
     """The six-column ways table."""
-    return el.shape_ways(load_current_ways(spark, data_dir))
+    return el.shape_ways(load_current_ways(spark, data_dir, ()))
 
 
 def shape_way_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Way references with 0-based positions."""
-    return el.shape_way_nodes(load_current_ways(spark, data_dir))
+    return el.shape_way_nodes(load_current_ways(spark, data_dir, ("refs",)))
 
 
 def shape_way_nodes_literal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Way references numbered 0 for the first and 1 for every later one."""
-    return el.shape_way_nodes(load_current_ways(spark, data_dir), literal_positions=True)
+    return el.shape_way_nodes(load_current_ways(spark, data_dir, ("refs",)), literal_positions=True)
 
 
 def shape_node_tags(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Session helpers: durable scratch space and size-checked broadcasts."""
+"""Session helpers: durable scratch space."""
 
 from __future__ import annotations
 
@@ -6,11 +6,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# A lookup side is broadcast only when it has at most this many rows; beyond it
-# the join falls back to a shuffle join (and AQE may still switch at runtime).
-BROADCAST_ROW_LIMIT = 1_000_000
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -47,14 +42,3 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
-
-
-def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast only after counting it below ``limit`` rows.
-
-    Lookup tables such as name mappings are usually tiny, but nothing bounds
-    them; a large one is left to a shuffle join instead.
-    """
-    if df.limit(limit + 1).count() <= limit:
-        return F.broadcast(df)
-    return df

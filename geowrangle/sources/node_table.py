@@ -9,6 +9,7 @@ in another batch split, ends in the same table.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,6 +36,16 @@ def create_node_table(base: DataFrame, path: str, buckets: int = DEFAULT_BUCKETS
     rows.write.mode("overwrite").partitionBy("bucket").parquet(path)
 
 
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a nodes table was written at ``path``."""
+    try:
+        return "applied" in spark.read.parquet(path).columns
+    except AnalysisException as exc:
+        if exc.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return False
+        raise
+
+
 def read_node_table(spark: SparkSession, path: str) -> DataFrame:
     """The current nodes of the table: tombstones and bookkeeping removed."""
     return spark.read.parquet(path).filter(~F.col("deleted")).select(*NODE_TABLE_COLUMNS)

@@ -32,8 +32,8 @@ def _overwrite_sink(path: str):
 
 def utc_hour(ts):
     """Truncate a timestamp to its UTC hour, whatever the session time zone."""
-    tz = F.current_timezone()
-    return F.from_utc_timestamp(F.date_trunc("hour", F.to_utc_timestamp(ts, tz)), tz)
+    seconds = F.unix_seconds(ts)
+    return F.timestamp_seconds(seconds - F.pmod(seconds, F.lit(3600)))
 
 
 def edit_counts_hourly(feed: DataFrame) -> DataFrame:
@@ -73,10 +73,10 @@ def run_apply_edit_feed(spark: SparkSession, base: DataFrame | None, feed_path:
                         max_files: int | None = None, buckets: int = nt.DEFAULT_BUCKETS) -> DataFrame:
     """Apply the feed stream to the nodes table at ``table``; returns its current nodes.
 
-    ``base`` creates the table when the stream has no checkpoint yet; a restart
-    passes the same checkpoint and finds the table already there.
+    ``base`` creates the table where there is none yet; a restart passes the
+    same paths, with or without ``base``, and goes on with the table it finds.
     """
-    if base is not None:
+    if base is not None and not nt.table_exists(spark, table):
         nt.create_node_table(base, table, buckets)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
@@ -101,9 +101,13 @@ def stream_contributor_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_contributor_counts(spark, table_path(data_dir, "edit_feed"), f"{root}/out", f"{root}/checkpoint")
 
 
-def stream_apply_edit_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The nodes table after applying the feed read as a stream."""
-    root = scratch_path(spark, "apply-edit-feed")
+def stream_apply_edit_feed(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """The nodes table after applying the feed read as a stream.
+
+    The table and the stream's progress are kept below ``root``; a call with the
+    same folder resumes there.
+    """
+    root = root or scratch_path(spark, "apply-edit-feed")
     return run_apply_edit_feed(spark, base_nodes(spark, data_dir), table_path(data_dir, "edit_feed"),
                                f"{root}/nodes", f"{root}/checkpoint")
 

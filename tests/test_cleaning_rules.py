@@ -99,9 +99,10 @@ def test_clean_tags_both_presets(spark, tmp_path):
             assert (literal[i]["type"], literal[i]["key"], literal[i]["value"]) == (tag_type, key, lit)
 
 
-def test_cleaning_plan_has_no_python_udf(spark):
+def test_cleaning_plan_has_no_python_udf(spark, tmp_path):
     tags = spark.createDataFrame([(1, "phone", "0621 1234567")], "id bigint, k string, v string")
-    fixes = spark.createDataFrame(FIXES, "old_value string, new_value string")
+    spark.createDataFrame(FIXES, "old_value string, new_value string").write.parquet(f"{tmp_path}/fixes")
+    fixes = spark.read.parquet(f"{tmp_path}/fixes")  # Spark knows a file's size
     plan = tg.clean_tags(tags, fixes)._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "BroadcastHashJoin" in plan

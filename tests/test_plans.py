@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from geowrangle.plans import analytics, edits, etl
+import pytest
+
+from geowrangle.plans import analytics, edits, elements, etl
 
 
 def _plan(df) -> str:
@@ -36,6 +38,14 @@ def test_edit_feed_scan_is_pruned(spark, sf_dir):
     assert scan and all("tags" not in line and "refs" not in line for line in scan)
 
 
+@pytest.mark.parametrize("query", [analytics.count_nodes, analytics.count_ways, analytics.count_unique_users, analytics.count_contributions,
+                                   analytics.top_contributors, elements.shape_nodes, elements.shape_ways, elements.shape_way_nodes])
+def test_lists_that_are_not_needed_are_not_read(spark, sf_dir, query):
+    scans = [line for line in query(spark, sf_dir)._jdf.queryExecution().toString().splitlines() if "ReadSchema" in line]
+    assert scans and all("tags" not in line for line in scans)
+    assert query is elements.shape_way_nodes or all("refs" not in line for line in scans)
+
+
 def test_current_rows_are_limited_before_the_shuffle(spark, sf_dir):
-    explained = analytics.count_nodes(spark, sf_dir)._jdf.queryExecution().toString()
+    explained = elements.shape_nodes(spark, sf_dir)._jdf.queryExecution().toString()
     assert "WindowGroupLimit" in explained
