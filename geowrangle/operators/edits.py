@@ -53,38 +53,6 @@ def utc_text(ts: Column) -> Column:
     return F.concat(F.replace(local.cast("string"), F.lit(" "), F.lit("T")), F.lit("Z"))
 
 
-def merge_node_edits(base: DataFrame, winners: DataFrame) -> DataFrame:
-    """Apply winning node edits to base node rows.
-
-    ``base``: id, lat, lon, user, uid, version, changeset, timestamp, tags.
-    ``winners``: node edits from :func:`winning_edits`. An edit wins when its
-    version exceeds the base version (null counts as 0) or the id has no base
-    row; a winning delete removes the node. One shuffle on ``id`` per side.
-    """
-    b = base.alias("b")
-    w = winners.alias("w")
-    joined = b.join(w, F.col("b.id") == F.col("w.id"), "full_outer")
-    wins = F.col("w.id").isNotNull() & (
-        F.col("b.id").isNull() | (F.col("w.version") > F.coalesce(F.col("b.version"), F.lit(0)))
-    )
-    kept = joined.filter(~(wins & (F.col("w.action") == "delete")))
-
-    def pick(edit: Column, old: Column) -> Column:
-        return F.when(wins, edit).otherwise(old)
-
-    return kept.select(
-        pick(F.col("w.id"), F.col("b.id")).alias("id"),
-        pick(F.col("w.lat"), F.col("b.lat")).alias("lat"),
-        pick(F.col("w.lon"), F.col("b.lon")).alias("lon"),
-        pick(F.col("w.user"), F.col("b.user")).alias("user"),
-        pick(F.col("w.uid"), F.col("b.uid")).alias("uid"),
-        pick(F.col("w.version"), F.col("b.version")).alias("version"),
-        pick(F.col("w.changeset"), F.col("b.changeset")).alias("changeset"),
-        pick(utc_text(F.col("w.edited_at")), F.col("b.timestamp")).alias("timestamp"),
-        pick(F.col("w.tags"), F.col("b.tags")).alias("tags"),
-    )
-
-
 def tag_differences(base: DataFrame, edited: DataFrame) -> DataFrame:
     """Per (id, k) whose multiset of values differs between two tag lists.
 

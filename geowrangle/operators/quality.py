@@ -13,8 +13,6 @@ from pyspark.sql import functions as F
 from geowrangle.functions.cleaning import parse_decimal
 from geowrangle.schemas import FOREIGN_KEYS, NOT_NULL_COLUMNS
 
-_VIOLATION = "struct<field:string,error:string>"
-
 
 def _violation(cond: Column, field: str, error: str) -> Column:
     return F.when(cond, F.struct(F.lit(field).alias("field"), F.lit(error).alias("error")))
@@ -34,34 +32,37 @@ def way_field_violations() -> Column:
     return F.filter(F.array(*checks), lambda x: x.isNotNull())
 
 
-def _field_rows(df: DataFrame, table: str, violations: Column) -> DataFrame:
-    return df.select(F.lit(table).alias("table"), "id", F.explode(violations).alias("x")).select(
-        "table", "id", F.col("x.field").alias("field"), F.col("x.error").alias("error")
-    )
+def _in_table(violations: Column, table: str) -> Column:
+    return F.transform(violations, lambda x: F.struct(F.lit(table).alias("table"), x["field"].alias("field"), x["error"].alias("error")))
+
 
+def _missing_in(items: Column, missing, field: str) -> Column:
+    """One violation for each list item where ``missing`` holds; none for a null list."""
+    violation = F.struct(F.lit(field).alias("field"), F.lit("missing").alias("error"))
+    return F.coalesce(F.transform(F.filter(items, missing), lambda _: violation), F.array().cast("array<struct<field:string,error:string>>"))
 
-def _tag_rows(df: DataFrame, table: str) -> DataFrame:
-    tags = df.select("id", F.explode("tags").alias("t"))
-    checks = F.array(_violation(F.col("t.k").isNull(), "k", "missing"), _violation(F.col("t.v").isNull(), "v", "missing"))
-    return _field_rows(tags, table, F.filter(checks, lambda x: x.isNotNull()))
+
+def _tag_violations() -> Column:
+    tags = F.col("tags")
+    return F.concat(_missing_in(tags, lambda t: t["k"].isNull(), "k"), _missing_in(tags, lambda t: t["v"].isNull(), "v"))
 
 
 def validate_records(map_nodes: DataFrame, map_ways: DataFrame, strict: bool = False) -> DataFrame:
     """Every missing or mistyped field of raw node and way rows, repeats included.
 
+    Each table is read once: a row's violations are gathered in one list.
     Returns (table, id, field, error, n). With ``strict`` the job fails with the
     first violating row it meets instead (``raise_error`` inside the plan).
     """
+    of_nodes = F.concat(_in_table(node_field_violations(map_nodes), "nodes"), _in_table(_tag_violations(), "nodes_tags"))
+    of_ways = F.concat(
+        _in_table(way_field_violations(), "ways"), _in_table(_tag_violations(), "ways_tags"),
+        _in_table(_missing_in(F.col("refs"), lambda r: r.isNull(), "node_id"), "ways_nodes"),
+    )
     rows = (
-        _field_rows(map_nodes, "nodes", node_field_violations(map_nodes))
-        .unionByName(_field_rows(map_ways, "ways", way_field_violations()))
-        .unionByName(_tag_rows(map_nodes, "nodes_tags"))
-        .unionByName(_tag_rows(map_ways, "ways_tags"))
-        .unionByName(
-            map_ways.select(F.lit("ways_nodes").alias("table"), "id", F.explode("refs").alias("r"))
-            .filter(F.col("r").isNull())
-            .select("table", "id", F.lit("node_id").alias("field"), F.lit("missing").alias("error"))
-        )
+        map_nodes.select("id", F.explode(of_nodes).alias("x"))
+        .unionByName(map_ways.select("id", F.explode(of_ways).alias("x")))
+        .select("x.table", "id", "x.field", "x.error")
     )
     if strict:
         msg = F.concat_ws(" ", F.lit("invalid record:"), "table", F.col("id").cast("string"), "field", "error")

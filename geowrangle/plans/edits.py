@@ -34,9 +34,30 @@ def node_winners(spark: SparkSession, data_dir: str) -> DataFrame:
     return ed.winning_edits(feed, nt.NODE_PAYLOAD)
 
 
-def apply_edit_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current nodes after merging the whole feed: inserts, updates, deletes."""
-    return ed.merge_node_edits(base_nodes(spark, data_dir), node_winners(spark, data_dir))
+def apply_edit_feed(spark: SparkSession, data_dir: str, table_path: str | None = None,
+                    batch_rows: int | None = None) -> DataFrame:
+    """Apply the edit feed to the persistent nodes table at ``table_path``.
+
+    Creates the table from the current nodes on first use. Feed rows are taken
+    in ``feed_seq`` order after the last committed ``feed_seq``, optionally
+    ``batch_rows`` sequence numbers at a time, so a stopped run resumes without
+    loss, and a rerun with the same feed changes nothing. Returns the table's
+    current nodes.
+    """
+    table_path = table_path or scratch_path(spark, "node-table")
+    if not nt.table_exists(spark, table_path):
+        nt.create_node_table(base_nodes(spark, data_dir), table_path)
+    start = nt.applied_feed_seq(spark, table_path)
+    feed = read_table(spark, data_dir, "edit_feed")
+    bounds = feed.agg(F.min("feed_seq").alias("lo"), F.max("feed_seq").alias("hi")).first()
+    if start is None and bounds["lo"] is not None:
+        start = bounds["lo"] - 1
+    while bounds["hi"] is not None and start < bounds["hi"]:
+        stop = bounds["hi"] if batch_rows is None else min(bounds["hi"], start + batch_rows)
+        batch = feed.filter((F.col("feed_seq") > start) & (F.col("feed_seq") <= stop))
+        nt.append_node_edits(spark, table_path, batch, stop)
+        start = stop
+    return nt.read_node_table(spark, table_path)
 
 
 def node_tag_changes_from_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,32 +74,15 @@ def node_tag_changes_from_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def sync_node_table(spark: SparkSession, data_dir: str, table_path: str | None = None, batch_rows: int | None = None,
-                    buckets: int = nt.DEFAULT_BUCKETS) -> DataFrame:
-    """Upsert the feed into the persistent nodes table at ``table_path``.
+def sync_node_table(spark: SparkSession, data_dir: str, table_path: str | None = None,
+                    batch_rows: int | None = None) -> DataFrame:
+    """Apply the edit feed to the nodes table, then fold the edits into a new base.
 
-    Creates the table from the current nodes on first use. Feed rows are taken
-    in ``feed_seq`` order after the last committed ``feed_seq`` (recorded in
-    ``<table_path>_progress``), optionally ``batch_rows`` sequence numbers at a
-    time, so a stopped run resumes without loss, and a rerun with the same feed
-    changes nothing. Returns the table's current nodes.
+    For tables read more often than edited; otherwise as :func:`apply_edit_feed`.
     """
     table_path = table_path or scratch_path(spark, "node-table")
-    progress = f"{table_path.rstrip('/')}_progress"
-    committed = nt.committed_feed_seq(spark, progress)
-    if committed is None:
-        nt.create_node_table(base_nodes(spark, data_dir), table_path, buckets)
-        committed = -1
-    feed = read_table(spark, data_dir, "edit_feed")
-    bounds = feed.filter(F.col("feed_seq") > committed).agg(F.max("feed_seq").alias("hi")).collect()[0]
-    hi = bounds["hi"]
-    start = committed
-    while hi is not None and start < hi:
-        stop = hi if batch_rows is None else min(hi, start + batch_rows)
-        batch = feed.filter((F.col("feed_seq") > start) & (F.col("feed_seq") <= stop))
-        nt.upsert_node_edits(spark, table_path, batch, buckets)
-        nt.record_progress(spark, progress, stop)
-        start = stop
+    apply_edit_feed(spark, data_dir, table_path, batch_rows)
+    nt.compact_node_table(spark, table_path)
     return nt.read_node_table(spark, table_path)
 
 

@@ -138,61 +138,100 @@ def parse_extract_elements(spark: SparkSession, data_dir: str) -> DataFrame:
     return xml_io.element_records(xml_io.parse_elements(read_table(spark, data_dir, "map_extract")))
 
 
-def sample_extract_every_kth(spark: SparkSession, data_dir: str, k: int = DEFAULT_EVERY) -> DataFrame:
-    """Every k-th element of each extract file, in document order."""
-    return sample_every_kth(read_table(spark, data_dir, "map_extract"), k)
+def sample_extract_every_kth(spark: SparkSession, data_dir: str, k: int = DEFAULT_EVERY,
+                             out_dir: str | None = None) -> DataFrame:
+    """Every k-th element of each extract file, in document order.
+
+    Also writes each file's sample as XML documents below ``out_dir/documents``.
+    Returns the sampled rows as they were.
+    """
+    out_dir = out_dir or scratch_path(spark, "extract-sample")
+    sample_every_kth(read_table(spark, data_dir, "map_extract"), k).write.mode("overwrite").parquet(f"{out_dir}/rows")
+    sample = spark.read.parquet(f"{out_dir}/rows")
+    write_sample_documents(sample, f"{out_dir}/documents")
+    return sample
 
 
 def write_sample_documents(sample: DataFrame, out_dir: str) -> None:
-    """Write each file's sample as an XML document folder ``out_dir/file=<name>``."""
-    xml_io.write_documents(sample.select("file", F.col("seq").alias("order"), F.col("xml").alias("line")), out_dir, by_file=True)
+    """Write sampled rows as XML documents, in ``seq`` order, below ``out_dir/file=<name>``.
+
+    Rows that are not well-formed cannot stand in a document and are left out.
+    """
+    elements = xml_io.parse_elements(sample).filter("well_formed")
+    xml_io.write_documents(
+        elements.select("file", F.col("seq").alias("order"), xml_io.without_declaration(F.col("xml")).alias("line")), out_dir)
 
 
 # --- writing an extract --------------------------------------------------------
 
-KIND_RANK = {"node": 0, "way": 1, "relation": 2}
+EXTRACT_FILE = "extract"
 
 
-def extract_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current nodes, ways and relations as XML lines with a document order."""
-    nodes = el.current_nodes(read_table(spark, data_dir, "map_nodes"))
-    ways = el.current_ways(read_table(spark, data_dir, "map_ways"))
-    rels = el.current_relations(read_table(spark, data_dir, "map_relations"))
+def current_elements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current nodes, ways and relations in one shape: all values as text, tags without nulls."""
+    frames = {
+        "node": el.current_nodes(read_table(spark, data_dir, "map_nodes")),
+        "way": el.current_ways(read_table(spark, data_dir, "map_ways")),
+        "relation": el.current_relations(read_table(spark, data_dir, "map_relations")),
+    }
+    out = None
+    for kind, df in frames.items():
+        def column(name: str, kind_of: str):
+            value = F.col(name) if name in df.columns else F.lit(None)
+            return value.cast(kind_of).alias(name)
+        rows = df.select(
+            F.lit(kind).alias("kind"), *[column(a, "string") for a in xml_io.ATTRIBUTES],
+            F.filter("tags", lambda t: t["k"].isNotNull() & t["v"].isNotNull()).cast("array<struct<k:string,v:string>>").alias("tags"),
+            column("refs", "array<string>"), column("members", "array<struct<type:string,ref:string,role:string>>"),
+        )
+        out = rows if out is None else out.unionByName(rows)
+    return out
 
-    def lines(df: DataFrame, kind: str, line) -> DataFrame:
-        return df.select(F.struct(F.lit(KIND_RANK[kind]).alias("k"), F.col("id").alias("id")).alias("order"), line.alias("line"))
 
-    return (
-        lines(nodes, "node", xml_io.element_xml("node", xml_io.ATTRIBUTES, F.col("tags")))
-        .unionByName(lines(ways, "way", xml_io.element_xml("way", el.WAY_COLUMNS[:6], F.col("tags"), refs=F.col("refs"))))
-        .unionByName(lines(rels, "relation", xml_io.element_xml("relation", el.WAY_COLUMNS[:6], F.col("tags"), members=F.col("members"))))
+def _written_elements(spark: SparkSession, path: str) -> DataFrame:
+    """The elements of written documents in the shape of :func:`current_elements`."""
+    e = F.col("e")
+    return xml_io.read_document_elements(spark, path).filter("well_formed").select(
+        "kind", *[e[f"_{a}"].alias(a) for a in xml_io.ATTRIBUTES],
+        e["tag"].cast("array<struct<k:string,v:string>>").alias("tags"),
+        F.transform(e["nd"], lambda n: n["_ref"]).alias("refs"),
+        e["member"].cast("array<struct<type:string,ref:string,role:string>>").alias("members"),
     )
 
 
+def _content_hash():
+    """One number for everything an element holds; an empty list counts as none."""
+    lists = [F.when(F.size(c) > 0, F.to_json(F.struct(c))) for c in ("tags", "refs", "members")]
+    return F.xxhash64(F.to_json(F.struct(*xml_io.ATTRIBUTES)), *lists).alias("content")
+
+
 def write_extract_xml(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write current elements as an XML extract and read it back.
+    """Write current elements as XML documents, read them back and compare.
 
-    Returns one row per element read back: kind, id, n_attrs, n_tags, n_refs.
+    Raises ``ValueError`` when an element is missing or reads back with another
+    attribute, tag, reference or member. Returns one row per element read back:
+    kind, id, n_attrs, n_tags, n_refs.
     """
     out_dir = out_dir or scratch_path(spark, "extract-xml")
-    xml_io.write_documents(extract_lines(spark, data_dir), out_dir)
-    parsed = xml_io.read_document_elements(spark, out_dir)
-    e = F.col("e")
-    attrs = [F.when(e[f"_{a}"].isNotNull(), 1).otherwise(0) for a in xml_io.ATTRIBUTES]
-    n_attrs = attrs[0]
-    for a in attrs[1:]:
-        n_attrs = n_attrs + a
-    n_refs = (
-        F.when(F.col("kind") == "way", F.coalesce(F.size(e["nd"]), F.lit(0)))
-        .when(F.col("kind") == "relation", F.coalesce(F.size(e["member"]), F.lit(0)))
-        .otherwise(F.lit(0))
+    source = cut_lineage(current_elements(spark, data_dir))
+    rank = F.array_position(F.array(*[F.lit(k) for k in xml_io.KINDS]), F.col("kind"))
+    xml_io.write_documents(source.select(
+        F.lit(EXTRACT_FILE).alias("file"), F.struct(rank.alias("kind"), F.col("id").cast("bigint").alias("id")).alias("order"),
+        xml_io.element_xml().alias("line")), out_dir)
+    written = _written_elements(spark, out_dir)
+    differences = (
+        source.select("kind", "id", _content_hash(), F.lit(1).alias("n"))
+        .unionByName(written.select("kind", "id", _content_hash(), F.lit(-1).alias("n")))
+        .groupBy("kind", "id", "content").agg(F.sum("n").alias("n")).filter(F.col("n") != 0)
     )
-    return parsed.filter("well_formed").select(
-        "kind",
-        e["_id"].cast("bigint").alias("id"),
-        n_attrs.cast("int").alias("n_attrs"),
-        F.coalesce(F.size(e["tag"]), F.lit(0)).cast("int").alias("n_tags"),
-        n_refs.cast("int").alias("n_refs"),
+    first = differences.first()
+    if first is not None:
+        raise ValueError(f"{first['kind']} {first['id']} reads back from {out_dir} with other content")
+    n_attrs = sum((F.col(a).isNotNull().cast("int") for a in xml_io.ATTRIBUTES), F.lit(0))
+    n_refs = F.when(F.col("kind") == "way", F.size("refs")).when(F.col("kind") == "relation", F.size("members"))
+    return written.select(
+        "kind", F.col("id").cast("bigint").alias("id"), n_attrs.cast("int").alias("n_attrs"),
+        F.coalesce(F.size("tags"), F.lit(0)).alias("n_tags"), F.coalesce(n_refs, F.lit(0)).alias("n_refs"),
     )
 
 

@@ -1,57 +1,100 @@
-"""A persistent nodes table that edits are upserted into.
+"""A persistent nodes table that takes edits without rewriting its rows.
 
-Rows are spread over hash buckets of ``id`` (a partition column). An upsert
-reads and rewrites only the buckets its edits touch, through Spark's dynamic
-partition overwrite. Each row remembers the rank of the edit applied to it,
-and deletions stay as tombstones, so applying the same edits again, or edits
-in another batch split, ends in the same table.
+The base rows are written once. Each batch of edits appends its winning edits
+as a new folder, and readers merge base and edits by rank. A folder counts only
+once a commit row names it, so a job that stops halfway leaves the table as it
+was, and applying the same edits again, or in another batch split, ends in the
+same nodes. ``compact_node_table`` folds the edits into a new base.
+
+Layout below the table's path: ``base-*`` and ``edits-*`` hold rows, and
+``commits`` one row per committed state. One job at a time may write.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from geowrangle.operators.edits import edit_rank, utc_text, winning_edits
-from geowrangle.session import cut_lineage
 
 NODE_TABLE_COLUMNS = ["id", "lat", "lon", "user", "uid", "version", "changeset", "timestamp", "tags"]
 NODE_PAYLOAD = ["action", "lat", "lon", "uid", "user", "changeset", "tags"]
-DEFAULT_BUCKETS = 64
+COMMIT_SCHEMA = "number bigint, base string, edits array<string>, feed_seq bigint"
+
+
+def _last_commit(spark: SparkSession, path: str) -> Row | None:
+    """The newest committed state, or None where no table was committed."""
+    try:
+        commits = spark.read.schema(COMMIT_SCHEMA).parquet(f"{path}/commits")
+    except AnalysisException as exc:
+        if exc.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+    return commits.orderBy(F.col("number").desc()).first()
+
 
+def _commit(spark: SparkSession, path: str, number: int, base: str, edits: list[str], feed_seq: int | None) -> None:
+    row = spark.createDataFrame([(number, base, edits, feed_seq)], COMMIT_SCHEMA)
+    row.coalesce(1).write.mode("append").parquet(f"{path}/commits")
 
-def _bucket(buckets: int) -> Column:
-    return F.pmod(F.xxhash64(F.col("id")), F.lit(buckets)).cast("int").alias("bucket")
 
+def _committed(spark: SparkSession, path: str) -> Row:
+    last = _last_commit(spark, path)
+    if last is None:
+        raise ValueError(f"no nodes table at {path}")
+    return last
 
-def create_node_table(base: DataFrame, path: str, buckets: int = DEFAULT_BUCKETS) -> None:
-    """Write base node rows (``NODE_TABLE_COLUMNS``) as a fresh table at ``path``."""
-    rows = base.select(
+
+def _new_folder(kind: str) -> str:
+    return f"{kind}-{uuid.uuid4().hex}"
+
+
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a nodes table was committed at ``path``."""
+    return _last_commit(spark, path) is not None
+
+
+def create_node_table(base: DataFrame, path: str) -> None:
+    """Write base node rows (``NODE_TABLE_COLUMNS``) as a new table at ``path``."""
+    spark = base.sparkSession
+    if table_exists(spark, path):
+        raise ValueError(f"there is a nodes table at {path} already")
+    folder = _new_folder("base")
+    base.select(
         *NODE_TABLE_COLUMNS,
         F.lit(None).cast("struct<version:int,edited_at:timestamp,feed_seq:bigint>").alias("applied"),
         F.lit(False).alias("deleted"),
-        _bucket(buckets),
-    )
-    rows.write.mode("overwrite").partitionBy("bucket").parquet(path)
+    ).write.parquet(f"{path}/{folder}")
+    _commit(spark, path, 0, folder, [], None)
 
 
-def table_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a nodes table was written at ``path``."""
-    try:
-        return "applied" in spark.read.parquet(path).columns
-    except AnalysisException as exc:
-        if exc.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            return False
-        raise
+def append_node_edits(spark: SparkSession, path: str, edits: DataFrame, feed_seq: int | None = None) -> None:
+    """Add the node edits of one batch of the feed to the table at ``path``.
 
+    Only the batch's winning edits are written. ``feed_seq`` is committed with
+    them as the position up to which the feed is applied.
+    """
+    last = _committed(spark, path)
+    folder = _new_folder("edits")
+    winning_edits(edits.filter(F.col("kind") == "node"), NODE_PAYLOAD).write.parquet(f"{path}/{folder}")
+    _commit(spark, path, last["number"] + 1, last["base"], [*last["edits"], folder],
+            last["feed_seq"] if feed_seq is None else feed_seq)
 
-def read_node_table(spark: SparkSession, path: str) -> DataFrame:
-    """The current nodes of the table: tombstones and bookkeeping removed."""
-    return spark.read.parquet(path).filter(~F.col("deleted")).select(*NODE_TABLE_COLUMNS)
+
+def applied_feed_seq(spark: SparkSession, path: str) -> int | None:
+    """The ``feed_seq`` up to which the feed is applied, or None before the first batch."""
+    return _committed(spark, path)["feed_seq"]
 
 
 def _merge(state: DataFrame, winners: DataFrame) -> DataFrame:
+    """Rows of the table after its winning edits; deleted nodes stay as marked rows.
+
+    An edit wins over a base row by a higher version (null counts as 0), over a
+    row that an earlier edit produced by a higher rank, and where there is no row.
+    """
     s, w = state.alias("s"), winners.alias("w")
     joined = s.join(w, F.col("s.id") == F.col("w.id"), "full_outer")
     rank = edit_rank("w.")
@@ -60,58 +103,35 @@ def _merge(state: DataFrame, winners: DataFrame) -> DataFrame:
         | (F.col("s.applied").isNull() & (F.col("w.version") > F.coalesce(F.col("s.version"), F.lit(0))))
         | (F.col("s.applied").isNotNull() & (rank > F.col("s.applied")))
     )
+    derived = {"timestamp": utc_text(F.col("w.edited_at")), "applied": rank, "deleted": F.col("w.action") == "delete"}
 
-    def pick(edit: Column, old: Column, name: str) -> Column:
-        return F.when(wins, edit).otherwise(old).alias(name)
-
-    return joined.select(
-        pick(F.col("w.id"), F.col("s.id"), "id"),
-        pick(F.col("w.lat"), F.col("s.lat"), "lat"),
-        pick(F.col("w.lon"), F.col("s.lon"), "lon"),
-        pick(F.col("w.user"), F.col("s.user"), "user"),
-        pick(F.col("w.uid"), F.col("s.uid"), "uid"),
-        pick(F.col("w.version"), F.col("s.version"), "version"),
-        pick(F.col("w.changeset"), F.col("s.changeset"), "changeset"),
-        pick(utc_text(F.col("w.edited_at")), F.col("s.timestamp"), "timestamp"),
-        pick(F.col("w.tags"), F.col("s.tags"), "tags"),
-        pick(rank, F.col("s.applied"), "applied"),
-        pick(F.col("w.action") == "delete", F.col("s.deleted"), "deleted"),
-        pick(F.col("w.bucket"), F.col("s.bucket"), "bucket"),
-    )
+    def pick(name: str) -> Column:
+        edit = derived[name] if name in derived else F.col(f"w.{name}")
+        return F.when(wins, edit).otherwise(F.col(f"s.{name}")).alias(name)
 
+    return joined.select(*[pick(c) for c in [*NODE_TABLE_COLUMNS, "applied", "deleted"]])
 
-def upsert_node_edits(spark: SparkSession, path: str, edits: DataFrame, buckets: int = DEFAULT_BUCKETS) -> int:
-    """Upsert the node edits of one batch of the feed into the table at ``path``.
 
-    Only the buckets holding edited ids are read and rewritten. The merged
-    buckets are checkpointed first, so the rewrite never reads the files it
-    replaces. Returns the number of buckets rewritten. Idempotent: an edit
-    already applied no longer outranks the row it produced.
-    """
-    winners = winning_edits(edits.filter(F.col("kind") == "node"), NODE_PAYLOAD).withColumn("bucket", _bucket(buckets))
-    winners = cut_lineage(winners)
-    # At most ``buckets`` small integers reach the driver: the partitions to prune to.
-    touched = [r["bucket"] for r in winners.select("bucket").distinct().collect()]
-    if not touched:
-        return 0
-    state = spark.read.parquet(path).filter(F.col("bucket").isin(touched))
-    merged = cut_lineage(_merge(state, winners))
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("bucket").parquet(path))
-    return len(touched)
-
-
-def committed_feed_seq(spark: SparkSession, progress_path: str) -> int | None:
-    """Highest feed_seq recorded as fully applied, or None before the first batch."""
-    try:
-        row = spark.read.parquet(progress_path).agg(F.max("feed_seq").alias("m")).collect()[0]
-    except Exception as exc:  # a missing progress folder means nothing was applied yet
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return None
-        raise
-    return row["m"]
+def _state(spark: SparkSession, path: str, commit: Row) -> DataFrame:
+    base = spark.read.parquet(f"{path}/{commit['base']}")
+    if not commit["edits"]:
+        return base
+    edits = spark.read.parquet(*[f"{path}/{folder}" for folder in commit["edits"]])
+    return _merge(base, winning_edits(edits, NODE_PAYLOAD))
+
+
+def read_node_table(spark: SparkSession, path: str) -> DataFrame:
+    """The current nodes of the table."""
+    return _state(spark, path, _committed(spark, path)).filter(~F.col("deleted")).select(*NODE_TABLE_COLUMNS)
 
 
-def record_progress(spark: SparkSession, progress_path: str, feed_seq: int) -> None:
-    """Append one progress row after a batch has been written."""
-    spark.createDataFrame([(int(feed_seq),)], "feed_seq bigint").write.mode("append").parquet(progress_path)
+def compact_node_table(spark: SparkSession, path: str) -> None:
+    """Fold the edits into a new base, so that later reads merge less.
+
+    The nodes stay the same. Earlier folders are left for readers that still use them.
+    """
+    last = _committed(spark, path)
+    if last["edits"]:
+        folder = _new_folder("base")
+        _state(spark, path, last).write.parquet(f"{path}/{folder}")
+        _commit(spark, path, last["number"] + 1, folder, [], last["feed_seq"])

@@ -3,8 +3,8 @@
 The feed is read as a file stream. Counting jobs deduplicate by ``feed_seq``
 in streaming state and keep complete aggregates whose size is bounded by hours
 x actions or by editors, not by edits; each batch overwrites the result table,
-so a replayed batch writes the same rows. The apply job upserts each batch into
-the bucketed nodes table, which is idempotent by construction.
+so a replayed batch writes the same rows. The apply job appends each batch to
+the nodes table, where edits that arrive twice count once.
 """
 
 from __future__ import annotations
@@ -70,20 +70,20 @@ def run_contributor_counts(spark: SparkSession, feed_path: str, out_path: str, c
 
 
 def run_apply_edit_feed(spark: SparkSession, base: DataFrame | None, feed_path: str, table: str, checkpoint: str,
-                        max_files: int | None = None, buckets: int = nt.DEFAULT_BUCKETS) -> DataFrame:
+                        max_files: int | None = None) -> DataFrame:
     """Apply the feed stream to the nodes table at ``table``; returns its current nodes.
 
     ``base`` creates the table where there is none yet; a restart passes the
     same paths, with or without ``base``, and goes on with the table it finds.
     """
     if base is not None and not nt.table_exists(spark, table):
-        nt.create_node_table(base, table, buckets)
+        nt.create_node_table(base, table)
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        nt.upsert_node_edits(batch.sparkSession, table, batch, buckets)
+    def append(batch: DataFrame, batch_id: int) -> None:
+        nt.append_node_edits(batch.sparkSession, table, batch)
 
     stream = _feed_stream(spark, feed_path, max_files)
-    run_available(stream.writeStream.foreachBatch(upsert), checkpoint)
+    run_available(stream.writeStream.foreachBatch(append), checkpoint)
     return nt.read_node_table(spark, table)
 
 

@@ -6,11 +6,14 @@ import xml.etree.ElementTree as ET
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geowrangle.plans import analytics, edits, etl, quality
 from geowrangle.sources import csv as csv_io
+from geowrangle.sources import node_table as nt
 from geowrangle.sources import publish as pub
+from geowrangle.sources.xml import element_records, parse_elements, write_documents
 from geowrangle.streaming import edits as stream_edits
 from geowrangle.streaming import extract as stream_extract
 from tests.conftest import data_root, duck, normalized
@@ -80,34 +83,61 @@ def test_sample_does_not_depend_on_split(spark, sf_dir):
     assert normalized(one) == normalized(many)
 
 
+def _documents(folder):
+    """The root of every written part file; each must parse alone."""
+    return [ET.fromstring(p.read_bytes()) for p in sorted(folder.glob("part-*"))]
+
+
 def test_sample_documents_are_xml(spark, sf_dir, tmp_path):
-    sample = etl.sample_extract_every_kth(spark, sf_dir)
-    out = tmp_path / "sample"
-    etl.write_sample_documents(sample, str(out))
-    for folder in out.iterdir():
-        if not folder.name.startswith("file="):
-            continue
-        text = "".join(p.read_text(encoding="utf-8") for p in sorted(folder.glob("part-*")))
-        good = [r for r in sample.filter(F.col("file") == folder.name[5:]).collect() if _brute_parse(r["xml"])]
-        if len(good) == sample.filter(F.col("file") == folder.name[5:]).count():
-            root = ET.fromstring(text.split("\n", 1)[1])
-            assert root.tag == "osm" and len(root) == len(good)
+    sample = etl.sample_extract_every_kth(spark, sf_dir, out_dir=str(tmp_path)).collect()
+    for name in {r["file"] for r in sample}:
+        want = [_brute_parse(r["xml"])[:2] for r in sorted(sample, key=lambda r: r["seq"])
+                if r["file"] == name and _brute_parse(r["xml"])]
+        roots = _documents(tmp_path / "documents" / f"file={name}")
+        assert [(e.tag, e.get("id")) for root in roots for e in root] == want
+        assert {root.tag for root in roots} == {"osm"}
+
+
+def test_written_parts_are_documents_in_order(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(DataFrame, "repartitionByRange", lambda df, *cols, _old=DataFrame.repartitionByRange: _old(df, 4, *cols))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    lines = spark.range(100).selectExpr("if(id < 60, 'a', 'b') AS file", "id AS order", "concat('<node id=\"', id, '\"/>') AS line")
+    write_documents(lines, str(tmp_path / "out"))
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    parts = {f: _documents(tmp_path / "out" / f"file={f}") for f in "ab"}
+    assert len(parts["a"]) + len(parts["b"]) > 3
+    assert [int(e.get("id")) for f in "ab" for root in parts[f] for e in root] == list(range(100))
 
 
 def test_write_extract_xml_round_trip(spark, small_dir, tmp_path):
-    out = str(tmp_path / "xml")
-    back = etl.write_extract_xml(spark, small_dir, out)
-    assert back.count() == etl.extract_lines(spark, small_dir).count()
-    # Attribute text reads back byte for byte.
-    from geowrangle.sources.xml import read_document_elements
-    parsed = read_document_elements(spark, out).filter("kind = 'node'").select(
-        F.col("e._id").cast("bigint").alias("id"), F.col("e._user").alias("user_back"),
-        F.col("e._timestamp").alias("timestamp_back"))
-    nodes = edits.base_nodes(spark, small_dir).select("id", "user", "timestamp")
-    joined = nodes.join(parsed, "id")
-    assert joined.count() == nodes.count()
-    diff = joined.filter(~F.col("user").eqNullSafe(F.col("user_back")) | ~F.col("timestamp").eqNullSafe(F.col("timestamp_back")))
-    assert diff.count() == 0
+    back = etl.write_extract_xml(spark, small_dir, str(tmp_path))
+    roots = _documents(tmp_path / "file=extract")
+    assert sum(len(root) for root in roots) == back.count() == etl.current_elements(spark, small_dir).count()
+
+
+def test_write_extract_xml_fails_on_text_xml_cannot_hold(spark, small_dir, tmp_path):
+    # A control character, made up for this test, has no form in XML 1.0.
+    for table in ("map_nodes", "map_ways", "map_relations"):
+        rows = spark.read.parquet(f"{small_dir}/{table}.parquet").limit(3)
+        rows.withColumn("user", F.lit("a\x01b")).write.parquet(f"{tmp_path}/{table}.parquet")
+    with pytest.raises(ValueError, match="other content"):
+        etl.write_extract_xml(spark, str(tmp_path), str(tmp_path / "out"))
+
+
+def test_well_formed_rows_agree_with_standard_parser(spark):
+    # Made-up rows: several roots, stray text, declarations, comments and names with capitals.
+    texts = [
+        "<node id='1'/>", "<node id='1'/><node id='2'/>", "<node id='1'/> text", "text<node id='1'/>",
+        "<?xml version='1.0'?><node id='3'/>", " <?xml version='1.0'?><node id='3'/>", "<!-- a --><node id='4'/><!-- b -->",
+        "<node User='Z' id='6' user='y'/>", "<node User='Z' id='6'/>", "<Node id='7'/>", "<bounds id='8'/>",
+        "<node id='9'><Tag k='a' v='b'/><tag k=\"User='x'\" v=' K=1 '/></node>", "<way id='1'><nd ref='3'/><nd/></way>",
+        "<node id='1'", "", "   ", "<node id='1'></way>", "<node id='1' id='2'/>", "<node id='&bad;'/>",
+        "<node id='1'/></extract-row><extract-row>", "<node id='1'>\n <tag k='a' v='b'/>\n</node>\n",
+    ]
+    rows = spark.createDataFrame([(i, "f", x) for i, x in enumerate([*texts, None])], "seq bigint, file string, xml string")
+    got = {r["seq"]: (r["kind"], r["id"], r["lat"], r["user"], r["version"], [tuple(t) for t in r["tags"] or []] or None, r["refs"])
+           for r in element_records(parse_elements(rows)).collect()}
+    assert got == {i: _brute_parse(x) for i, x in enumerate(texts) if _brute_parse(x)}
 
 
 def test_csv_round_trip_keeps_odd_text(spark, tmp_path):
@@ -144,7 +174,7 @@ def test_publish_refuses_repeated_ids(spark, sf_dir, tmp_path):
 
 
 def test_strict_validation_fails(spark, sf_dir):
-    with pytest.raises(Exception):
+    with pytest.raises(Exception, match="invalid record:"):
         quality.validate_records(spark, sf_dir, strict=True).collect()
 
 
@@ -202,13 +232,36 @@ def test_stream_counts_survive_restart(spark, sf_dir, tmp_path):
     assert normalized(users.collect()) == normalized(con.execute(edits.STREAM_CONTRIBUTOR_COUNTS_SQL).fetchall())
 
 
-def test_sync_node_table_is_idempotent_and_resumable(spark, sf_dir, tmp_path):
+def test_feed_is_applied_once_whatever_the_batches(spark, sf_dir, tmp_path):
     want = normalized(edits.apply_edit_feed(spark, sf_dir).collect())
     table = str(tmp_path / "nodes")
-    first = edits.sync_node_table(spark, sf_dir, table, batch_rows=700)
-    assert normalized(first.collect()) == want
-    again = edits.sync_node_table(spark, sf_dir, table, batch_rows=700)
-    assert normalized(again.collect()) == want
+    assert normalized(edits.apply_edit_feed(spark, sf_dir, table, batch_rows=700).collect()) == want
+    folders = sorted(p.name for p in (tmp_path / "nodes").iterdir())
+    assert normalized(edits.apply_edit_feed(spark, sf_dir, table, batch_rows=700).collect()) == want
+    assert sorted(p.name for p in (tmp_path / "nodes").iterdir()) == folders
+    assert normalized(edits.sync_node_table(spark, sf_dir, table).collect()) == want
+
+
+def test_stop_before_commit_leaves_the_table_as_it_was(spark, sf_dir, tmp_path, monkeypatch):
+    table = str(tmp_path / "nodes")
+    nt.create_node_table(edits.base_nodes(spark, sf_dir), table)
+    before = normalized(nt.read_node_table(spark, table).collect())
+    feed = spark.read.parquet(f"{sf_dir}/edit_feed.parquet")
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch:
+        patch.setattr(nt, "_commit", stop)
+        with pytest.raises(KeyboardInterrupt):
+            nt.append_node_edits(spark, table, feed)
+    assert normalized(nt.read_node_table(spark, table).collect()) == before
+    # Late halves of the feed arrive after a compaction.
+    nt.append_node_edits(spark, table, feed.filter("feed_seq % 2 = 0"))
+    nt.compact_node_table(spark, table)
+    nt.append_node_edits(spark, table, feed.filter("feed_seq % 2 = 1"))
+    want = edits.apply_edit_feed(spark, sf_dir)
+    assert normalized(nt.read_node_table(spark, table).collect()) == normalized(want.collect())
 
 
 def test_analysis_report_sections(spark, sf_dir):

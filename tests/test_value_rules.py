@@ -69,7 +69,7 @@ def test_a_node_made_and_modified_in_the_feed_has_tag_changes(spark):
 def test_a_restart_with_the_base_keeps_applied_edits(spark):
     folder = _write(spark, [(1, "1", "1", "u", 1, "1", 1, "2020-01-01T00:00:00Z", None)], [_edit(1, "modify", 1, 2, "new"), _edit(2, "create", 2, 1, "x")])
     base, feed = edits.base_nodes(spark, folder), f"{folder}/edit_feed.parquet"
-    runs = [sorted((r["id"], r["version"]) for r in run_apply_edit_feed(spark, base, feed, f"{folder}/table", f"{folder}/progress", buckets=2).collect())
+    runs = [sorted((r["id"], r["version"]) for r in run_apply_edit_feed(spark, base, feed, f"{folder}/table", f"{folder}/progress").collect())
             for _ in range(2)]
     assert runs == [[(1, 2), (2, 1)]] * 2 and not node_table.table_exists(spark, f"{folder}/none")
 
