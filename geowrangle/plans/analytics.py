@@ -19,8 +19,9 @@ from geowrangle.plans.elements import (
     shape_way_tags,
 )
 from geowrangle.operators import elements as el
-from geowrangle.operators.ordering import number_rows
-from geowrangle.session import cut_lineage
+from geowrangle.plans.tables import element_tables
+from geowrangle.session import scratch_path
+from geowrangle.sources.publish import current_version, publish, read_published
 from geowrangle.sources.tables import read_table
 
 # Sizes of the fixed rankings.
@@ -181,34 +182,34 @@ def top_maxspeeds(spark: SparkSession, data_dir: str, k: int = TOP_MAXSPEEDS) ->
     return top_tag_values(shape_node_tags(spark, data_dir), "maxspeed", k)
 
 
-def category_opening_hours(tags: DataFrame, category: str) -> DataFrame:
-    """Distinct (opening_hours, name) pairs of nodes with a tag value ``category``.
+def _category_nodes(tags: DataFrame, category: str, keys: list[str]) -> DataFrame:
+    """Per node with a tag value ``category``: how many such tags, and the values of each key.
 
-    Each side is reduced to distinct (id, value) rows before the join, so a node
-    contributes only its distinct names times its distinct hours, which are
-    exactly the pairs the result needs.
+    One grouping by id; a node's values are bounded by the tags of its own row.
     """
-    members = tags.filter(F.col("value") == category).select("id").distinct()
-    names = tags.filter(F.col("key") == "name").select("id", F.col("value").alias("name")).distinct()
-    hours = tags.filter(F.col("key") == "opening_hours").select("id", F.col("value").alias("opening_hours")).distinct()
-    named = names.join(members, "id", "left_semi")
-    return hours.join(named, "id").select("opening_hours", "name").distinct()
+    is_member = F.col("value") == category
+    return tags.filter(is_member | F.col("key").isin(keys)).groupBy("id").agg(
+        F.count_if(is_member).alias("members"),
+        *[F.collect_list(F.when(F.col("key") == k, F.col("value"))).alias(k) for k in keys],
+    ).filter(F.col("members") > 0)
+
+
+def category_opening_hours(tags: DataFrame, category: str) -> DataFrame:
+    """Distinct (opening_hours, name) pairs of nodes with a tag value ``category``."""
+    nodes = _category_nodes(tags, category, ["opening_hours", "name"])
+    hours = nodes.select(F.explode(F.array_distinct("opening_hours")).alias("opening_hours"), "name")
+    return hours.select("opening_hours", F.explode(F.array_distinct("name")).alias("name")).distinct()
 
 
 def category_wheelchair(tags: DataFrame, category: str) -> DataFrame:
     """Pairs (category row, wheelchair row) of one node, counted per wheelchair value.
 
-    The pair count per node is (#category rows) x (#wheelchair rows with that
-    value); it is computed from two per-node counts, never by listing pairs.
+    A wheelchair row stands in as many pairs as its node has category rows, so
+    the pairs are summed, never listed.
     """
-    members = tags.filter(F.col("value") == category).groupBy("id").agg(F.count(F.lit(1)).alias("c"))
-    access = (
-        tags.filter(F.col("key") == "wheelchair")
-        .groupBy("id", F.col("value").alias("wheelchair"))
-        .agg(F.count(F.lit(1)).alias("w"))
-    )
-    pairs = access.join(members, "id")
-    return pairs.groupBy("wheelchair").agg(F.sum(F.col("c") * F.col("w")).cast("bigint").alias("n"))
+    nodes = _category_nodes(tags, category, ["wheelchair"])
+    return nodes.select("members", F.explode("wheelchair").alias("wheelchair")).groupBy("wheelchair").agg(
+        F.sum("members").alias("n"))
 
 
 def cafe_opening_hours(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -226,72 +227,63 @@ def restaurant_wheelchair(spark: SparkSession, data_dir: str) -> DataFrame:
     return category_wheelchair(shape_node_tags(spark, data_dir), "restaurant")
 
 
-def analysis_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fifteen exploratory queries and the overview as one long table.
+def answers_from_tables(tables: dict[str, DataFrame]) -> DataFrame:
+    """The fifteen exploratory questions answered from the five element tables.
 
-    Columns: section, position (0-based row within the section, by the
-    section's own order), label, value, n. The cleaned tag tables and the
-    element rows are computed once and checkpointed; every section reads them.
-    Ranked sections hold at most k rows and are numbered inside one small
-    group; unbounded sections are numbered with distributed row numbering.
+    Returns (query, label, name, n): ``label`` is the user, key, value or opening
+    hours counted, null for plain counts; ``name`` is set for cafe_opening_hours
+    only, which has no ``n``.
     """
-    node_tags = cut_lineage(shape_node_tags(spark, data_dir))
-    way_tags = cut_lineage(shape_way_tags(spark, data_dir))
-    elements = cut_lineage(_elements(spark, data_dir, ["id", "user", "uid"]))
-    by_rank = [(-F.col("n")).alias("_o1"), F.col("value").isNull().alias("_o2"), F.col("value").alias("_o3")]
+    nodes, ways, node_tags = tables["nodes"], tables["ways"], tables["nodes_tags"]
+    editors = nodes.select("uid", "user").unionByName(ways.select("uid", "user"))
+    rows = F.count(F.lit(1))
+    counts = {
+        "count_nodes": nodes.agg(_one(rows)),
+        "count_ways": ways.agg(_one(rows)),
+        "count_unique_users": editors.agg(_one(_distinct_uids(F.col("uid")))),
+        "count_node_tags": node_tags.agg(_one(rows)),
+        "count_contributions": editors.agg(_one(rows)),
+    }
+    labelled = {
+        "top_contributors": ranked_counts(editors, "user", TOP_CONTRIBUTORS),
+        "top_tag_keys": ranked_counts(node_tags, "key", TOP_TAG_KEYS),
+        "top_amenities": top_tag_values(node_tags, "amenity", TOP_AMENITIES),
+        "top_names": top_tag_values(node_tags, "name", TOP_NAMES),
+        "top_postal_codes": top_tag_values(tables["ways_tags"], "postal_code", TOP_POSTAL_CODES),
+        "opening_hours_counts": top_tag_values(node_tags, "opening_hours", None),
+        "top_maxspeeds": top_tag_values(node_tags, "maxspeed", TOP_MAXSPEEDS),
+        "cafe_wheelchair": category_wheelchair(node_tags, "cafe"),
+        "restaurant_wheelchair": category_wheelchair(node_tags, "restaurant"),
+    }
+    none = F.lit(None).cast("string")
+    out = category_opening_hours(node_tags, "cafe").select(
+        F.lit("cafe_opening_hours").alias("query"), F.col("opening_hours").alias("label"), "name", F.lit(None).cast("bigint").alias("n"))
+    for query, df in counts.items():
+        out = out.union(df.select(F.lit(query), none, none, "n"))
+    for query, df in labelled.items():
+        out = out.union(df.select(F.lit(query), df.columns[0], none, "n"))
+    return out
 
-    def rows(df: DataFrame, label: Column, value: Column, n: Column, order: list[Column]) -> DataFrame:
-        return df.select(*order, label.cast("string").alias("label"), value.cast("string").alias("value"),
-                         n.cast("bigint").alias("n"))
 
-    def small(name: str, df: DataFrame) -> DataFrame:
-        packed = df.groupBy().agg(F.sort_array(F.collect_list(F.struct(*df.columns))).alias("r"))
-        return packed.select(F.lit(name).alias("section"), F.posexplode("r").alias("position", "x")).select(
-            "section", F.col("position").cast("int"), "x.label", "x.value", "x.n")
+def report_from_published_tables(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Answer the exploratory questions from the tables published under ``target``.
 
-    def large(name: str, df: DataFrame) -> DataFrame:
-        numbered = number_rows(df, [c for c in df.columns if c.startswith("_o")])
-        return numbered.select(F.lit(name).alias("section"), F.col("position").cast("int"), "label", "value", "n")
+    Publishes the tables of ``data_dir`` first where nothing is published yet.
+    """
+    target = target or scratch_path(spark, "published")
+    if current_version(spark, target) is None:
+        publish(spark, element_tables(spark, data_dir), target)
+    return answers_from_tables(read_published(spark, target))
 
-    uid = F.col("uid")
-    overview = elements.agg(
-        F.count_if(F.col("kind") == "node").alias("nodes"), F.count_if(F.col("kind") == "way").alias("ways"),
-        _distinct_uids(uid).alias("unique_users"), F.count(F.lit(1)).alias("contributions"))
-    metrics = overview.select(F.explode(F.array(*[
-        F.struct(F.lit(m).alias("metric"), F.col(m).cast("bigint").alias("n"))
-        for m in ["nodes", "ways", "unique_users"]])).alias("m")).select("m.*").unionByName(
-        node_tags.agg(F.count(F.lit(1)).alias("n")).select(F.lit("node_tags").alias("metric"), "n"))
-    users = ranked_counts(elements.select(F.col("user").alias("value")), "value", TOP_CONTRIBUTORS)
-    keys = ranked_counts(node_tags.select(F.col("key").alias("value")), "value", TOP_TAG_KEYS)
-    parts = [
-        small("overview", rows(metrics, F.col("metric"), F.lit(None), F.col("n"), [F.col("metric").alias("_o1")])),
-        small("count_contributions", rows(overview, F.lit("contributions"), F.lit(None), F.col("contributions"),
-                                          [F.lit(0).alias("_o1")])),
-        small("top_contributors", rows(users, F.lit("user"), F.col("value"), F.col("n"), by_rank)),
-        small("top_tag_keys", rows(keys, F.lit("key"), F.col("value"), F.col("n"), by_rank)),
-        small("top_amenities", rows(top_tag_values(node_tags, "amenity", TOP_AMENITIES), F.lit("amenity"),
-                                    F.col("value"), F.col("n"), by_rank)),
-        small("top_names", rows(top_tag_values(node_tags, "name", TOP_NAMES), F.lit("name"),
-                                F.col("value"), F.col("n"), by_rank)),
-        small("top_postal_codes", rows(top_tag_values(way_tags, "postal_code", TOP_POSTAL_CODES),
-                                       F.lit("postal_code"), F.col("value"), F.col("n"), by_rank)),
-        large("opening_hours_counts", rows(top_tag_values(node_tags, "opening_hours", None), F.lit("opening_hours"),
-                                           F.col("value"), F.col("n"), by_rank)),
-        small("top_maxspeeds", rows(top_tag_values(node_tags, "maxspeed", TOP_MAXSPEEDS), F.lit("maxspeed"),
-                                    F.col("value"), F.col("n"), by_rank)),
-        large("cafe_opening_hours", rows(category_opening_hours(node_tags, "cafe"), F.col("opening_hours"),
-                                         F.col("name"), F.lit(1),
-                                         [F.col("opening_hours").alias("_o1"), F.col("name").alias("_o2")])),
-        large("cafe_wheelchair", rows(category_wheelchair(node_tags, "cafe").withColumnRenamed("wheelchair", "value"),
-                                      F.lit("wheelchair"), F.col("value"), F.col("n"), by_rank)),
-        large("restaurant_wheelchair", rows(
-            category_wheelchair(node_tags, "restaurant").withColumnRenamed("wheelchair", "value"),
-            F.lit("wheelchair"), F.col("value"), F.col("n"), by_rank)),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+
+def analysis_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fifteen exploratory answers and the overview as one table, straight from raw elements.
+
+    Columns as in :func:`answers_from_tables`; the overview's rows are labelled by metric.
+    """
+    overview = dataset_overview(spark, data_dir).select(
+        F.lit("dataset_overview").alias("query"), F.col("metric").alias("label"), F.lit(None).cast("string").alias("name"), "n")
+    return answers_from_tables(element_tables(spark, data_dir)).unionByName(overview)
 
 
 # --- the same results as DuckDB SQL (shared parts in geowrangle.plans.elements) ---
@@ -340,3 +332,17 @@ _WHEELCHAIR_SQL = _W + """SELECT b.value AS wheelchair, count(*) AS n
   GROUP BY b.value"""
 CAFE_WHEELCHAIR_SQL = _WHEELCHAIR_SQL.replace("{0}", "cafe")
 RESTAURANT_WHEELCHAIR_SQL = _WHEELCHAIR_SQL.replace("{0}", "restaurant")
+REPORT_FROM_PUBLISHED_TABLES_SQL = " UNION ALL ".join(
+    [f"SELECT '{q}' AS query, NULL::VARCHAR AS label, NULL::VARCHAR AS name, n FROM ({sql})" for q, sql in [
+        ("count_nodes", COUNT_NODES_SQL), ("count_ways", COUNT_WAYS_SQL), ("count_unique_users", COUNT_UNIQUE_USERS_SQL),
+        ("count_node_tags", COUNT_NODE_TAGS_SQL), ("count_contributions", COUNT_CONTRIBUTIONS_SQL)]]
+    + [f"SELECT '{q}', \"{label}\", NULL, n FROM ({sql})" for q, label, sql in [
+        ("top_contributors", "user", TOP_CONTRIBUTORS_SQL), ("top_tag_keys", "key", TOP_TAG_KEYS_SQL),
+        ("top_amenities", "value", TOP_AMENITIES_SQL), ("top_names", "value", TOP_NAMES_SQL),
+        ("top_postal_codes", "value", TOP_POSTAL_CODES_SQL), ("opening_hours_counts", "value", OPENING_HOURS_COUNTS_SQL),
+        ("top_maxspeeds", "value", TOP_MAXSPEEDS_SQL), ("cafe_wheelchair", "wheelchair", CAFE_WHEELCHAIR_SQL),
+        ("restaurant_wheelchair", "wheelchair", RESTAURANT_WHEELCHAIR_SQL)]]
+    + [f"SELECT 'cafe_opening_hours', opening_hours, name, NULL FROM ({CAFE_OPENING_HOURS_SQL})"]
+)
+ANALYSIS_REPORT_SQL = f"""{REPORT_FROM_PUBLISHED_TABLES_SQL}
+  UNION ALL SELECT 'dataset_overview', metric, NULL, n FROM ({DATASET_OVERVIEW_SQL})"""

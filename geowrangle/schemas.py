@@ -46,17 +46,3 @@ FOREIGN_KEYS = [
     ("ways_nodes", "id", "ways", "id"),
     ("ways_nodes", "node_id", "nodes", "id"),
 ]
-
-# Attributes of raw elements, in the order they are written to XML.
-NODE_ATTRS = ["id", "lat", "lon", "user", "uid", "version", "changeset", "timestamp"]
-WAY_ATTRS = ["id", "user", "uid", "version", "changeset", "timestamp"]
-RELATION_ATTRS = WAY_ATTRS
-
-
-def schema_of(table: str) -> T.StructType:
-    """The Spark schema of a published table."""
-    return T._parse_datatype_string(", ".join(f"`{c}` {t}" for c, t in TABLE_COLUMNS[table]))
-
-
-def columns_of(table: str) -> list[str]:
-    return [c for c, _ in TABLE_COLUMNS[table]]

@@ -264,14 +264,6 @@ def test_stop_before_commit_leaves_the_table_as_it_was(spark, sf_dir, tmp_path,
     assert normalized(nt.read_node_table(spark, table).collect()) == normalized(want.collect())
 
 
-def test_analysis_report_sections(spark, sf_dir):
-    report = analytics.analysis_report(spark, sf_dir)
-    sections = {r["section"]: r["n"] for r in report.groupBy("section").agg(F.count("*").alias("n")).collect()}
-    assert sections["overview"] == 4 and sections["top_amenities"] == 10
-    first = report.filter("section = 'top_tag_keys' AND position = 0").first()
-    assert first["value"] == analytics.top_tag_keys(spark, sf_dir).first()["key"]
-
-
 def test_split_invalid_nodes_partitions_rows(spark, sf_dir, tmp_path):
     counts = {r["table"]: r["rows"] for r in quality.split_invalid_nodes(spark, sf_dir, str(tmp_path / "q")).collect()}
     assert counts["quarantine"] + counts["nodes"] == spark.read.parquet(f"{sf_dir}/map_nodes.parquet").count()
