@@ -15,8 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geowrangle.llm.components import components
 from geowrangle.llm.vectors import dimensions, matrix, usable
+from geowrangle.operators.components import components
 from geowrangle.session import cut_lineage
 from geowrangle.sources.tables import read_table
 

@@ -30,8 +30,11 @@ CANDIDATES = 0.1
 BLOCK_ROWS = 8192
 
 
-def search_block(rows: np.ndarray, queries: np.ndarray, longest: float, nearest: int = NEAREST) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Query index, row index and inner product of the candidates with the largest products, ``nearest`` for each query and ties.
+def search_block(rows: np.ndarray, row_ids: np.ndarray, queries: np.ndarray, query_ids: np.ndarray, longest: float,
+                 nearest: int = NEAREST) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Query index, row index and inner product of the ``nearest`` candidates with the largest products for each query.
+
+    Rows come in the order of their ids, which also breaks ties; rows with the query's id are left out.
 
     With one more component that brings every row to the length ``longest``, the
     row with the largest inner product is the nearest one in space.
@@ -60,10 +63,14 @@ def search_block(rows: np.ndarray, queries: np.ndarray, longest: float, nearest:
             if len(near) < enough and not whole:
                 wider.append(q)
                 continue
+            near = near[row_ids[near] != query_ids[q]]
             product = rows[near] @ queries[q]
-            if len(near) > nearest + 1:
-                best = product >= np.partition(product, -nearest - 1)[-nearest - 1]
-                near, product = near[best], product[best]
+            if len(near) > nearest:
+                # Equal rows can differ in the last digits of a matrix product, so the last place is decided below.
+                near = near[product >= np.partition(product, -nearest)[-nearest] - 1e-9 * np.abs(product).max()]
+            product = (rows[near] * queries[q]).sum(axis=1)
+            best = np.argsort(-product, kind="stable")[:nearest]
+            near, product = near[best], product[best]
             at.append(np.full(len(near), q))
             found.append(near)
             products.append(product)
@@ -98,15 +105,17 @@ def nearest_neighbours(rows: DataFrame, is_query: Column, nearest: int = NEAREST
     def search(group: pa.Table) -> pa.Table:
         query = group["query"].to_numpy()
         ids, vectors = group["id"].to_numpy(), matrix(group["vector"].combine_chunks(), width)
+        order = np.argsort(ids, kind="stable")
+        query, ids, vectors = query[order], ids[order], vectors[order]
         row_ids, query_ids = ids[~query], ids[query]
         at = found = np.zeros(0, np.int64)
         product = np.zeros(0)
         # Blocks hold about block_rows rows by hash; ranks of 16 bits allow 65,535.
         for start in range(0, len(row_ids) if len(query_ids) else 0, 60_000):
-            a, f, p = search_block(vectors[~query][start : start + 60_000], vectors[query], longest, nearest)
+            part = slice(start, start + 60_000)
+            a, f, p = search_block(vectors[~query][part], row_ids[part], vectors[query], query_ids, longest, nearest)
             at, found, product = np.append(at, a), np.append(found, f + start), np.append(product, p)
-        other = query_ids[at] != row_ids[found]
-        return pa.table({"query_id": query_ids[at][other], "vec_id": row_ids[found][other], "score": product[other]})
+        return pa.table({"query_id": query_ids[at], "vec_id": row_ids[found], "score": product})
 
     found = sides.groupBy("i", "j").applyInArrow(search, "query_id long, vec_id long, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))

@@ -20,8 +20,8 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geowrangle.llm.components import components
 from geowrangle.llm.texts import slices
+from geowrangle.operators.components import components
 from geowrangle.session import cut_lineage
 from geowrangle.sources.tables import read_table
 
@@ -123,22 +123,28 @@ def links(distinct_bits: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     return one.join(two, "key").filter((F.col("a") < F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits)).select("a", "b").distinct()
 
 
+def _first_of_groups(marked: DataFrame, first: str, max_bits: int) -> DataFrame:
+    """For every fingerprint in ``bits``, the smallest value of the column ``first`` that links lead to.
+
+    Equal fingerprints are one node of the graph, so exact copies cost no pairs.
+    """
+    nodes = marked.groupBy("bits").agg(F.min(first).alias("least"))
+    groups = components(links(nodes, max_bits)).withColumnRenamed("node", "bits")
+    joined = nodes.join(groups, "bits", "left").withColumn("component", F.coalesce("component", "bits"))
+    return joined.select("bits", "component").join(joined.groupBy("component").agg(F.min("least").alias("first")), "component").select("bits", "first")
+
+
 def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """Groups of documents whose fingerprints are linked: ``doc_id``, ``bits`` and ``component_id``.
 
     ``component_id`` is the smallest doc_id that links lead to. Texts without
     words have fingerprint 0 and are linked like others; a null doc_id stays
     null and counts only if its whole group has no other; repeated rows are
-    kept. Equal fingerprints are one node of the graph, so exact copies cost no
-    pairs.
+    kept.
     """
     marked = cut_lineage(fingerprints(docs, words=words))
-    nodes = marked.groupBy("bits").agg(F.min("doc_id").alias("least"))
-    groups = components(links(nodes, max_bits)).withColumnRenamed("node", "bits")
-    joined = nodes.join(groups, "bits", "left").withColumn("component", F.coalesce("component", "bits"))
-    least = joined.groupBy("component").agg(F.min("least").alias("component_id"))
-    of_bits = joined.select("bits", "component").join(least, "component").select("bits", "component_id")
-    return marked.join(of_bits, "bits").select("doc_id", "bits", "component_id")
+    groups = _first_of_groups(marked, "doc_id", max_bits).withColumnRenamed("first", "component_id")
+    return marked.join(groups, "bits").select("doc_id", "bits", "component_id")
 
 
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,9 +153,15 @@ def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
 
 
-def keep_one_of_each_group(docs: DataFrame) -> DataFrame:
-    """The document with the smallest doc_id of each near-duplicate group, with all its columns; of repeated rows, one."""
-    kept = near_duplicates(docs).filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct()
-    packed = docs.select(F.struct("*").alias("row"), "doc_id", F.xxhash64("text").alias("text_hash"))
-    one = packed.join(kept.withColumnRenamed("doc_id", "kept"), F.col("doc_id").eqNullSafe(F.col("kept")))
-    return one.dropDuplicates(["doc_id"]).select("row.*")
+def keep_one_of_each_group(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
+    """The document with the smallest doc_id (null last) of each near-duplicate group, with all its columns.
+
+    Rows that share a doc_id but not their text are documents of their own; of
+    rows equal in both, one is kept.
+    """
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("text_hash"))
+    marked = cut_lineage(fingerprints(docs.select(key.alias("key"), "text"), "key", words=words))
+    kept = _first_of_groups(marked, "key", max_bits).select("first.doc_id", "first.text_hash").distinct()
+    packed = docs.select(F.struct("*").alias("row"), "doc_id", F.xxhash64("text").alias("text_hash")).alias("d")
+    same = F.col("d.doc_id").eqNullSafe(F.col("k.doc_id")) & (F.col("d.text_hash") == F.col("k.text_hash"))
+    return packed.join(kept.alias("k"), same, "left_semi").dropDuplicates(["doc_id", "text_hash"]).select("row.*")

@@ -142,6 +142,11 @@ def test_near_duplicates_of_odd_rows(odd):
     assert simhash.near_duplicates(odd.limit(0)).count() == 0
 
 
+def test_texts_that_share_an_id_are_kept_apart(spark):
+    rows = spark.createDataFrame([(1, "one two three four"), (1, "five six seven eight"), (2, "five six seven eight")], "doc_id long, text string")
+    assert sorted(tuple(r) for r in simhash.keep_one_of_each_group(rows).collect()) == [(1, "five six seven eight"), (1, "one two three four")]
+
+
 def _plain_targets(sizes: dict[str | None, int]) -> dict[str | None, float]:
     """Shares the excess out again until no source is above its limit."""
     names = sorted(sizes, key=lambda s: (s is None, s))

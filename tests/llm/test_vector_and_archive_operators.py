@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from geowrangle.llm import archives, components, embedding_dedup, nearest
+from geowrangle.llm import archives, embedding_dedup, nearest
 
 VECTORS = "vec_id long, embedding array<float>, label int, id string, key string"
 
@@ -76,10 +76,11 @@ def test_few_rows_are_all_neighbours(spark):
     assert [tuple(r) for r in got] == [(0, 1, 1, 2.0), (0, 2, 2, 2.0), (0, 3, 3, -1.0)]
 
 
-def test_components_of_a_long_chain_and_a_star(spark):
-    edges = [(i, i + 1) for i in range(60)] + [(100, i) for i in range(101, 160)] + [(7, 7)]
-    got = dict(components.components(spark.createDataFrame(edges, "a long, b long")).collect())
-    assert got == {**{i: 0 for i in range(61)}, **{i: 100 for i in range(100, 160)}}
+def test_ties_go_to_the_smaller_id_in_every_block(spark):
+    vector = np.random.default_rng(9).standard_normal(48).tolist()
+    rows = [(i, vector, 0, "x", "y") for i in range(500)]  # one made-up vector, many times
+    got = nearest.nearest_neighbours(spark.createDataFrame(rows, VECTORS), F.col("vec_id") == 3, block_rows=120).sort("rank").collect()
+    assert [r["vec_id"] for r in got] == [i for i in range(21) if i != 3] and len({r["score"] for r in got}) == 1
 
 
 #: Two made-up archives, one of each version, with a payload that both hold and one that looks like a record.
