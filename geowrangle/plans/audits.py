@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from unicodedata import normalize
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from geowrangle.operators import audit as au
 from geowrangle.operators import tags as tg
@@ -59,6 +63,29 @@ def audit_opening_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     return _audit(spark, data_dir, "opening_hours", ["id", "v"])
 
 
+@F.pandas_udf(StringType())
+def _folded_name(names: pd.Series) -> pd.Series:
+    """What spellings of one name share: composed characters in lower case, one space between words."""
+    return names.map(lambda n: " ".join(normalize("NFC", normalize("NFC", n).lower()).split()))
+
+
+def suggest_name_fixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New rows for the name mapping: old_value, new_value, and n, the tags that have the old value.
+
+    Names that differ only in case, Unicode composition or white space are
+    spellings of one name; the most frequent spelling, or what the mapping
+    already makes of it, is proposed for the others.
+    """
+    names = raw_tags(spark, data_dir, relations=False).filter("k = 'name' and v is not null").groupBy("v").agg(F.count(F.lit(1)).alias("n"))
+    spellings = Window.partitionBy("name").orderBy(F.desc("n"), "v")
+    ranked = names.withColumn("name", _folded_name("v")).withColumn("main", F.first("v").over(spellings))
+    fixes = read_name_fixes(spark, data_dir).groupBy("old_value").agg(F.min("new_value").alias("new_value"))
+    others = ranked.filter("v != main").join(fixes, F.col("v") == F.col("old_value"), "left_anti")
+    proposed = others.join(fixes, F.col("main") == F.col("old_value"), "left").select(
+        F.col("v").alias("old_value"), F.coalesce("new_value", "main").alias("new_value"), "n")
+    return proposed.filter("old_value != new_value")
+
+
 def _cleaned_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     fixes = read_name_fixes(spark, data_dir)
     nodes = tg.clean_tags(tg.explode_tags(load_current_nodes(spark, data_dir), "node"), fixes)
@@ -117,3 +144,9 @@ _LOG_SQL = _e.WITH_TABLES + """SELECT kind, id, k, v AS old, value AS new FROM c
 LOG_NAME_CHANGES_SQL = _LOG_SQL.replace("{0}", "name")
 LOG_PHONE_CHANGES_SQL = _LOG_SQL.replace("{0}", "phone")
 LOG_HOURS_CHANGES_SQL = _LOG_SQL.replace("{0}", "hours")
+SUGGEST_NAME_FIXES_SQL = _e.WITH_TABLES + r""", spellings AS (
+  SELECT v, count(*) AS n, nfc_normalize(lower(nfc_normalize(trim(regexp_replace(v, '\s+', ' ', 'g'))))) AS name
+  FROM element_tags WHERE k = 'name' GROUP BY v),
+ranked AS (SELECT *, first_value(v) OVER (PARTITION BY name ORDER BY n DESC, v) AS main FROM spellings)
+SELECT v AS old_value, coalesce(f.new_value, main) AS new_value, n FROM ranked LEFT JOIN name_fixes f ON main = f.old_value
+WHERE v <> main AND v NOT IN (SELECT old_value FROM name_fixes WHERE old_value IS NOT NULL) AND v <> coalesce(f.new_value, main)"""

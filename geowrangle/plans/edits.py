@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geowrangle.operators import edits as ed
 from geowrangle.operators import elements as el
+from geowrangle.operators import quality as q
 from geowrangle.plans import elements as _e
-from geowrangle.session import scratch_path
-from geowrangle.sources import node_table as nt
-from geowrangle.sources.tables import read_table
+from geowrangle.plans.tables import element_tables, flat_tables
+from geowrangle.schemas import TABLE_ORDER
+from geowrangle.session import cut_lineage, scratch_path
+from geowrangle.sources import element_table as et
+from geowrangle.sources import publish as pub
+from geowrangle.sources.tables import read_name_fixes, read_table
 
 
 def base_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,23 +37,26 @@ def latest_edit_per_element(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def node_winners(spark: SparkSession, data_dir: str) -> DataFrame:
     feed = read_table(spark, data_dir, "edit_feed").filter(F.col("kind") == "node")
-    return ed.winning_edits(feed, nt.NODE_PAYLOAD)
+    return ed.winning_edits(feed, et.PAYLOAD["node"])
 
 
-def apply_edit_feed(spark: SparkSession, data_dir: str, table_path: str | None = None,
-                    batch_rows: int | None = None) -> DataFrame:
-    """Apply the edit feed to the persistent nodes table at ``table_path``.
+def base_ways(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current ways with their raw tags and references: the rows edits are applied to."""
+    return el.current_ways(read_table(spark, data_dir, "map_ways"))
+
+
+def apply_edits(spark: SparkSession, data_dir: str, table_path: str, kind: str = "node", batch_rows: int | None = None) -> DataFrame:
+    """Apply the edit feed to the persistent table of one kind at ``table_path``.
 
-    Creates the table from the current nodes on first use. Feed rows are taken
+    Creates the table from the current elements on first use. Feed rows are taken
     in ``feed_seq`` order after the last committed ``feed_seq``, optionally
     ``batch_rows`` sequence numbers at a time, so a stopped run resumes without
     loss, and a rerun with the same feed changes nothing. Returns the table's
-    current nodes.
+    current elements.
     """
-    table_path = table_path or scratch_path(spark, "node-table")
-    if not nt.table_exists(spark, table_path):
-        nt.create_node_table(base_nodes(spark, data_dir), table_path)
-    start = nt.applied_feed_seq(spark, table_path)
+    if not et.table_exists(spark, table_path):
+        et.create_table({"node": base_nodes, "way": base_ways}[kind](spark, data_dir), table_path, kind)
+    start = et.applied_feed_seq(spark, table_path)
     feed = read_table(spark, data_dir, "edit_feed")
     bounds = feed.agg(F.min("feed_seq").alias("lo"), F.max("feed_seq").alias("hi")).first()
     if start is None and bounds["lo"] is not None:
@@ -55,9 +64,15 @@ def apply_edit_feed(spark: SparkSession, data_dir: str, table_path: str | None =
     while bounds["hi"] is not None and start < bounds["hi"]:
         stop = bounds["hi"] if batch_rows is None else min(bounds["hi"], start + batch_rows)
         batch = feed.filter((F.col("feed_seq") > start) & (F.col("feed_seq") <= stop))
-        nt.append_node_edits(spark, table_path, batch, stop)
+        et.append_edits(spark, table_path, batch, stop, kind)
         start = stop
-    return nt.read_node_table(spark, table_path)
+    return et.read_table(spark, table_path, kind)
+
+
+def apply_edit_feed(spark: SparkSession, data_dir: str, table_path: str | None = None,
+                    batch_rows: int | None = None) -> DataFrame:
+    """The nodes table after applying the edit feed, as :func:`apply_edits` does."""
+    return apply_edits(spark, data_dir, table_path or scratch_path(spark, "node-table"), "node", batch_rows)
 
 
 def node_tag_changes_from_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,8 +97,39 @@ def sync_node_table(spark: SparkSession, data_dir: str, table_path: str | None =
     """
     table_path = table_path or scratch_path(spark, "node-table")
     apply_edit_feed(spark, data_dir, table_path, batch_rows)
-    nt.compact_node_table(spark, table_path)
-    return nt.read_node_table(spark, table_path)
+    et.compact_table(spark, table_path)
+    return et.read_table(spark, table_path)
+
+
+def _changed_rows(before: DataFrame, after: DataFrame) -> DataFrame:
+    """``rows`` after, and how many rows were ``added`` and ``removed``; repeated rows count each time."""
+    both = before.withColumn("_side", F.lit(-1)).unionByName(after.withColumn("_side", F.lit(1)))
+    each = both.groupBy(*before.columns).agg(F.sum("_side").alias("more"), F.count_if(F.col("_side") == 1).alias("n"))
+    return each.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(name) for name, c in (
+        ("rows", F.col("n")), ("added", F.greatest("more", F.lit(0))), ("removed", F.greatest(-F.col("more"), F.lit(0))))])
+
+
+def refresh_published_tables(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Bring the tables published at ``target`` up to date from the edit feed.
+
+    Publishes the current elements first where nothing was published. The edits
+    are applied to persistent tables below ``target/elements``, from which a new
+    version of all five tables is published at once: readers see the old tables
+    or the new ones. A stopped run resumes at the last committed edit, and a
+    second run with the same feed changes no row. References to missing nodes
+    and ways go to ``target/reports/<version>``. Returns (table, rows, added,
+    removed), a changed row counting as one removed and one added.
+    """
+    target = target or scratch_path(spark, "published")
+    if pub.current_version(spark, target) is None:
+        pub.publish(spark, element_tables(spark, data_dir), target)
+    before = pub.read_published(spark, target)
+    nodes, ways = (cut_lineage(apply_edits(spark, data_dir, f"{target}/elements/{kind}", kind)) for kind in ("node", "way"))
+    version = pub.publish(spark, flat_tables(nodes.drop("tags"), nodes, ways, read_name_fixes(spark, data_dir)), target)
+    after = pub.read_published(spark, target)
+    q.check_foreign_keys(after).write.parquet(f"{target}/reports/{version}")
+    counts = [_changed_rows(before[t], after[t]).select(F.lit(t).alias("table"), "*") for t in TABLE_ORDER]
+    return reduce(DataFrame.unionByName, counts)
 
 
 # --- the same results as DuckDB SQL (shared parts in geowrangle.plans.elements) ---
@@ -134,3 +180,15 @@ STREAM_CONTRIBUTOR_COUNTS_SQL = f"""SELECT uid, "user", n FROM (
   SELECT uid, "user", count(*) OVER (PARTITION BY uid) AS n,
          row_number() OVER (PARTITION BY uid ORDER BY edited_at DESC, feed_seq DESC) AS _r
   FROM ({DEDUPE_EDIT_FEED_SQL})) WHERE _r = 1"""
+_NUMBER = "coalesce(try_cast(CASE WHEN regexp_matches(trim({0}), '^[0-9]+$') THEN trim({0}) END AS HUGEINT), 0)"
+STREAM_APPLY_EDIT_FEED_WAYS_SQL = _e.WITH_TABLES + f""", winners AS (SELECT * FROM ({_WINNERS}) WHERE kind = 'way'),
+merged AS (SELECT b.id AS b_id, b."user" AS b_user, b.uid AS b_uid, b.version AS b_version, b.changeset AS b_changeset,
+    b.timestamp AS b_timestamp, b.tags AS b_tags, b.refs AS b_refs, w.*,
+    w.id IS NOT NULL AND (b.id IS NULL OR w.version > {_NUMBER.format('b.version')}) AS wins
+  FROM current_ways b FULL OUTER JOIN winners w ON b.id = w.id)
+SELECT CASE WHEN wins THEN id ELSE b_id END AS id, CASE WHEN wins THEN "user" ELSE b_user END AS "user",
+  CASE WHEN wins THEN uid ELSE b_uid END AS uid, CASE WHEN wins THEN CAST(version AS VARCHAR) ELSE b_version END AS version,
+  CASE WHEN wins THEN changeset ELSE b_changeset END AS changeset,
+  CASE WHEN wins THEN strftime(timezone('UTC', edited_at), '%Y-%m-%dT%H:%M:%SZ') ELSE b_timestamp END AS timestamp,
+  CASE WHEN wins THEN tags ELSE b_tags END AS tags, coalesce(CASE WHEN wins THEN refs ELSE b_refs END, []) AS node_ids
+FROM merged WHERE NOT (wins AND action = 'delete')"""

@@ -17,11 +17,13 @@ from geowrangle.operators import quality as q
 from geowrangle.operators import tags as tg
 from geowrangle.operators.sample import DEFAULT_EVERY, sample_every_kth
 from geowrangle.plans.quality import ELEMENT_TABLES_CTES as _T
+from geowrangle.plans.tables import flat_tables
 from geowrangle.schemas import TABLE_ORDER
 from geowrangle.session import cut_lineage, scratch_path
 from geowrangle.sources import csv as csv_io
 from geowrangle.sources import publish as pub
 from geowrangle.sources import xml as xml_io
+from geowrangle.sources import xml_files
 from geowrangle.sources.tables import read_name_fixes, read_table
 
 
@@ -37,16 +39,9 @@ def row_counts(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
 
 def build_element_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """The five tables from checkpointed current nodes and ways."""
-    fixes = read_name_fixes(spark, data_dir)
     nodes = cut_lineage(el.current_nodes(read_table(spark, data_dir, "map_nodes")))
     ways = cut_lineage(el.current_ways(read_table(spark, data_dir, "map_ways")))
-    return {
-        "nodes": el.shape_nodes(nodes),
-        "nodes_tags": tg.clean_tags(tg.explode_tags(nodes), fixes).select("id", "key", "value", "type"),
-        "ways": el.shape_ways(ways),
-        "ways_tags": tg.clean_tags(tg.explode_tags(ways), fixes).select("id", "key", "value", "type"),
-        "ways_nodes": el.shape_way_nodes(ways),
-    }
+    return flat_tables(el.shape_nodes(nodes), nodes, ways, read_name_fixes(spark, data_dir))
 
 
 def write_tables(tables: dict[str, DataFrame], out_dir: str) -> dict[str, str]:
@@ -110,13 +105,13 @@ def extract_tables(parsed: DataFrame, name_fixes: DataFrame) -> dict[str, DataFr
     }
 
 
-def extract_violations(parsed: DataFrame) -> DataFrame:
+def extract_violations(parsed: DataFrame, strict: bool = False) -> DataFrame:
     """validate_records over the parsed extract rows (attributes still text)."""
     records = xml_io.element_records(parsed)
     nodes = records.filter(F.col("kind") == "node").withColumn("id", _as_bigint("id"))
     ways = records.filter(F.col("kind") == "way").withColumn("id", _as_bigint("id"))
     ways = ways.withColumn("refs", F.transform("refs", lambda r: r.try_cast("bigint")))
-    return q.validate_records(nodes, ways)
+    return q.validate_records(nodes, ways, strict)
 
 
 def extract_to_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -133,6 +128,49 @@ def extract_to_tables(spark: SparkSession, data_dir: str, out_dir: str | None =
     return row_counts(spark, paths)
 
 
+def xml_file_to_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None, validate: str = "off") -> DataFrame:
+    """Load the nodes and ways of whole XML files into the five tables below ``out_dir``.
+
+    The files come as ``map_file_blocks``: file, offset and text of consecutive
+    blocks. With ``validate`` as "report", missing and mistyped fields are also
+    written to ``out_dir/reports/validate_records``; with "strict", the first
+    one fails the job before any table is replaced. A rerun overwrites.
+
+    Returns one row for each element: where it stands (file, offset in bytes),
+    its kind and attributes, and its cleaned tags and references in order.
+    """
+    if validate not in ("off", "report", "strict"):
+        raise ValueError(f"validate is off, report or strict, not {validate!r}")
+    out_dir = (out_dir or scratch_path(spark, "file-tables")).rstrip("/")
+    found = xml_files.file_elements(read_table(spark, data_dir, "map_file_blocks")).withColumnRenamed("offset", "seq")
+    parsed = cut_lineage(xml_io.parse_elements(found).filter(F.col("kind").isin("node", "way")))
+    broken = parsed.filter(~F.col("well_formed")).first()
+    if broken is not None:
+        raise ValueError(f"the element at byte {broken['seq']} of {broken['file']} is not well-formed")
+    if validate == "strict":
+        extract_violations(parsed, strict=True).write.format("noop").mode("overwrite").save()
+    records = xml_io.element_records(parsed)
+    tags = records.select("file", "seq", _as_bigint("id").alias("id"), F.posexplode("tags").alias("at", "t")).select("*", "t.*").drop("t").dropna(subset=["k", "v"])
+    cleaned = tg.clean_tags(tags, read_name_fixes(spark, data_dir)).groupBy("file", "seq").agg(
+        F.sort_array(F.collect_list(F.struct("at", "key", "value", "type"))).alias("tags"))
+    node, number = F.col("kind") == "node", "bigint"
+    loaded = records.drop("tags").join(cleaned, ["file", "seq"], "left").select(
+        "file", F.col("seq").alias("offset"), "kind", _as_bigint("id").alias("id"), F.when(node, parse_decimal("lat")).alias("lat"),
+        F.when(node, parse_decimal("lon")).alias("lon"), "user", _as_bigint("uid").alias("uid"), "version", _as_bigint("changeset").alias("changeset"),
+        "timestamp", F.coalesce(F.transform("tags", lambda t: t.dropFields("at")), F.array().cast("array<struct<key:string,value:string,type:string>>")).alias("tags"),
+        F.coalesce(F.transform("refs", lambda r: trim_space(r).try_cast(number)), F.array().cast("array<bigint>")).alias("refs"))
+    elements = cut_lineage(loaded)
+    nodes, ways = elements.filter(node), elements.filter(~node)
+    write_tables({
+        "nodes": nodes.select(*el.NODE_COLUMNS).withColumn("version", parse_version_int("version")),
+        "nodes_tags": nodes.select("id", F.inline("tags")),
+        "ways": el.shape_ways(ways), "ways_tags": ways.select("id", F.inline("tags")), "ways_nodes": el.shape_way_nodes(ways),
+    }, out_dir)
+    if validate == "report":
+        write_tables({"validate_records": extract_violations(parsed)}, f"{out_dir}/reports")
+    return elements
+
+
 def parse_extract_elements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed element records of the well-formed extract rows."""
     return xml_io.element_records(xml_io.parse_elements(read_table(spark, data_dir, "map_extract")))

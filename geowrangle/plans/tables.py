@@ -15,11 +15,15 @@ def element_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     Orphan references and nulls are kept; the tables are lazy DataFrames that
     share the two current-element shuffles through exchange reuse.
     """
-    fixes = read_name_fixes(spark, data_dir)
     nodes = el.current_nodes(read_table(spark, data_dir, "map_nodes"))
     ways = el.current_ways(read_table(spark, data_dir, "map_ways"))
+    return flat_tables(el.shape_nodes(nodes), nodes, ways, read_name_fixes(spark, data_dir))
+
+
+def flat_tables(shaped_nodes: DataFrame, nodes: DataFrame, ways: DataFrame, fixes: DataFrame) -> dict[str, DataFrame]:
+    """The five tables from typed nodes, and nodes and ways with their raw tags and references."""
     return {
-        "nodes": el.shape_nodes(nodes),
+        "nodes": shaped_nodes,
         "nodes_tags": tg.clean_tags(tg.explode_tags(nodes), fixes).select("id", "key", "value", "type"),
         "ways": el.shape_ways(ways),
         "ways_tags": tg.clean_tags(tg.explode_tags(ways), fixes).select("id", "key", "value", "type"),

@@ -1,10 +1,10 @@
-"""A persistent nodes table that takes edits without rewriting its rows.
+"""Persistent tables of nodes or ways that take edits without rewriting their rows.
 
 The base rows are written once. Each batch of edits appends its winning edits
 as a new folder, and readers merge base and edits by rank. A folder counts only
 once a commit row names it, so a job that stops halfway leaves the table as it
 was, and applying the same edits again, or in another batch split, ends in the
-same nodes. ``compact_node_table`` folds the edits into a new base.
+same elements. ``compact_table`` folds the edits into a new base.
 
 Layout below the table's path: ``base-*`` and ``edits-*`` hold rows, and
 ``commits`` one row per committed state. One job at a time may write.
@@ -18,10 +18,19 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from geowrangle.functions.cleaning import version_number
 from geowrangle.operators.edits import edit_rank, utc_text, winning_edits
 
-NODE_TABLE_COLUMNS = ["id", "lat", "lon", "user", "uid", "version", "changeset", "timestamp", "tags"]
-NODE_PAYLOAD = ["action", "lat", "lon", "uid", "user", "changeset", "tags"]
+#: Columns of a table by the kind of its elements. Ways keep their references with them, so that both change together.
+COLUMNS = {
+    "node": ["id", "lat", "lon", "user", "uid", "version", "changeset", "timestamp", "tags"],
+    "way": ["id", "user", "uid", "version", "changeset", "timestamp", "tags", "refs"],
+}
+#: Columns that an edit sets.
+PAYLOAD = {
+    "node": ["action", "lat", "lon", "uid", "user", "changeset", "tags"],
+    "way": ["action", "uid", "user", "changeset", "tags", "refs"],
+}
 COMMIT_SCHEMA = "number bigint, base string, edits array<string>, feed_seq bigint"
 
 
@@ -44,7 +53,7 @@ def _commit(spark: SparkSession, path: str, number: int, base: str, edits: list[
 def _committed(spark: SparkSession, path: str) -> Row:
     last = _last_commit(spark, path)
     if last is None:
-        raise ValueError(f"no nodes table at {path}")
+        raise ValueError(f"no element table at {path}")
     return last
 
 
@@ -53,33 +62,33 @@ def _new_folder(kind: str) -> str:
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a nodes table was committed at ``path``."""
+    """Whether a table was committed at ``path``."""
     return _last_commit(spark, path) is not None
 
 
-def create_node_table(base: DataFrame, path: str) -> None:
-    """Write base node rows (``NODE_TABLE_COLUMNS``) as a new table at ``path``."""
+def create_table(base: DataFrame, path: str, kind: str = "node") -> None:
+    """Write the ``COLUMNS`` of base rows as a new table at ``path``."""
     spark = base.sparkSession
     if table_exists(spark, path):
-        raise ValueError(f"there is a nodes table at {path} already")
+        raise ValueError(f"there is a table at {path} already")
     folder = _new_folder("base")
     base.select(
-        *NODE_TABLE_COLUMNS,
+        *COLUMNS[kind],
         F.lit(None).cast("struct<version:int,edited_at:timestamp,feed_seq:bigint>").alias("applied"),
         F.lit(False).alias("deleted"),
     ).write.parquet(f"{path}/{folder}")
     _commit(spark, path, 0, folder, [], None)
 
 
-def append_node_edits(spark: SparkSession, path: str, edits: DataFrame, feed_seq: int | None = None) -> None:
-    """Add the node edits of one batch of the feed to the table at ``path``.
+def append_edits(spark: SparkSession, path: str, edits: DataFrame, feed_seq: int | None = None, kind: str = "node") -> None:
+    """Add the edits of one kind in a batch of the feed to the table at ``path``.
 
     Only the batch's winning edits are written. ``feed_seq`` is committed with
     them as the position up to which the feed is applied.
     """
     last = _committed(spark, path)
     folder = _new_folder("edits")
-    winning_edits(edits.filter(F.col("kind") == "node"), NODE_PAYLOAD).write.parquet(f"{path}/{folder}")
+    winning_edits(edits.filter(F.col("kind") == kind), PAYLOAD[kind]).write.parquet(f"{path}/{folder}")
     _commit(spark, path, last["number"] + 1, last["base"], [*last["edits"], folder],
             last["feed_seq"] if feed_seq is None else feed_seq)
 
@@ -89,8 +98,8 @@ def applied_feed_seq(spark: SparkSession, path: str) -> int | None:
     return _committed(spark, path)["feed_seq"]
 
 
-def _merge(state: DataFrame, winners: DataFrame) -> DataFrame:
-    """Rows of the table after its winning edits; deleted nodes stay as marked rows.
+def _merge(state: DataFrame, winners: DataFrame, kind: str) -> DataFrame:
+    """Rows of the table after its winning edits; deleted elements stay as marked rows.
 
     An edit wins over a base row by a higher version (null counts as 0), over a
     row that an earlier edit produced by a higher rank, and where there is no row.
@@ -98,40 +107,41 @@ def _merge(state: DataFrame, winners: DataFrame) -> DataFrame:
     s, w = state.alias("s"), winners.alias("w")
     joined = s.join(w, F.col("s.id") == F.col("w.id"), "full_outer")
     rank = edit_rank("w.")
+    newer = version_number(F.col("w.version").cast("string")) > version_number(F.col("s.version").cast("string"))
     wins = F.col("w.id").isNotNull() & (
         F.col("s.id").isNull()
-        | (F.col("s.applied").isNull() & (F.col("w.version") > F.coalesce(F.col("s.version"), F.lit(0))))
+        | (F.col("s.applied").isNull() & newer)
         | (F.col("s.applied").isNotNull() & (rank > F.col("s.applied")))
     )
-    derived = {"timestamp": utc_text(F.col("w.edited_at")), "applied": rank, "deleted": F.col("w.action") == "delete"}
+    derived = {"version": F.col("w.version").cast(state.schema["version"].dataType), "timestamp": utc_text(F.col("w.edited_at")), "applied": rank, "deleted": F.col("w.action") == "delete"}
 
     def pick(name: str) -> Column:
         edit = derived[name] if name in derived else F.col(f"w.{name}")
         return F.when(wins, edit).otherwise(F.col(f"s.{name}")).alias(name)
 
-    return joined.select(*[pick(c) for c in [*NODE_TABLE_COLUMNS, "applied", "deleted"]])
+    return joined.select(*[pick(c) for c in [*COLUMNS[kind], "applied", "deleted"]])
 
 
-def _state(spark: SparkSession, path: str, commit: Row) -> DataFrame:
+def _state(spark: SparkSession, path: str, commit: Row, kind: str) -> DataFrame:
     base = spark.read.parquet(f"{path}/{commit['base']}")
     if not commit["edits"]:
         return base
     edits = spark.read.parquet(*[f"{path}/{folder}" for folder in commit["edits"]])
-    return _merge(base, winning_edits(edits, NODE_PAYLOAD))
+    return _merge(base, winning_edits(edits, PAYLOAD[kind]), kind)
 
 
-def read_node_table(spark: SparkSession, path: str) -> DataFrame:
-    """The current nodes of the table."""
-    return _state(spark, path, _committed(spark, path)).filter(~F.col("deleted")).select(*NODE_TABLE_COLUMNS)
+def read_table(spark: SparkSession, path: str, kind: str = "node") -> DataFrame:
+    """The current elements of the table."""
+    return _state(spark, path, _committed(spark, path), kind).filter(~F.col("deleted")).select(*COLUMNS[kind])
 
 
-def compact_node_table(spark: SparkSession, path: str) -> None:
+def compact_table(spark: SparkSession, path: str, kind: str = "node") -> None:
     """Fold the edits into a new base, so that later reads merge less.
 
-    The nodes stay the same. Earlier folders are left for readers that still use them.
+    The elements stay the same. Earlier folders are left for readers that still use them.
     """
     last = _committed(spark, path)
     if last["edits"]:
         folder = _new_folder("base")
-        _state(spark, path, last).write.parquet(f"{path}/{folder}")
+        _state(spark, path, last, kind).write.parquet(f"{path}/{folder}")
         _commit(spark, path, last["number"] + 1, folder, [], last["feed_seq"])

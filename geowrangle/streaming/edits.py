@@ -12,9 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geowrangle.plans.edits import base_nodes
+from geowrangle.plans.edits import base_nodes, base_ways
 from geowrangle.session import scratch_path
-from geowrangle.sources import node_table as nt
+from geowrangle.sources import element_table as et
 from geowrangle.sources.tables import table_path
 from geowrangle.streaming.common import prefer_rocksdb_state, read_stream, run_available
 
@@ -70,21 +70,21 @@ def run_contributor_counts(spark: SparkSession, feed_path: str, out_path: str, c
 
 
 def run_apply_edit_feed(spark: SparkSession, base: DataFrame | None, feed_path: str, table: str, checkpoint: str,
-                        max_files: int | None = None) -> DataFrame:
-    """Apply the feed stream to the nodes table at ``table``; returns its current nodes.
+                        max_files: int | None = None, kind: str = "node") -> DataFrame:
+    """Apply the feed stream to the element table of one kind at ``table``; returns its current elements.
 
     ``base`` creates the table where there is none yet; a restart passes the
     same paths, with or without ``base``, and goes on with the table it finds.
     """
-    if base is not None and not nt.table_exists(spark, table):
-        nt.create_node_table(base, table)
+    if base is not None and not et.table_exists(spark, table):
+        et.create_table(base, table, kind)
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        nt.append_node_edits(batch.sparkSession, table, batch)
+        et.append_edits(batch.sparkSession, table, batch, kind=kind)
 
     stream = _feed_stream(spark, feed_path, max_files)
     run_available(stream.writeStream.foreachBatch(append), checkpoint)
-    return nt.read_node_table(spark, table)
+    return et.read_table(spark, table, kind)
 
 
 # --- jobs over a data folder --------------------------------------------------
@@ -111,3 +111,15 @@ def stream_apply_edit_feed(spark: SparkSession, data_dir: str, root: str | None
     return run_apply_edit_feed(spark, base_nodes(spark, data_dir), table_path(data_dir, "edit_feed"),
                                f"{root}/nodes", f"{root}/checkpoint")
 
+
+def stream_apply_edit_feed_ways(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Ways with their references after applying the feed read as a stream; resumes as :func:`stream_apply_edit_feed`.
+
+    A way and its references are stored and committed together, so the ways and
+    ways_nodes tables made from one state fit each other. ``node_ids`` is empty
+    where a way has no references.
+    """
+    root = root or scratch_path(spark, "apply-edit-feed-ways")
+    ways = run_apply_edit_feed(spark, base_ways(spark, data_dir), table_path(data_dir, "edit_feed"),
+                               f"{root}/ways", f"{root}/checkpoint", kind="way")
+    return ways.withColumn("node_ids", F.coalesce("refs", F.array().cast("array<bigint>"))).drop("refs")

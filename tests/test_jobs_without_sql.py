@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import xml.etree.ElementTree as ET
+from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from geowrangle.plans import analytics, edits, etl, quality
 from geowrangle.sources import csv as csv_io
-from geowrangle.sources import node_table as nt
+from geowrangle.sources import element_table as et
 from geowrangle.sources import publish as pub
 from geowrangle.sources.xml import element_records, parse_elements, write_documents
 from geowrangle.streaming import edits as stream_edits
@@ -244,24 +245,24 @@ def test_feed_is_applied_once_whatever_the_batches(spark, sf_dir, tmp_path):
 
 def test_stop_before_commit_leaves_the_table_as_it_was(spark, sf_dir, tmp_path, monkeypatch):
     table = str(tmp_path / "nodes")
-    nt.create_node_table(edits.base_nodes(spark, sf_dir), table)
-    before = normalized(nt.read_node_table(spark, table).collect())
+    et.create_table(edits.base_nodes(spark, sf_dir), table)
+    before = normalized(et.read_table(spark, table).collect())
     feed = spark.read.parquet(f"{sf_dir}/edit_feed.parquet")
 
     def stop(*_):
         raise KeyboardInterrupt
 
     with monkeypatch.context() as patch:
-        patch.setattr(nt, "_commit", stop)
+        patch.setattr(et, "_commit", stop)
         with pytest.raises(KeyboardInterrupt):
-            nt.append_node_edits(spark, table, feed)
-    assert normalized(nt.read_node_table(spark, table).collect()) == before
+            et.append_edits(spark, table, feed)
+    assert normalized(et.read_table(spark, table).collect()) == before
     # Late halves of the feed arrive after a compaction.
-    nt.append_node_edits(spark, table, feed.filter("feed_seq % 2 = 0"))
-    nt.compact_node_table(spark, table)
-    nt.append_node_edits(spark, table, feed.filter("feed_seq % 2 = 1"))
+    et.append_edits(spark, table, feed.filter("feed_seq % 2 = 0"))
+    et.compact_table(spark, table)
+    et.append_edits(spark, table, feed.filter("feed_seq % 2 = 1"))
     want = edits.apply_edit_feed(spark, sf_dir)
-    assert normalized(nt.read_node_table(spark, table).collect()) == normalized(want.collect())
+    assert normalized(et.read_table(spark, table).collect()) == normalized(want.collect())
 
 
 def test_split_invalid_nodes_partitions_rows(spark, sf_dir, tmp_path):
@@ -289,3 +290,17 @@ def test_positions_cross_bucket_boundaries(spark):
     for f in ("a", "b"):
         ordered = sorted(s for s, ff, _ in rows if ff == f)
         assert [got[s] for s in ordered] == list(range(len(ordered)))
+
+
+def test_refresh_of_published_tables(spark, sf_dir, tmp_path):
+    target = str(tmp_path / "published")
+    etl.publish_tables(spark, sf_dir, target)
+    before = {t: normalized(df.collect()) for t, df in pub.read_published(spark, target).items()}
+    first = {r["table"]: tuple(r)[1:] for r in edits.refresh_published_tables(spark, sf_dir, target).collect()}
+    after = {t: normalized(df.collect()) for t, df in pub.read_published(spark, target).items()}
+    for table, (rows, added, removed) in first.items():
+        old, new = Counter(before[table]), Counter(after[table])
+        assert (rows, added, removed) == (len(after[table]), (new - old).total(), (old - new).total()) and added > 0
+    assert after["nodes"] == normalized(edits.apply_edit_feed(spark, sf_dir).drop("tags").collect())
+    again = edits.refresh_published_tables(spark, sf_dir, target).collect()
+    assert [tuple(r) for r in again] == [(t, first[t][0], 0, 0) for t in first]

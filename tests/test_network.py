@@ -6,6 +6,8 @@ import math
 
 import pytest
 
+from geowrangle.operators.components import components
+from geowrangle.plans import elements as _e
 from geowrangle.plans import network
 from tests.conftest import duck
 
@@ -51,3 +53,30 @@ def test_duplicate_places_match_all_pairs(spark, dataset, request):
     want = {r[:3]: r[3] for r in duck(folder).execute(network.DUPLICATE_PLACES_SQL).fetchall()}
     got = {tuple(r)[:3]: r["distance_m"] for r in network.duplicate_places(spark, folder).collect()}
     assert got == pytest.approx(want, abs=1e-3)
+
+
+def test_components_of_a_long_chain_and_a_star(spark):
+    edges = [(i, i + 1) for i in range(60)] + [(100, i) for i in range(101, 160)] + [(7, 7)]
+    got = dict(components(spark.createDataFrame(edges, "a long, b long")).collect())
+    assert got == {**{i: 0 for i in range(61)}, **{i: 100 for i in range(100, 160)}}
+
+
+@pytest.mark.parametrize("dataset", ["small_dir", "sf_dir"])
+def test_road_parts_match_a_walk_through_the_network(spark, dataset, request):
+    folder = request.getfixturevalue(dataset)
+    roads = {r["id"]: {n for n in r["refs"] or [] if n is not None} for r in _e.current_ways(spark, folder).collect()
+             if any(t["k"] == "highway" and t["v"] is not None for t in r["tags"] or [])}
+    at = {}
+    for road, nodes in roads.items():
+        for n in nodes:
+            at.setdefault(n, []).append(road)
+    want = {}
+    for road in sorted(roads):
+        part, left = {road}, [road]
+        while left and road not in want:
+            near = {r for n in roads[left.pop()] for r in at[n]} - part
+            part |= near
+            left += near
+        want |= {r: (road, len(part)) for r in part if r not in want}
+    got = {r["id"]: (r["component"], r["roads"]) for r in network.road_network_components(spark, folder).collect()}
+    assert got == want

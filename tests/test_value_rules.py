@@ -12,7 +12,7 @@ from geowrangle.functions.cleaning import normalize_phone
 from geowrangle.operators.edits import utc_text
 from geowrangle.operators.elements import current_nodes
 from geowrangle.plans import analytics, edits
-from geowrangle.sources import node_table
+from geowrangle.sources import element_table
 from geowrangle.streaming.edits import run_apply_edit_feed, utc_hour
 
 NODES = "id long, lat string, lon string, user string, uid long, version string, changeset long, timestamp string, tags array<struct<k:string,v:string>>"
@@ -71,7 +71,7 @@ def test_a_restart_with_the_base_keeps_applied_edits(spark):
     base, feed = edits.base_nodes(spark, folder), f"{folder}/edit_feed.parquet"
     runs = [sorted((r["id"], r["version"]) for r in run_apply_edit_feed(spark, base, feed, f"{folder}/table", f"{folder}/progress").collect())
             for _ in range(2)]
-    assert runs == [[(1, 2), (2, 1)]] * 2 and not node_table.table_exists(spark, f"{folder}/none")
+    assert runs == [[(1, 2), (2, 1)]] * 2 and not element_table.table_exists(spark, f"{folder}/none")
 
 
 def test_no_elements_have_no_users(spark):
