@@ -128,13 +128,16 @@ def count_phrases(symbols: np.ndarray, at: np.ndarray, tables: list[np.ndarray])
 
 def sample_by_language(docs: DataFrame, lang: str = "lang", text: str = "text", n_docs: int = SAMPLE_DOCS,
                        n_chars: int = SAMPLE_CHARS) -> dict[str, str]:
-    """About ``n_docs`` beginnings of ``n_chars`` characters for each language, chosen by a hash of the text; copies count once."""
+    """About ``n_docs`` beginnings of ``n_chars`` characters for each language, chosen by a hash of the text; copies count once.
+
+    Every language that has a text with a letter gets at least one.
+    """
     rows = docs.select(docs[lang].alias("lang"), docs[text].alias("text")).filter("lang is not null and text rlike '\\\\p{L}'")
-    share = rows.groupBy("lang").agg((F.lit(float(n_docs)) / F.count("*")).alias("share"))
     draw = F.pmod(F.xxhash64("text"), F.lit(1 << 32)) / float(1 << 32)
-    shares = {r["lang"]: r["share"] for r in share.collect()}
+    share = F.greatest(F.lit(float(n_docs)) / F.approx_count_distinct("text"), F.min(draw))
+    shares = {r["lang"]: r["share"] for r in rows.groupBy("lang").agg(share.alias("share")).collect()}
     of_lang = F.create_map(*[F.lit(x) for pair in shares.items() for x in pair]) if shares else F.create_map().cast("map<string,double>")
-    picked = rows.filter(draw < of_lang[F.col("lang")]).select("lang", F.substring("text", 1, n_chars).alias("text")).distinct()
+    picked = rows.filter(draw <= of_lang[F.col("lang")]).select("lang", F.substring("text", 1, n_chars).alias("text")).distinct()
     found: dict[str, list[str]] = {}
     for r in picked.collect():
         found.setdefault(r["lang"], []).append(r["text"])

@@ -8,6 +8,7 @@ import random
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from geowrangle.llm import bpe, language_id, line_dedup, mixing, simhash, token_counts, toxicity
@@ -110,6 +111,14 @@ def test_languages_of_odd_rows(odd):
     assert kept.columns == odd.columns and kept.count() == 4 and language_id.keep_identified(odd.limit(0)).count() == 0
 
 
+def test_every_language_is_sampled_however_often_a_text_repeats(spark):
+    copies = spark.range(20_000).select(F.concat(F.lit("la page "), F.col("id") % 5).alias("text"), F.lit("fr").alias("lang"))
+    others = spark.range(3000).select(F.concat(F.lit("the page "), "id").alias("text"), F.lit("en").alias("lang"))
+    samples = language_id.sample_by_language(copies.union(others))
+    assert samples["fr"] == "la page 0 la page 1 la page 2 la page 3 la page 4" and 50 < samples["en"].count("page") < 200
+    assert set(language_id.sample_by_language(copies.union(others), n_docs=0)) == {"en", "fr"}
+
+
 def test_toxicity_of_held_out_documents(spark, small_dir):
     root = os.path.dirname(small_dir)
     labels = spark.read.parquet(f"{root}/sf0.1/labels.parquet").select("doc_id", "toxic")
