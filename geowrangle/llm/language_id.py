@@ -197,12 +197,14 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame, samples: dict[str, str] | None = None) -> DataFrame:
-    """The documents that have a language; where ``lang`` is null, it becomes the prediction.
+    """The documents that have a letter; where ``lang`` is null, it becomes the prediction.
 
-    Documents without any letter go. Documents keep their columns, repeated
-    rows included.
+    Where no language could be learned, ``lang`` stays as it is. Documents keep
+    their columns, repeated rows included.
     """
     known = samples or sample_by_language(docs)
+    if not known:
+        return docs.filter(docs["text"].rlike("\\p{L}"))
     packed = docs.select(F.struct("*").alias("id"), docs["text"].alias("text"))
     found = identify(packed, known, "id").filter(F.col("lang_pred") != UNDETERMINED)
     filled = [F.coalesce("id.lang", "lang_pred").alias("lang") if c == "lang" else F.col(f"id.`{c}`") for c in docs.columns]

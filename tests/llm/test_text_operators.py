@@ -119,6 +119,11 @@ def test_every_language_is_sampled_however_often_a_text_repeats(spark):
     assert set(language_id.sample_by_language(copies.union(others), n_docs=0)) == {"en", "fr"}
 
 
+def test_documents_stay_where_no_language_is_known(odd):
+    kept = language_id.keep_identified(odd.withColumn("lang", F.lit(None).cast("string"))).collect()
+    assert sorted(str(r["doc_id"]) for r in kept) == ["1", "1", "5", "None"] and {r["lang"] for r in kept} == {None}
+
+
 def test_toxicity_of_held_out_documents(spark, small_dir):
     root = os.path.dirname(small_dir)
     labels = spark.read.parquet(f"{root}/sf0.1/labels.parquet").select("doc_id", "toxic")
