@@ -3,7 +3,9 @@
 Iterative quantisation learns rotations that turn vectors into balanced binary
 codes with little loss. The codes are cut into short substrings, one table for
 each; vectors that agree in a substring and have the same label meet in a bucket
-and are compared by their original vectors.
+and are compared by their original vectors. The closer all vectors lie to each
+other, the shorter the substrings have to be for links to be found; where short
+ones would save nothing, all vectors of a label are compared.
 """
 
 from __future__ import annotations
@@ -22,8 +24,8 @@ from geowrangle.sources.tables import read_table
 
 #: Vectors of the same label are linked from this cosine on.
 MIN_COSINE = 0.93
-#: Tables, and bits of each table's keys. At the smallest linked cosine a pair is missed by all tables once in about 130 times, at 0.97 once in 10,000.
-TABLES, KEY_BITS = 20, 12
+#: Tables, and the most bits that each table's keys have.
+TABLES, KEY_BITS = 40, 12
 #: Rotations are learned from at most so many vectors, in so many rounds.
 SAMPLE_ROWS, ROUNDS = 10_000, 30
 #: Buckets above this size are split, and their parts compared two by two.
@@ -49,10 +51,34 @@ def learn_rotations(sample: np.ndarray, n_bits: int, rounds: int = ROUNDS, seed:
     return mean, np.concatenate(found, axis=1)[:, :n_bits]
 
 
-def table_keys(vectors: np.ndarray, mean: np.ndarray, directions: np.ndarray) -> np.ndarray:
+def learn_tables(sample: np.ndarray, min_cosine: float, seed: int = 6) -> tuple[np.ndarray, np.ndarray, int]:
+    """The mean of unit vectors, the directions of all bits, and the number of tables.
+
+    Keys are as long as they can be while pairs at ``min_cosine`` still meet in
+    a table: each sampled vector is tried with one made by turning it towards
+    another. Where keys would have to be so short that the tables compare more
+    pairs than there are, a single table has one key for all.
+    """
+    mean, directions = learn_rotations(sample, TABLES * KEY_BITS)
+    one = np.resize(sample, (SAMPLE_ROWS, sample.shape[1]))
+    turn = np.roll(one, 1, axis=0) + 0.01 * np.random.default_rng(seed).standard_normal(one.shape)
+    turn -= np.einsum("ij,ij->i", turn, one)[:, None] * one
+    turn /= np.maximum(np.linalg.norm(turn, axis=1, keepdims=True), 1e-12)
+    two = min_cosine * one + np.sqrt(max(0.0, 1 - min_cosine**2)) * turn
+    same = ((one - mean) @ directions > 0) == ((two - mean) @ directions > 0)
+    for bits in range(KEY_BITS, 0, -1):
+        if 1 << bits <= TABLES:
+            break
+        if same[:, : TABLES * bits].reshape(len(one), TABLES, bits).all(axis=2).any(axis=1).all():
+            return mean, directions[:, : TABLES * bits], TABLES
+    return mean, directions[:, :0], 1
+
+
+def table_keys(vectors: np.ndarray, mean: np.ndarray, directions: np.ndarray, tables: int) -> np.ndarray:
     """The keys of unit vectors in each table."""
+    n_bits = directions.shape[1] // tables
     bits = (vectors - mean) @ directions > 0
-    return bits.reshape(len(vectors), bits.shape[1] // KEY_BITS, KEY_BITS) @ (1 << np.arange(KEY_BITS))
+    return bits.reshape(len(vectors), tables, n_bits) @ (1 << np.arange(n_bits))
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
@@ -105,16 +131,16 @@ def find_links(vectors: DataFrame, width: int, min_cosine: float = MIN_COSINE, p
     ``copies``, the weight of a link to it.
     """
     drawn = vectors.select("vector").orderBy(F.xxhash64("vector")).limit(SAMPLE_ROWS).toArrow()["vector"].combine_chunks()
-    model = learn_rotations(_unit(matrix(drawn, width)), TABLES * KEY_BITS) if len(drawn) else (np.zeros(width), np.zeros((width, TABLES * KEY_BITS)))
+    model = learn_tables(_unit(matrix(drawn, width)), min_cosine) if len(drawn) else (np.zeros(width), np.zeros((width, 0)), 1)
 
     def to_tables(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys = table_keys(_unit(matrix(batch["vector"], width)), *model)
-            for table in range(TABLES):
+            for table in range(keys.shape[1]):
                 yield pa.RecordBatch.from_arrays([pa.array((table << KEY_BITS) + keys[:, table]), *batch.columns], ["key", *batch.schema.names])
 
     keyed = vectors.select("label", "id", "copies", "vector").mapInArrow(
-        to_tables, "key long, label int, id long, copies long, vector array<double>")
+        to_tables, f"key long, label int, id long, copies long, vector {vectors.schema['vector'].dataType.simpleString()}")
     large = (keyed.groupBy("label", "key").count().filter(F.col("count") > part_rows)
              .select("label", "key", F.ceil(F.col("count") / part_rows).cast("int").alias("parts")))
     parted = keyed.join(large, ["label", "key"], "left").withColumn("part", F.pmod(F.xxhash64("id"), F.coalesce("parts", F.lit(1))).cast("int"))
@@ -162,9 +188,10 @@ def near_duplicates(rows: DataFrame, min_cosine: float = MIN_COSINE, part_rows:
     counts as one more vector.
     """
     width = dimensions(rows, "embedding")
+    kind = "array<float>" if rows.schema["embedding"].dataType.simpleString() == "array<float>" else "array<double>"
     takes_part = usable("embedding", width or None) & F.col("vec_id").isNotNull() & F.col("label").isNotNull()
     marked = rows.select("vec_id", "label", "embedding", takes_part.alias("ok")).withColumn("same", F.when(F.col("ok"), F.xxhash64("label", "embedding")))
-    distinct = cut_lineage(marked.filter("ok").groupBy("same", F.col("label").cast("int").alias("label"), F.col("embedding").cast("array<double>").alias("vector"))
+    distinct = cut_lineage(marked.filter("ok").groupBy("same", F.col("label").cast("int").alias("label"), F.col("embedding").cast(kind).alias("vector"))
                            .agg(F.min("vec_id").cast("long").alias("id"), F.count("*").alias("copies")))
     found = cut_lineage(find_links(distinct, width, min_cosine, part_rows))
     counts = found.groupBy("id").agg(F.sum("n").alias("n"))

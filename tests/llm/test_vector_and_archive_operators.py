@@ -50,6 +50,23 @@ def test_links_equal_all_comparisons(spark, part_rows):
     assert all(got[i] == (0, i, True) for i in others) and len(got) == len(rows)
 
 
+@pytest.mark.parametrize("common", [0.0, 0.7, 0.9])
+def test_links_are_found_among_vectors_with_a_common_direction(spark, common):
+    rng, n = np.random.default_rng(4), 1000
+    spread = rng.standard_normal((n, 64))
+    one = np.sqrt(1 - common**2) * spread / np.linalg.norm(spread, axis=1, keepdims=True) + common * np.eye(64)[0]
+    one /= np.linalg.norm(one, axis=1, keepdims=True)
+    turn = rng.standard_normal((n, 64))
+    turn -= (turn * one).sum(axis=1, keepdims=True) * one
+    two = 0.935 * one + np.sqrt(1 - 0.935**2) * turn / np.linalg.norm(turn, axis=1, keepdims=True)
+    both = np.concatenate([one, two]).astype(np.float32)
+    unit = both / np.linalg.norm(both.astype(float), axis=1, keepdims=True)
+    links = (unit @ unit.T >= 0.93).sum() - 2 * n
+    rows = spark.createDataFrame([(i, v, 0) for i, v in enumerate(both.tolist())], "vec_id long, embedding array<float>, label int")
+    found = embedding_dedup.near_duplicates(rows).agg(F.sum("n_links")).first()[0]
+    assert links >= 2 * n and 0.998 * links <= found <= links
+
+
 def test_vector_operators_on_an_empty_table(spark):
     empty = spark.createDataFrame([], VECTORS)
     assert embedding_dedup.near_duplicates(empty).count() == 0 and nearest.nearest_neighbours(empty, F.col("vec_id") % 20 == 0).count() == 0
