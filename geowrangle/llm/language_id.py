@@ -22,7 +22,7 @@ from geowrangle.sources.tables import read_table
 
 #: What a text without any letter gets.
 UNDETERMINED = "und"
-#: The sample of a language: about so many documents, and so many characters from the start of each.
+#: The sample of a language: about so many documents, and so many characters from somewhere in each.
 SAMPLE_DOCS, SAMPLE_CHARS = 100, 400
 #: Symbols that automata tell apart: other characters, rarer letters, and the most frequent letters.
 SYMBOLS = 64
@@ -128,16 +128,19 @@ def count_phrases(symbols: np.ndarray, at: np.ndarray, tables: list[np.ndarray])
 
 def sample_by_language(docs: DataFrame, lang: str = "lang", text: str = "text", n_docs: int = SAMPLE_DOCS,
                        n_chars: int = SAMPLE_CHARS) -> dict[str, str]:
-    """About ``n_docs`` beginnings of ``n_chars`` characters for each language, chosen by a hash of the text; copies count once.
+    """About ``n_docs`` passages of ``n_chars`` characters for each language, chosen by a hash of the text; copies count once.
 
-    Every language that has a text with a letter gets at least one.
+    A passage can lie anywhere in its text, as many texts may open with the same
+    notice. All but letters is taken out first, so that no passage is without. Every language that has a text with a letter gets at least one.
     """
     rows = docs.select(docs[lang].alias("lang"), docs[text].alias("text")).filter("lang is not null and text rlike '\\\\p{L}'")
     draw = F.pmod(F.xxhash64("text"), F.lit(1 << 32)) / float(1 << 32)
     share = F.greatest(F.lit(float(n_docs)) / F.approx_count_distinct("text"), F.min(draw))
     shares = {r["lang"]: r["share"] for r in rows.groupBy("lang").agg(share.alias("share")).collect()}
     of_lang = F.create_map(*[F.lit(x) for pair in shares.items() for x in pair]) if shares else F.create_map().cast("map<string,double>")
-    picked = rows.filter(draw <= of_lang[F.col("lang")]).select("lang", F.substring("text", 1, n_chars).alias("text")).distinct()
+    letters = F.regexp_replace("text", "[^\\p{L}]+", " ")
+    place = F.pmod(F.hash("text"), F.greatest(F.length(letters) - n_chars, F.lit(0)) + 1) + 1
+    picked = rows.filter(draw <= of_lang[F.col("lang")]).distinct().select("lang", letters.substr(place, F.lit(n_chars)).alias("text"))
     found: dict[str, list[str]] = {}
     for r in picked.collect():
         found.setdefault(r["lang"], []).append(r["text"])

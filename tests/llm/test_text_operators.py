@@ -112,13 +112,19 @@ def test_languages_of_odd_rows(odd):
 
 
 def test_every_language_is_sampled_however_often_a_text_repeats(spark):
-    copies = spark.range(20_000).select(F.concat(F.lit("la page "), F.col("id") % 5).alias("text"), F.lit("fr").alias("lang"))
+    copies = spark.range(20_000).select(F.concat(F.lit("la page "), F.char(97 + F.col("id") % 5)).alias("text"), F.lit("fr").alias("lang"))
     others = spark.range(3000).select(F.concat(F.lit("the page "), "id").alias("text"), F.lit("en").alias("lang"))
     samples = language_id.sample_by_language(copies.union(others))
-    assert samples["fr"] == "la page 0 la page 1 la page 2 la page 3 la page 4" and 50 < samples["en"].count("page") < 200
+    assert samples["fr"] == "la page a la page b la page c la page d la page e" and 50 < samples["en"].count("page") < 200
     assert set(language_id.sample_by_language(copies.union(others), n_docs=0)) == {"en", "fr"}
 
 
+def test_samples_hold_more_than_a_shared_opening(spark):
+    docs = spark.range(50).select(F.concat(F.lit("all rights reserved " * 20 + "1 " * 400), F.repeat(F.lit("le texte "), F.lit(200))).alias("text"), F.col("id").cast("string").alias("n"), F.lit("fr").alias("lang"))
+    sample = language_id.sample_by_language(docs.withColumn("text", F.concat("text", "n")))["fr"]
+    assert sample.count("texte") > 5 * sample.count("rights")
+
+
 def test_documents_stay_where_no_language_is_known(odd):
     kept = language_id.keep_identified(odd.withColumn("lang", F.lit(None).cast("string"))).collect()
     assert sorted(str(r["doc_id"]) for r in kept) == ["1", "1", "5", "None"] and {r["lang"] for r in kept} == {None}
