@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pandas as pd
@@ -24,7 +25,7 @@ from geowrangle.sources.tables import read_table
 UNDETERMINED = "und"
 #: The sample of a language: about so many documents, and so many characters from somewhere in each.
 SAMPLE_DOCS, SAMPLE_CHARS = 100, 400
-#: Symbols that automata tell apart: other characters, rarer letters, and the most frequent letters.
+#: Symbols that automata tell apart: other characters, letters of no sample, and those that letters are written in.
 SYMBOLS = 64
 #: Texts are parsed in blocks of so many symbols, side by side.
 BLOCK = 1024
@@ -82,23 +83,46 @@ def _letters() -> np.ndarray:
     return np.fromiter((chr(c).isalpha() for c in range(0x110000)), bool, 0x110000)
 
 
+def letter_codes(counts: list[int], width: int = SYMBOLS) -> list[tuple[int, ...]]:
+    """Huffman codes of letters, in symbols from 2 on: one symbol for frequent letters, several for rare ones of a large alphabet."""
+    n = width - 2
+    if len(counts) <= n:
+        return [(s,) for s in range(2, len(counts) + 2)]
+    codes: list[tuple[int, ...]] = [()] * len(counts)
+    heap = [(count, i, [i]) for i, count in enumerate(counts)]
+    heapify(heap)
+    take, made = 2 + (len(counts) - 2) % (n - 1), len(counts)  # the first group may be smaller, so that all others are full
+    while len(heap) > 1:
+        group = [heappop(heap) for _ in range(take)]
+        for s, (_, _, letters) in enumerate(group, 2):
+            for i in letters:
+                codes[i] = (s, *codes[i])
+        heappush(heap, (sum(g[0] for g in group), made, [i for g in group for i in g[2]]))
+        take, made = n, made + 1
+    return codes
+
+
 def symbol_map(samples: list[str], width: int = SYMBOLS) -> np.ndarray:
-    """A symbol for each code point: 0 for all but letters, 1 for rarer letters, more for frequent ones."""
-    of = _letters().astype(np.uint8)
+    """A row of symbols for each code point, filled up with 0: only 0 for all but letters, 1 for letters of no sample."""
     letters = pd.Series(list("".join(samples).lower()), dtype=object)
-    for symbol, letter in enumerate(letters[letters.map(str.isalpha).astype(bool)].value_counts().index[: width - 2], 2):
-        of[ord(letter)] = symbol
+    counts = letters[letters.map(str.isalpha).astype(bool)].value_counts()
+    codes = letter_codes(counts.tolist(), width)
+    of = np.zeros((0x110000, max(map(len, codes), default=1)), np.uint8)
+    of[:, 0] = _letters()
+    for letter, code in zip(counts.index, codes):
+        of[ord(letter), : len(code)] = code
     return of
 
 
 def to_symbols(texts: list[str | None], of: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """All texts as symbols in a row, a single 0 for each stretch without letters, and the offset of each text."""
     lower = [(t or "").lower() + " " for t in texts]
-    symbols = of[np.frombuffer("".join(lower).encode("utf-32-le", "replace"), np.uint32)]
-    keep = np.ones(len(symbols), bool)
-    keep[1:] = (symbols[1:] > 0) | (symbols[:-1] > 0)
+    symbols = of.take(np.frombuffer("".join(lower).encode("utf-32-le", "replace"), np.uint32), axis=0)
+    keep = symbols > 0
+    keep[:1, 0] = True
+    keep[1:, 0] |= symbols[:-1, 0] > 0
     at = starts(np.fromiter(map(len, lower), np.int64, len(lower)))
-    return symbols[keep], starts(keep)[at]
+    return symbols[keep], starts(keep.ravel())[at * of.shape[1]]
 
 
 def count_phrases(symbols: np.ndarray, at: np.ndarray, tables: list[np.ndarray]) -> np.ndarray:

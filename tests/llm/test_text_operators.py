@@ -97,6 +97,14 @@ def test_phrases_equal_a_plain_parse():
     assert language_id.count_phrases(symbols, at, [table])[0].tolist() == [sum(map(plain, b)) for b in blocks]
 
 
+def test_letters_of_large_alphabets_are_told_apart():
+    letters = [chr(c) for c in range(0x4E00, 0x4E00 + 5000)]
+    of = language_id.symbol_map(["the most frequent letters " * 1000, "".join(letters)])
+    symbols, at = language_id.to_symbols(letters, of)
+    assert len({bytes(symbols[s:e]) for s, e in zip(at[:-1], at[1:])}) == len(letters)
+    assert len(language_id.to_symbols(["the most"], of)[0]) == len("the most ")
+
+
 def test_languages_of_held_out_documents(spark, sf_dir):
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "lang")
     found = language_id.document_languages(spark, sf_dir).filter("held_out").join(docs, "doc_id").filter("lang is not null")
