@@ -21,6 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from geowrangle.llm.filters import SLOTS, frequent_slots, passes
 from geowrangle.llm.texts import raw_bytes, slices, spans, starts
 from geowrangle.session import cut_lineage
 from geowrangle.sources.tables import read_table
@@ -33,8 +34,6 @@ UNKNOWN = "und"
 
 #: Bytes of text that a task counts at a time.
 _SLICE = 1 << 20
-#: Bits of the filter that tells rare words and pairs apart from frequent ones: 8 MB, whatever the corpus.
-_FILTER_BITS = 1 << 26
 
 _BYTES = np.arange(256, dtype=np.uint8)
 _LOWER = np.where((_BYTES >= ord("A")) & (_BYTES <= ord("Z")), _BYTES + 32, _BYTES).astype(np.uint8)
@@ -76,12 +75,7 @@ def _slots(langs: pa.Array, phrases: pa.Array) -> np.ndarray:
             weight = np.cumprod(np.full(int(np.diff(at).max(initial=0)), power, np.uint64))
             sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum((data.astype(np.uint64) + np.uint64(1)) * weight[spans(np.zeros(len(at) - 1, np.int64), np.diff(at))], dtype=np.uint64)))
             total = total * power + (sums[at[1:]] - sums[at[:-1]])[encoded.indices.to_numpy(zero_copy_only=False)]
-    return ((total ^ (total >> np.uint64(32))) * power >> np.uint64(38)).astype(np.int64) % _FILTER_BITS
-
-
-def _passes(bits: np.ndarray, langs: pa.Array, phrases: pa.Array) -> np.ndarray:
-    slot = _slots(langs, phrases)
-    return (bits[slot >> 3] >> (slot & 7).astype(np.uint8) & 1).astype(bool)
+    return ((total ^ (total >> np.uint64(32))) * power >> np.uint64(20)).astype(np.int64) % SLOTS
 
 
 def _filter(frequent: DataFrame) -> np.ndarray:
@@ -92,37 +86,46 @@ def _filter(frequent: DataFrame) -> np.ndarray:
 
     rows = frequent.select("lang", "phrase").mapInArrow(slots, "slot long").groupBy(F.expr("slot div 64").alias("at")).agg(
         F.bit_or(F.expr("shiftleft(1L, cast(slot % 64 AS int))")).alias("bits")).toArrow()
-    bits = np.zeros(_FILTER_BITS // 64, np.int64)
+    bits = np.zeros(SLOTS // 64, np.int64)
     bits[rows["at"].to_numpy()] = rows["bits"].to_numpy()
     return bits.view(np.uint8)
 
 
-def _summed(lang: pa.Array, phrase: pa.Array, words: np.ndarray | int) -> pa.RecordBatch:
-    table = pa.table({"lang": lang, "phrase": phrase, "words": pa.array(np.broadcast_to(np.int32(words), len(phrase)))})
+def _summed(lang: pa.Array, phrase: pa.Array, words: int) -> pa.RecordBatch:
+    """Each phrase of a language once, with its count."""
+    table = pa.table({"lang": lang, "phrase": phrase, "words": pa.repeat(pa.scalar(words, pa.int32()), len(phrase))})
     summed = table.group_by(["lang", "phrase", "words"], use_threads=False).aggregate([([], "count_all")])
-    return summed.rename_columns(["lang", "phrase", "words", "n"]).combine_chunks().to_batches()[0] if len(phrase) else None
-
+    return summed.rename_columns(["lang", "phrase", "words", "n"]).combine_chunks().to_batches()[0]
 
-def _short_phrases(texts: DataFrame, words: int, known: np.ndarray | None) -> DataFrame:
-    """Counts of single words, or of pairs of words that pass the filter."""
-    shared = None if known is None else texts.sparkSession.sparkContext.broadcast(known)
 
+def _word_counts(texts: DataFrame) -> DataFrame:
+    """How often each word occurs in each language."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", _SLICE):
-            found, text, follows = _words(batch)
-            lang = batch["lang"].take(pa.array(text))
-            if words == 2:
-                real = _passes(shared.value, lang, found)
-                pairs = pa.array(np.flatnonzero(real & follows & np.append(real[1:], False)[: len(real)]))
-                lang, found = lang.take(pairs), pc.binary_join_element_wise(found.take(pairs), found.take(pc.add(pairs, 1)), "")
+            found, text, _ = _words(batch)
             if len(found):
-                yield _summed(lang, found, words)
+                yield _summed(batch["lang"].take(pa.array(text)), found, 1)
 
     return texts.mapInArrow(count, _COUNTS).groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n"))
 
 
+def _pair_filter(texts: DataFrame, words: np.ndarray, min_count: int) -> np.ndarray:
+    """The filter of frequent pairs of words that pass the filter ``words``."""
+    shared = texts.sparkSession.sparkContext.broadcast(words)
+
+    def pairs(rows: pa.RecordBatch) -> Iterator[np.ndarray]:
+        for batch in slices([rows], "text", _SLICE):
+            found, text, follows = _words(batch)
+            lang = batch["lang"].take(pa.array(text))
+            real = np.append(passes(shared.value, _slots(lang, found)), False)
+            first = np.flatnonzero(real[:-1] & real[1:] & follows)
+            yield _slots(lang.take(pa.array(first)), pc.binary_join_element_wise(found.take(pa.array(first)), found.take(pa.array(first + 1)), ""))
+
+    return frequent_slots(texts, pairs, min_count)
+
+
 def _long_phrases(texts: DataFrame, pairs: np.ndarray, min_count: int) -> DataFrame:
-    """Frequent phrases of three and more words, counted in one sorted stream.
+    """Frequent phrases of two and more words, counted in one sorted stream.
 
     Each word begins a run of up to ``MAX_WORDS`` words, as long as its pairs
     pass the filter. In sorted order, runs with a common beginning stand together.
@@ -134,8 +137,8 @@ def _long_phrases(texts: DataFrame, pairs: np.ndarray, min_count: int) -> DataFr
             found, text, follows = _words(batch)
             at = np.flatnonzero(follows)
             goes_on = np.zeros(len(found) + MAX_WORDS, bool)
-            goes_on[at] = _passes(shared.value, batch["lang"].take(pa.array(text[at])), pc.binary_join_element_wise(found.take(pa.array(at)), found.take(pa.array(at + 1)), ""))
-            begin = np.flatnonzero(goes_on[:-1] & goes_on[1:])
+            goes_on[at] = passes(shared.value, _slots(batch["lang"].take(pa.array(text[at])), pc.binary_join_element_wise(found.take(pa.array(at)), found.take(pa.array(at + 1)), "")))
+            begin = np.flatnonzero(goes_on)
             parts, more = [found.take(pa.array(begin))], np.ones(len(begin), bool)
             for step in range(1, MAX_WORDS):
                 more &= goes_on[begin + step - 1]
@@ -159,7 +162,7 @@ def _long_phrases(texts: DataFrame, pairs: np.ndarray, min_count: int) -> DataFr
             for k in range(1, MAX_WORDS + 1):
                 word = np.where(size >= k, ids[np.minimum(word_of[:-1] + k - 1, len(ids) - 1)], -1)
                 new = new | np.append(True, word[1:] != word[:-1])
-                if k < 3:
+                if k < 2:
                     continue
                 begin = np.flatnonzero(new)
                 total = np.add.reduceat(n, begin)
@@ -184,11 +187,10 @@ def frequent_phrases(texts: DataFrame, min_count: int = MIN_COUNT) -> tuple[Data
     ones are only counted where a small filter lets their pairs pass.
     """
     enough = F.col("n") >= min_count
-    every_word = cut_lineage(_short_phrases(texts, 1, None))
+    every_word = cut_lineage(_word_counts(texts))
     words = every_word.filter(enough)
-    pairs = cut_lineage(_short_phrases(texts, 2, _filter(words)).filter(enough))
-    longer = _long_phrases(texts, _filter(pairs), min_count).filter(enough)
-    return cut_lineage(words.union(pairs).union(longer)), every_word.groupBy("lang").agg(F.sum("n").alias("total"))
+    longer = _long_phrases(texts, _pair_filter(texts, _filter(words), min_count), min_count).filter(enough)
+    return cut_lineage(words.union(longer)), every_word.groupBy("lang").agg(F.sum("n").alias("total"))
 
 
 def _step(chain: list[tuple[str, str, int]], lang: str, phrase: str, n: int) -> None:
