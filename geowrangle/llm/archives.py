@@ -26,7 +26,7 @@ MIN_REVISIT_BYTES = 0
 #: Names of the ARC header fields that the converter uses, by the names of its columns.
 ARC_FIELDS = {"url": "URL", "ip": "IP-address", "date": "Archive-date", "content_type": "Content-type"}
 
-_ARC_SCHEMA = "url string, ip string, date string, content_type string, head binary, payload binary, payload_digest string"
+_ARC_SCHEMA = "url string, ip string, date string, content_type string, head binary, payload binary, payload_digest string, file string, place long"
 _WARC_SCHEMA = ("record_id string, record_type string, target_uri string, date string, refers_to string, head string, "
                 "payload_digest string, payload_bytes long, payload binary")
 
@@ -47,12 +47,15 @@ def _opened(content: bytes) -> io.BufferedIOBase:
 
 
 def parse_arc(content: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
-    """Header fields and block of each record of an ARC file, version 1 or 2, plain or gzipped."""
+    """Header fields and block of each record of an ARC file, version 1 or 2, plain or gzipped.
+
+    Header lines are read from the right, as an address, their first field, may hold spaces.
+    """
     file, names = _opened(content), None
     while line := file.readline():
         if not line.strip():
             continue
-        values = line.decode("utf-8", "replace").rstrip("\r\n").split(" ")
+        values = line.decode("utf-8", "replace").rstrip("\r\n").rsplit(" ", len(names) - 1 if names else -1)
         block = file.read(int(values[-1]))
         if line.startswith(b"filedesc://"):
             names = block.decode("utf-8", "replace").splitlines()[1].split(" ")
@@ -63,19 +66,19 @@ def parse_arc(content: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
 
 
 def read_arc(spark: SparkSession, path: str) -> DataFrame:
-    """Records of the ARC files in a folder: url, ip, date, content_type, head, payload and payload_digest.
+    """Records of the ARC files in a folder: url, ip, date, content_type, head, payload, payload_digest, file and place in it.
 
     A task holds one file at a time; ARC files are about 100 MB by convention.
     A field given as "-" is null.
     """
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for content in batch["content"]:
+            for file, content in zip(batch["path"].to_pylist(), batch["content"]):
                 rows, size = [], 0
-                for fields, block in parse_arc(content.as_py()):
+                for place, (fields, block) in enumerate(parse_arc(content.as_py())):
                     head, payload = split_http(block)
                     given = [None if (v := fields.get(name, "-")) == "-" else v for name in ARC_FIELDS.values()]
-                    rows.append((*given, head, payload, payload_digest(payload)))
+                    rows.append((*given, head, payload, payload_digest(payload), file, place))
                     size += len(block)
                     if size > 8 << 20:
                         yield _batch(rows, _ARC_SCHEMA)
@@ -83,7 +86,7 @@ def read_arc(spark: SparkSession, path: str) -> DataFrame:
                 if rows:
                     yield _batch(rows, _ARC_SCHEMA)
 
-    return spark.read.format("binaryFile").load(path).select("content").mapInArrow(parse, _ARC_SCHEMA)
+    return spark.read.format("binaryFile").load(path).select("path", "content").mapInArrow(parse, _ARC_SCHEMA)
 
 
 def _batch(rows: list[tuple], schema: str) -> pa.RecordBatch:
@@ -96,11 +99,12 @@ def to_warc(records: DataFrame, order: Column, min_revisit_bytes: int = MIN_REVI
     """Each ARC record as the text of a WARC record, in the column ``record``.
 
     Of equal payloads of at least ``min_revisit_bytes`` bytes, the record that is
-    last in ``order`` keeps the payload and the others revisit it; records equal
-    in ``order`` all keep theirs. Record ids are made from the header fields, the
-    payload and the order, so that a rerun gives the same ones.
+    last in ``order`` (null first, equal ones by their place in the archives) keeps
+    the payload and the others revisit it. Record ids are made from the place of a
+    record and its payload: each has its own, and a rerun over the same archives gives the same ones.
     """
-    key = F.md5(F.to_json(F.struct("url", "ip", "date", "payload_digest", order.alias("order"))).cast("binary"))
+    order = F.struct(order.alias("order"), "file", "place")
+    key = F.md5(F.to_json(F.struct("file", "place", "payload_digest")).cast("binary"))
     uuid = F.concat_ws("-", *[F.substring(key, at, n) for at, n in ((1, 8), (9, 4), (13, 4), (17, 4), (21, 12))])
     date = F.date_format(F.try_to_timestamp(F.rpad(F.substring("date", 1, 14), 14, "0"), F.lit("yyyyMMddHHmmss")), "yyyy-MM-dd'T'HH:mm:ss'Z'")
     known = records.select("*", order.alias("order"), F.concat(F.lit("<urn:uuid:"), uuid, F.lit(">")).alias("id"),
@@ -180,3 +184,9 @@ def read_warc(spark: SparkSession, path: str, with_payload: bool = True) -> Data
                     yield _batch(rows, _WARC_SCHEMA)
 
     return spark.read.format("binaryFile").load(path).select("content").mapInArrow(parse, _WARC_SCHEMA)
+
+
+def with_originals(records: DataFrame, value: str, name: str) -> DataFrame:
+    """WARC records with the column ``name``: the ``value`` of the record that a revisit refers to, null for all others."""
+    kept = records.filter("record_type != 'revisit'").select(F.col("record_id").alias("refers_to"), F.col(value).alias(name))
+    return records.join(kept, "refers_to", "left")

@@ -133,6 +133,33 @@ def test_archives_of_both_versions_become_warc(spark):
     assert got["http://e/1/2"]["date"] == "2020-01-02T03:04:02Z" and got["http://e/1/1"]["payload_digest"] == archives.payload_digest(b"")
 
 
+def test_repeated_records_and_addresses_with_spaces(spark):
+    """Made-up records: one twice, one with a space in its address, one without a number to order it by."""
+    folder = tempfile.mkdtemp(prefix="archives-")
+    arc = _arc(1, [b"same", b"same", b"same", b"other"]).replace(b"http://e/1/1 ", b"http://e/1/0 ").replace(b"http://e/1/3 ", b"http://e/a page ")
+    with open(f"{folder}/one.arc", "wb") as file:
+        file.write(arc)
+    order = F.regexp_extract("url", r"1/(\d)$", 1).try_cast("long")
+    archives.write_warc(archives.to_warc(archives.read_arc(spark, folder), order), f"{folder}/warc")
+    got = archives.with_originals(archives.read_warc(spark, f"{folder}/warc"), "target_uri", "original").collect()
+    assert sorted((r["target_uri"], r["record_type"], r["original"]) for r in got) == [
+        ("http://e/1/0", "revisit", "http://e/1/2"), ("http://e/1/0", "revisit", "http://e/1/2"), ("http://e/1/2", "response", None), ("http://e/a page", "response", None)]
+    assert len({r["record_id"] for r in got}) == 4
+
+
+@pytest.mark.parametrize("width,spread", [(64, 0.0), (64, 0.7), (200, 0.0)])
+def test_collisions_find_the_nearest_of_vectors_without_groups(width, spread):
+    rng = np.random.default_rng(11)
+    rows = rng.standard_normal((3000, width))
+    rows *= rng.lognormal(0, spread, (3000, 1)) / np.linalg.norm(rows, axis=1, keepdims=True)
+    ids, longest = np.arange(len(rows)), np.linalg.norm(rows, axis=1).max()
+    at, found, _ = nearest.search_block(rows, ids, rows[:60], ids[:60], longest)
+    products = rows[:60] @ rows.T
+    np.fill_diagonal(products, -np.inf)
+    best = np.argsort(-products, axis=1)[:, :20]
+    assert np.mean([len(set(found[at == q]) & set(best[q])) / 20 for q in range(60)]) >= 0.95
+
+
 def test_a_header_that_does_not_fit_its_version_fails():
     with pytest.raises(ValueError, match="version block"):
         list(archives.parse_arc(_arc(1, []) + b"http://e 1 2 0\n"))
