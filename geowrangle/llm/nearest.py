@@ -2,9 +2,9 @@
 
 Vectors are projected on random directions, and each projection is kept sorted.
 A query looks at the window around its own projection in each direction; a
-vector that lies in enough of the windows is a candidate. The windows of a query
-widen until it has enough candidates, whose inner products are then computed
-exactly. Rows and queries meet in blocks, so every row is searched and no task
+vector that lies in enough of the windows is a candidate, and its inner product
+is computed exactly. The windows of a query widen until a vector outside of them
+can hardly be nearer than the neighbours found. Rows and queries meet in blocks, so every row is searched and no task
 holds more than a block of each.
 """
 
@@ -22,10 +22,11 @@ from geowrangle.sources.tables import read_table
 NEAREST = 20
 #: Random directions, and the share of them in which a candidate lies in the query's window.
 DIRECTIONS, COLLISIONS = 64, 0.75
-#: Half the first window's width, in units of the vectors' length, and how much it widens each time.
-FIRST_WINDOW, WIDEN = 1.5, 1.1
-#: Windows widen until this share of a block's rows are candidates, besides the neighbours asked for.
-CANDIDATES = 0.1
+#: Half the first window's width, in units of the vectors' length, and how much it widens while neighbours are missing.
+FIRST_WINDOW, WIDEN = 1.2, 1.3
+#: Windows reach this many times as far as the last neighbour. A vector as near as that one lies in each with
+#: probability 0.89, so that it fails to be a candidate once in some 1000 times.
+REACH = 1.6
 #: Rows, and queries, that meet in one task.
 BLOCK_ROWS = 8192
 
@@ -48,33 +49,42 @@ def search_block(rows: np.ndarray, row_ids: np.ndarray, queries: np.ndarray, que
     rank = np.empty_like(order, dtype=np.uint16)
     np.put_along_axis(rank, order, np.arange(len(rows), dtype=np.uint16)[None], axis=1)
     centre = ((queries / np.linalg.norm(queries, axis=1, keepdims=True)) @ directions[:-1])
-    enough, needed = min(len(rows), nearest + 1 + int(CANDIDATES * len(rows))), int(COLLISIONS * DIRECTIONS)
+    needed, lengths = int(COLLISIONS * DIRECTIONS), np.linalg.norm(queries, axis=1)
     at, found, products = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0)]
     gap, inside = np.empty_like(rank), np.empty(rank.shape, bool)
-    left, half = np.arange(len(queries)), FIRST_WINDOW
+    left, half = np.arange(len(queries)), np.full(len(queries), FIRST_WINDOW)
     while len(left):
-        low = np.stack([np.searchsorted(s, m - half) for s, m in zip(sorted_, centre[left].T)], axis=1)
-        width = np.stack([np.searchsorted(s, m + half, "right") for s, m in zip(sorted_, centre[left].T)], axis=1) - low
+        low = np.stack([np.searchsorted(s, m - half[left]) for s, m in zip(sorted_, centre[left].T)], axis=1)
+        width = np.stack([np.searchsorted(s, m + half[left], "right") for s, m in zip(sorted_, centre[left].T)], axis=1) - low
         wider = []
         for q, start, size, whole in zip(left, low.astype(np.uint16), width.astype(np.uint16), width.min(axis=1) == len(rows)):
             # A row is in the window if its rank is; the difference wraps round for ranks below it.
             np.less(np.subtract(rank, start[:, None], out=gap), size[:, None], out=inside)
             near = np.flatnonzero(np.add.reduce(inside.view(np.uint8), axis=0, dtype=np.uint8) >= needed)
-            if len(near) < enough and not whole:
+            near = near[row_ids[near] != query_ids[q]]
+            if len(near) < nearest and not whole:
+                half[q] *= WIDEN
                 wider.append(q)
                 continue
-            near = near[row_ids[near] != query_ids[q]]
             product = rows[near] @ queries[q]
             if len(near) > nearest:
+                last = np.partition(product, -nearest)[-nearest]
                 # Equal rows can differ in the last digits of a matrix product, so the last place is decided below.
-                near = near[product >= np.partition(product, -nearest)[-nearest] - 1e-9 * np.abs(product).max()]
+                near = near[product >= last - 1e-9 * np.abs(product).max()]
+            else:
+                last = product.min(initial=np.inf)
+            reach = REACH * np.sqrt(max(0.0, 2 - 2 * last / (longest * lengths[q])))
+            if half[q] < reach and not whole:
+                half[q] = reach
+                wider.append(q)
+                continue
             product = (rows[near] * queries[q]).sum(axis=1)
             best = np.argsort(-product, kind="stable")[:nearest]
             near, product = near[best], product[best]
             at.append(np.full(len(near), q))
             found.append(near)
             products.append(product)
-        left, half = np.array(wider, np.int64), half * WIDEN
+        left = np.array(wider, np.int64)
     return np.concatenate(at), np.concatenate(found), np.concatenate(products)
 
 
