@@ -98,15 +98,16 @@ def _summed(lang: pa.Array, phrase: pa.Array, words: int) -> pa.RecordBatch:
     return summed.rename_columns(["lang", "phrase", "words", "n"]).combine_chunks().to_batches()[0]
 
 
-def _word_counts(texts: DataFrame) -> DataFrame:
-    """How often each word occurs in each language."""
+def _word_counts(texts: DataFrame, min_count: int) -> DataFrame:
+    """How often each frequent word occurs in each language, and, under a null, all others together."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", _SLICE):
             found, text, _ = _words(batch)
             if len(found):
                 yield _summed(batch["lang"].take(pa.array(text)), found, 1)
 
-    return texts.mapInArrow(count, _COUNTS).groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n"))
+    each = texts.mapInArrow(count, _COUNTS).groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n"))
+    return each.groupBy("lang", F.when(F.col("n") >= min_count, F.col("phrase")).alias("phrase"), "words").agg(F.sum("n").alias("n"))
 
 
 def _pair_filter(texts: DataFrame, words: np.ndarray, min_count: int) -> np.ndarray:
@@ -187,8 +188,8 @@ def frequent_phrases(texts: DataFrame, min_count: int = MIN_COUNT) -> tuple[Data
     ones are only counted where a small filter lets their pairs pass.
     """
     enough = F.col("n") >= min_count
-    every_word = cut_lineage(_word_counts(texts))
-    words = every_word.filter(enough)
+    every_word = cut_lineage(_word_counts(texts, min_count))
+    words = every_word.filter("phrase is not null")
     longer = _long_phrases(texts, _pair_filter(texts, _filter(words), min_count), min_count).filter(enough)
     return cut_lineage(words.union(longer)), every_word.groupBy("lang").agg(F.sum("n").alias("total"))
 
