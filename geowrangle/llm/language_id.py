@@ -15,6 +15,7 @@ from heapq import heapify, heappop, heappush
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -178,6 +179,25 @@ def _model(samples: tuple[str, ...]) -> tuple[np.ndarray, list[np.ndarray]]:
     return of, [parse_table(to_symbols([x], of)[0].tolist()) for x in samples]
 
 
+def _predictions(batches: Iterator[pa.RecordBatch], samples: dict[str, str]) -> Iterator[tuple[pa.RecordBatch, pa.Array, np.ndarray]]:
+    """Parts of the batches, with the language and the score of each ``text``."""
+    langs = list(samples)
+    of, tables = _model(tuple(samples.values()))
+    for batch in slices(batches, "text", SLICE_BYTES // 2):
+        symbols, at = to_symbols(batch["text"].to_pylist(), of)
+        known = (run_sums(symbols > 0, at) > 0) & bool(langs)
+        best, score = np.zeros(len(known), np.int64), np.zeros(len(known))
+        if langs:
+            phrases = count_phrases(symbols, at, tables)
+            best = phrases.argmin(axis=0)
+            if len(langs) > 1:
+                first, second = np.partition(phrases, 1, axis=0)[:2]
+                score = np.where(known, 1 - first / np.maximum(second, 1), 0.0)
+            else:
+                score = known.astype(float)
+        yield batch, pa.array([langs[b] if k else UNDETERMINED for b, k in zip(best, known)], pa.string()), score
+
+
 def identify(docs: DataFrame, samples: dict[str, str], id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """The language of every text: the id column, ``lang_pred`` and ``score``.
 
@@ -187,26 +207,12 @@ def identify(docs: DataFrame, samples: dict[str, str], id_column: str = "doc_id"
     texts when no language is known are ``und`` with score 0. Repeated rows and
     null ids are kept; no other column is read.
     """
-    langs, texts = list(samples), tuple(samples.values())
+    rows = docs.select(docs[id_column].alias("id"), docs[text_column].alias("text"))
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        of, tables = _model(texts)
-        for batch in slices(batches, "text", SLICE_BYTES // 2):
-            symbols, at = to_symbols(batch["text"].to_pylist(), of)
-            known = (run_sums(symbols > 0, at) > 0) & bool(langs)
-            best, score = np.zeros(len(known), np.int64), np.zeros(len(known))
-            if langs:
-                phrases = count_phrases(symbols, at, tables)
-                best = phrases.argmin(axis=0)
-                if len(langs) > 1:
-                    first, second = np.partition(phrases, 1, axis=0)[:2]
-                    score = np.where(known, 1 - first / np.maximum(second, 1), 0.0)
-                else:
-                    score = known.astype(float)
-            names = pa.array([langs[b] if k else UNDETERMINED for b, k in zip(best, known)], pa.string())
+        for batch, names, score in _predictions(batches, samples):
             yield pa.RecordBatch.from_arrays([batch["id"], names, pa.array(score)], ["id", "lang_pred", "score"])
 
-    rows = docs.select(docs[id_column].alias("id"), docs[text_column].alias("text"))
     schema = f"id {rows.schema['id'].dataType.simpleString()}, lang_pred string, score double"
     return rows.mapInArrow(predict, schema).withColumnRenamed("id", id_column)
 
@@ -232,7 +238,10 @@ def keep_identified(docs: DataFrame, samples: dict[str, str] | None = None) -> D
     known = samples or sample_by_language(docs)
     if not known:
         return docs.filter(docs["text"].rlike("\\p{L}"))
-    packed = docs.select(F.struct("*").alias("id"), docs["text"].alias("text"))
-    found = identify(packed, known, "id").filter(F.col("lang_pred") != UNDETERMINED)
-    filled = [F.coalesce("id.lang", "lang_pred").alias("lang") if c == "lang" else F.col(f"id.`{c}`") for c in docs.columns]
-    return found.select(*filled)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, names, _ in _predictions(batches, known):
+            filled = [pc.coalesce(c, names) if name == "lang" else c for name, c in zip(batch.schema.names, batch.columns)]
+            yield pa.RecordBatch.from_arrays(filled, batch.schema.names).filter(pc.not_equal(names, UNDETERMINED))
+
+    return docs.mapInArrow(keep, docs.schema)

@@ -13,7 +13,10 @@ SLICE_BYTES = 4 << 20
 
 
 def slices(batches: Iterator[pa.RecordBatch], column: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut Arrow batches so that the texts of each piece take about ``size`` bytes at most."""
+    """Cut Arrow batches so that the texts of each piece take about ``size`` bytes at most.
+
+    When they are through, memory that Arrow keeps for later goes back, as a worker may wait long for its next task.
+    """
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -24,6 +27,7 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, size: int = SLICE_BYT
             stop = max(start + 1, int(np.searchsorted(ends, done + size, "right")))
             yield batch.slice(start, stop - start)
             start = stop
+    pa.default_memory_pool().release_unused()
 
 
 def starts(lengths: np.ndarray) -> np.ndarray:
