@@ -171,6 +171,18 @@ def xml_file_to_tables(spark: SparkSession, data_dir: str, out_dir: str | None =
     return elements
 
 
+def scan_map_files(spark: SparkSession, data_dir: str, out_dir: str | None = None, share_bytes: int | None = None) -> DataFrame:
+    """Write every document of ``map_file_blocks`` as one XML file, then read the files with many tasks each.
+
+    Returns one row for each node, way and relation: file, offset in bytes, kind,
+    id, and the element's text byte for byte. ``share_bytes`` is how much of a
+    file one task reads; it does not change the result.
+    """
+    out_dir = out_dir or scratch_path(spark, "map-files")
+    xml_files.write_files(read_table(spark, data_dir, "map_file_blocks"), out_dir)
+    return xml_files.scan_files(spark, out_dir, share_bytes)
+
+
 def parse_extract_elements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed element records of the well-formed extract rows."""
     return xml_io.element_records(xml_io.parse_elements(read_table(spark, data_dir, "map_extract")))

@@ -6,6 +6,9 @@ ever begins markup, comments and the like aside, so blocks are first moved to
 begin at one. What a block cannot know, whether it begins inside a comment and
 how deep in the document, follows from one small row for each block before it.
 Only elements that lie across blocks are put together again in a shuffle.
+
+Files on storage are read by many tasks each: Spark's text reader cuts them into
+byte ranges, and every record ends at a ``>``, whatever the range it began in.
 """
 
 from __future__ import annotations
@@ -14,10 +17,11 @@ import re
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from geowrangle.session import cut_lineage
+from geowrangle.sources.xml import parse_elements
 
 #: What ends the text that is not markup: comments, character data and processing instructions. 0 is outside of them.
 _CLOSERS = (b"", b"-->", b"]]>", b"?>")
@@ -126,3 +130,85 @@ def file_elements(blocks: DataFrame) -> DataFrame:
     # Parts end at a "<" or at the end of a tag, so each is valid UTF-8.
     split = parts.groupBy("file", "element").agg(_joined("cast(text AS string)").alias("xml"))
     return pieces.filter("not open and element is not null").select("file", "element", F.col("text").cast("string").alias("xml")).unionByName(split).withColumnRenamed("element", "offset")
+
+
+def write_files(blocks: DataFrame, path: str) -> None:
+    """Write each document of ``blocks`` (file, offset, text) as one file in the folder ``path/file=<name>``.
+
+    A file has one writer, which takes its blocks in order and holds one at a
+    time. The file gets a space more at its end, after the root element.
+    """
+    def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file, rest, order = None, "", 0
+        for batch in batches:
+            rows = []
+            for name, text in zip(batch["file"].to_pylist(), batch["text"].to_pylist()):
+                if name != file:
+                    if file is not None:
+                        rows.append((file, order, rest))
+                    file, rest, order = name, "", 0
+                *whole, rest = (rest + text).split(" ")
+                rows += [(file, order + i, value) for i, value in enumerate(whole)]
+                order += len(whole)
+            yield _records(rows)
+        if file is not None:
+            yield _records([(file, order, rest)])
+
+    known = blocks.select("file", "offset", "text").filter("text is not null").repartition("file").sortWithinPartitions("file", "offset")
+    known.mapInArrow(records, "file string, order long, value string").sortWithinPartitions("file", "order").select("file", "value").write.partitionBy(
+        "file").option("lineSep", " ").text(path)
+
+
+def _records(rows: list[tuple[str, int, str]]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows) if rows else ([], [], []), (pa.string(), pa.int64(), pa.string()))],
+                                      ["file", "order", "value"])
+
+
+def _gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Records of each byte range, put together into blocks again; ``within`` counts the bytes before a block in its range."""
+    names = ["file", "path", "share", "file_size", "within", "text"]
+    last, within = None, 0
+    for batch in batches:
+        rows = []
+        for name, path, share, size, value in zip(*(batch[c].to_pylist() for c in ("file", "path", "share", "file_size", "value"))):
+            if (path, share) != last:
+                last, within = (path, share), 0
+                rows.append(((name, path, share, size, within), []))
+            elif not rows:
+                rows.append(((name, path, share, size, within), []))
+            rows[-1][1].append(value)
+            within += len(value.encode()) + 1
+        texts = [(*about, ">".join(values) + ">") for about, values in rows]
+        types = [pa.string(), pa.string(), pa.int64(), pa.int64(), pa.int64(), pa.string()]
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*texts) if texts else [()] * 6, types)], names)
+
+
+def read_file_blocks(spark: SparkSession, path: str, share_bytes: int | None = None) -> DataFrame:
+    """Files that :func:`write_files` wrote, or others in folders named ``file=<name>``, as blocks: file, offset in bytes, text.
+
+    A large file is shared between tasks that read ``share_bytes`` each, by
+    default as much as Spark gives a task. The size changes nothing in the
+    elements that :func:`file_elements` finds.
+    """
+    key = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(key)
+    raw = spark.read.schema("value string, file string").option("lineSep", ">").text(path)
+    rows = raw.select("file", F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("share"), F.col("_metadata.file_size").alias("file_size"), "value")
+    try:
+        spark.conf.set(key, share_bytes or before)
+        blocks = cut_lineage(rows.mapInArrow(_gather, "file string, path string, share long, file_size long, within long, text string"))
+    finally:
+        spark.conf.set(key, before)
+    # Every byte is read in one range, so the lengths of the ranges before one tell where it begins.
+    shares = blocks.groupBy("path", "share", "file_size").agg(F.sum(F.octet_length("text")).alias("size"))
+    whole, earlier = Window.partitionBy("path"), Window.partitionBy("path").orderBy("share").rowsBetween(Window.unboundedPreceding, -1)
+    # The reader leaves out a byte order mark of three bytes.
+    mark = F.when(F.col("file_size") - F.sum("size").over(whole) > 1, 3).otherwise(0)
+    begins = shares.select("path", "share", (F.coalesce(F.sum("size").over(earlier), F.lit(0)) + mark).alias("begin"))
+    return blocks.join(begins, ["path", "share"]).select("file", (F.col("begin") + F.col("within")).alias("offset"), "text")
+
+
+def scan_files(spark: SparkSession, path: str, share_bytes: int | None = None) -> DataFrame:
+    """Nodes, ways and relations directly under the root of the files in ``path``, as they stand there: file, offset, kind, id, xml."""
+    found = parse_elements(file_elements(read_file_blocks(spark, path, share_bytes))).filter(F.col("kind").isin("node", "way", "relation"))
+    return found.select("file", "offset", "kind", F.trim("e._id").try_cast("bigint").alias("id"), "xml")

@@ -8,7 +8,7 @@ from xml.etree import ElementTree
 import pytest
 
 from geowrangle.plans import etl
-from geowrangle.sources.xml_files import file_elements
+from geowrangle.sources.xml_files import file_elements, scan_files, write_files
 from tests.conftest import duck
 
 #: A made-up file with markup in comments, character data and values, and elements that are not directly under the root.
@@ -63,3 +63,32 @@ def test_strict_validation_leaves_the_tables(spark, small_dir, tmp_path):
     with pytest.raises(Exception, match="invalid record"):
         etl.xml_file_to_tables(spark, small_dir, str(tmp_path), validate="strict")
     assert list(tmp_path.iterdir()) == []
+
+
+@pytest.mark.parametrize("share", [7, 100, None])
+def test_files_are_shared_at_any_byte(spark, share, tmp_path):
+    rows = spark.createDataFrame(_blocks(AWKWARD, random.Random(1), 50), "file string, offset long, text string")
+    write_files(rows.union(rows.selectExpr("'g'", "offset", "text")), f"{tmp_path}/files")
+    whole = {(r["file"], r["offset"]): r["xml"] for r in file_elements(rows).collect()}
+    found = scan_files(spark, f"{tmp_path}/files", share).collect()
+    kinds = [("node", 1), ("node", 2), ("way", 3), ("node", 4)]
+    assert sorted((r["file"], r["offset"], r["kind"], r["id"]) for r in found) == sorted(
+        (file, at, kind, i) for file in "fg" for at, (kind, i) in zip(sorted(at for _, at in whole if not whole["f", at].startswith(("<bounds", "<note"))), kinds))
+    assert all(whole["f", r["offset"]] == r["xml"] for r in found)
+
+
+def test_a_byte_order_mark_counts(spark, tmp_path):
+    (tmp_path / "file=m").mkdir()
+    (tmp_path / "file=m" / "one.osm").write_bytes(b"\xef\xbb\xbf<osm><node id='1'/></osm>\n")
+    assert [tuple(r) for r in scan_files(spark, str(tmp_path), 9).collect()] == [("m", 8, "node", 1, "<node id='1'/>")]
+
+
+@pytest.mark.parametrize("share", [10_000, None])
+def test_scanned_files_hold_every_element(spark, sf_dir, share):
+    files = dict(duck(sf_dir).execute(f"SELECT file, string_agg(text, '' ORDER BY \"offset\") FROM '{sf_dir}/map_file_blocks.parquet' GROUP BY file").fetchall())
+    want = sorted((file, e.tag, int(e.get("id"))) for file, text in files.items() for e in ElementTree.fromstring(text.encode()) if e.tag in ("node", "way", "relation"))
+    rows = etl.scan_map_files(spark, sf_dir, share_bytes=share).collect()
+    assert sorted((r["file"], r["kind"], r["id"]) for r in rows) == want
+    for r in rows:
+        data = files[r["file"]].encode()
+        assert data[r["offset"] :].startswith(r["xml"].encode()) and ElementTree.fromstring(r["xml"]).get("id") == str(r["id"])
