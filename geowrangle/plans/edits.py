@@ -81,7 +81,7 @@ def node_tag_changes_from_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     winners = node_winners(spark, data_dir).filter(F.col("action") == "modify")
     # A node that the feed itself created has no base row, and so no tags before.
     applied = winners.alias("w").join(base.alias("b"), "id", "left").filter(
-        F.col("w.version") > F.coalesce(F.col("b.version"), F.lit(0))
+        F.col("b.id").isNull() | (F.col("w.version") > F.coalesce(F.col("b.version"), F.lit(0)))
     )
     return ed.tag_differences(
         applied.select("id", F.col("b.tags").alias("tags")),
@@ -163,7 +163,7 @@ APPLY_EDIT_FEED_SQL = "WITH " + _APPLY_CTES + """SELECT
   CASE WHEN wins THEN tags ELSE b_tags END AS tags
 FROM merged WHERE NOT (wins AND action = 'delete')"""
 NODE_TAG_CHANGES_FROM_FEED_SQL = "WITH " + _APPLY_CTES + """,
-applied AS (SELECT id, b_tags, tags FROM merged WHERE wins AND b_id IS NOT NULL AND action = 'modify'),
+applied AS (SELECT id, b_tags, tags FROM merged WHERE wins AND action = 'modify'),
 sides AS (
   SELECT id, t.k AS k, t.v AS v, 'old' AS side FROM (SELECT id, unnest(b_tags) AS t FROM applied)
   UNION ALL SELECT id, t.k, t.v, 'new' FROM (SELECT id, unnest(tags) AS t FROM applied)),

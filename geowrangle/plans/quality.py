@@ -17,9 +17,21 @@ def validate_records(spark: SparkSession, data_dir: str, strict: bool = False) -
     return q.validate_records(read_table(spark, data_dir, "map_nodes"), read_table(spark, data_dir, "map_ways"), strict)
 
 
-def quarantine_invalid_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw node rows that fail validation, with their reasons."""
-    return q.quarantine_nodes(read_table(spark, data_dir, "map_nodes"))
+def _write_split_nodes(spark: SparkSession, data_dir: str, out_dir: str | None) -> str:
+    """Write raw node rows to ``quarantine`` and ``nodes`` below the folder that is returned."""
+    raw = read_table(spark, data_dir, "map_nodes")
+    out = (out_dir or scratch_path(spark, "node-quarantine")).rstrip("/")
+    q.quarantine_nodes(raw).write.mode("overwrite").parquet(f"{out}/quarantine")
+    q.valid_nodes(raw).write.mode("overwrite").parquet(f"{out}/nodes")
+    return out
+
+
+def quarantine_invalid_nodes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Set raw node rows that fail validation aside in ``out_dir/quarantine``, with their reasons, and the others in ``out_dir/nodes``.
+
+    Returns the quarantine.
+    """
+    return spark.read.parquet(f"{_write_split_nodes(spark, data_dir, out_dir)}/quarantine")
 
 
 def check_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,10 +56,7 @@ def split_invalid_nodes(spark: SparkSession, data_dir: str, out_dir: str | None
     Both come from one narrow pass each over the raw rows; together they hold
     every row exactly once. Returns (table, rows).
     """
-    raw = read_table(spark, data_dir, "map_nodes")
-    out = (out_dir or scratch_path(spark, "node-quarantine")).rstrip("/")
-    q.quarantine_nodes(raw).write.mode("overwrite").parquet(f"{out}/quarantine")
-    q.valid_nodes(raw).write.mode("overwrite").parquet(f"{out}/nodes")
+    out = _write_split_nodes(spark, data_dir, out_dir)
     counts = [spark.read.parquet(f"{out}/{t}").agg(F.count(F.lit(1)).alias("rows")).select(F.lit(t).alias("table"), "rows")
               for t in ("quarantine", "nodes")]
     return counts[0].unionByName(counts[1])
