@@ -7,6 +7,8 @@ task after one hash shuffle on ``id``; groups are tiny, so no task holds much.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,51 +18,41 @@ NODE_COLUMNS = ["id", "lat", "lon", "user", "uid", "version", "changeset", "time
 WAY_COLUMNS = ["id", "user", "uid", "version", "changeset", "timestamp"]
 
 
-def _latest(df: DataFrame, order: list[Column]) -> DataFrame:
-    w = Window.partitionBy("id").orderBy(*order)
-    return df.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == 1).drop("_rank")
+def _lists(lists: tuple[str, ...], wanted: Callable[[Column], Column] | None) -> list[Column]:
+    """The list columns, tags reduced to the ``wanted`` ones, and a hash of each whole list to break ties by."""
+    kept = [F.filter(c, wanted).alias(c) if wanted is not None and c == "tags" else F.col(c) for c in lists]
+    return kept + [F.xxhash64(F.size(c), c).alias(f"_{c}") for c in lists]
 
 
-def _tie_breakers(columns: list[str]) -> list[Column]:
+def _latest(rows: DataFrame, order: list[str], lists: tuple[str, ...]) -> DataFrame:
     # Rows equal in the ranking fields but different elsewhere are ordered on
     # the remaining columns so the pick never depends on arrival order.
-    return [F.col(c).desc_nulls_last() for c in columns]
+    ties = ["user", "uid", "changeset", "version", *[f"_{c}" for c in lists]]
+    w = Window.partitionBy("id").orderBy(version_number("version").desc(), *[F.col(c).desc_nulls_last() for c in [*order, *ties]])
+    return rows.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == 1).drop("_rank", *[f"_{c}" for c in lists])
 
 
-def current_nodes(map_nodes: DataFrame, lists: tuple[str, ...] = ("tags",)) -> DataFrame:
+def current_nodes(map_nodes: DataFrame, lists: tuple[str, ...] = ("tags",),
+                  wanted: Callable[[Column], Column] | None = None) -> DataFrame:
     """One row per node id: highest version, then greatest timestamp, lat, lon text.
 
     Only the list columns in ``lists`` are returned and break the last ties, so
-    that the others are neither read nor shuffled.
+    that the others are neither read nor shuffled. With ``wanted``, a condition
+    on a tag, other tags are dropped before the shuffle; the same row is picked.
     """
-    nodes = map_nodes.select(*NODE_COLUMNS, *lists)
-    order = [
-        version_number("version").desc(),
-        F.col("timestamp").desc_nulls_last(),
-        F.col("lat").desc_nulls_last(),
-        F.col("lon").desc_nulls_last(),
-    ] + _tie_breakers(["user", "uid", "changeset", "version", *lists])
-    return _latest(nodes, order)
-
-
-def current_ways(map_ways: DataFrame, lists: tuple[str, ...] = ("refs", "tags")) -> DataFrame:
-    """One row per way id: highest version, then greatest timestamp text; ``lists`` as for nodes."""
-    ways = map_ways.select(*WAY_COLUMNS, *lists)
-    order = [
-        version_number("version").desc(),
-        F.col("timestamp").desc_nulls_last(),
-    ] + _tie_breakers(["user", "uid", "changeset", "version", *lists])
-    return _latest(ways, order)
+    return _latest(map_nodes.select(*NODE_COLUMNS, *_lists(lists, wanted)), ["timestamp", "lat", "lon"], lists)
+
+
+def current_ways(map_ways: DataFrame, lists: tuple[str, ...] = ("refs", "tags"),
+                 wanted: Callable[[Column], Column] | None = None) -> DataFrame:
+    """One row per way id: highest version, then greatest timestamp text; ``lists`` and ``wanted`` as for nodes."""
+    return _latest(map_ways.select(*WAY_COLUMNS, *_lists(lists, wanted)), ["timestamp"], lists)
 
 
 def current_relations(map_relations: DataFrame) -> DataFrame:
     """One row per relation id, by the same rule as ways."""
-    cols = ["id", "user", "uid", "version", "changeset", "timestamp", "members", "tags"]
-    order = [
-        version_number("version").desc(),
-        F.col("timestamp").desc_nulls_last(),
-    ] + _tie_breakers(["user", "uid", "changeset", "version", "members", "tags"])
-    return _latest(map_relations.select(*cols), order)
+    lists = ("members", "tags")
+    return _latest(map_relations.select(*WAY_COLUMNS, *_lists(lists, None)), ["timestamp"], lists)
 
 
 def shape_nodes(nodes: DataFrame, *more: str) -> DataFrame:

@@ -16,13 +16,14 @@ from geowrangle.plans.elements import (
     load_current_nodes,
     load_current_ways,
     shape_node_tags,
-    shape_way_tags,
+    tags_about,
 )
 from geowrangle.operators import elements as el
+from geowrangle.operators.tags import clean_tags, explode_tags
 from geowrangle.plans.tables import element_tables
-from geowrangle.session import scratch_path
+from geowrangle.session import cut_lineage, scratch_path
 from geowrangle.sources.publish import current_version, publish, read_published
-from geowrangle.sources.tables import read_table
+from geowrangle.sources.tables import read_name_fixes, read_table
 
 # Sizes of the fixed rankings.
 TOP_CONTRIBUTORS = 10
@@ -159,27 +160,27 @@ def approx_top_tag_keys(spark: SparkSession, data_dir: str, k: int = TOP_TAG_KEY
 
 def top_amenities(spark: SparkSession, data_dir: str, k: int = TOP_AMENITIES) -> DataFrame:
     """Most frequent amenity values on nodes."""
-    return top_tag_values(shape_node_tags(spark, data_dir), "amenity", k)
+    return top_tag_values(tags_about(spark, data_dir, "node", ["amenity"]), "amenity", k)
 
 
 def top_names(spark: SparkSession, data_dir: str, k: int = TOP_NAMES) -> DataFrame:
     """Most frequent node names."""
-    return top_tag_values(shape_node_tags(spark, data_dir), "name", k)
+    return top_tag_values(tags_about(spark, data_dir, "node", ["name"]), "name", k)
 
 
 def top_postal_codes(spark: SparkSession, data_dir: str, k: int = TOP_POSTAL_CODES) -> DataFrame:
     """Most frequent postal_code values on ways (addr:postcode is not counted)."""
-    return top_tag_values(shape_way_tags(spark, data_dir), "postal_code", k)
+    return top_tag_values(tags_about(spark, data_dir, "way", ["postal_code"]), "postal_code", k)
 
 
 def opening_hours_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Frequency of every node opening-hours value, no limit."""
-    return top_tag_values(shape_node_tags(spark, data_dir), "opening_hours", None)
+    return top_tag_values(tags_about(spark, data_dir, "node", ["opening_hours"]), "opening_hours", None)
 
 
 def top_maxspeeds(spark: SparkSession, data_dir: str, k: int = TOP_MAXSPEEDS) -> DataFrame:
     """Most frequent maxspeed values on nodes, as text."""
-    return top_tag_values(shape_node_tags(spark, data_dir), "maxspeed", k)
+    return top_tag_values(tags_about(spark, data_dir, "node", ["maxspeed"]), "maxspeed", k)
 
 
 def _category_nodes(tags: DataFrame, category: str, keys: list[str]) -> DataFrame:
@@ -214,17 +215,17 @@ def category_wheelchair(tags: DataFrame, category: str) -> DataFrame:
 
 def cafe_opening_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct opening hours and name pairs of cafe nodes."""
-    return category_opening_hours(shape_node_tags(spark, data_dir), "cafe")
+    return category_opening_hours(tags_about(spark, data_dir, "node", ["opening_hours", "name"], "cafe"), "cafe")
 
 
 def cafe_wheelchair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wheelchair values of cafes, counted over matching tag pairs."""
-    return category_wheelchair(shape_node_tags(spark, data_dir), "cafe")
+    return category_wheelchair(tags_about(spark, data_dir, "node", ["wheelchair"], "cafe"), "cafe")
 
 
 def restaurant_wheelchair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wheelchair values of restaurants, counted over matching tag pairs."""
-    return category_wheelchair(shape_node_tags(spark, data_dir), "restaurant")
+    return category_wheelchair(tags_about(spark, data_dir, "node", ["wheelchair"], "restaurant"), "restaurant")
 
 
 def answers_from_tables(tables: dict[str, DataFrame]) -> DataFrame:
@@ -276,14 +277,27 @@ def report_from_published_tables(spark: SparkSession, data_dir: str, target: str
     return answers_from_tables(read_published(spark, target))
 
 
+#: Lines of the overview, and the question that each repeats.
+OVERVIEW = {"count_nodes": "nodes", "count_ways": "ways", "count_unique_users": "unique_users", "count_node_tags": "node_tags"}
+
+
 def analysis_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fifteen exploratory answers and the overview as one table, straight from raw elements.
 
     Columns as in :func:`answers_from_tables`; the overview's rows are labelled by metric.
+    Current elements and their cleaned tags are found once and written, as nearly every question reads them.
     """
-    overview = dataset_overview(spark, data_dir).select(
-        F.lit("dataset_overview").alias("query"), F.col("metric").alias("label"), F.lit(None).cast("string").alias("name"), "n")
-    return answers_from_tables(element_tables(spark, data_dir)).unionByName(overview)
+    nodes, ways = (cut_lineage(load(spark, data_dir).select("id", "uid", "user", "tags")) for load in (load_current_nodes, load_current_ways))
+    fixes = read_name_fixes(spark, data_dir)
+    answers = answers_from_tables({
+        "nodes": nodes, "ways": ways,
+        "nodes_tags": cut_lineage(clean_tags(explode_tags(nodes), fixes).select("id", "key", "value")),
+        "ways_tags": clean_tags(explode_tags(ways), fixes),
+    })
+    metric = F.create_map(*[F.lit(x) for pair in OVERVIEW.items() for x in pair])[F.col("query")]
+    again = F.struct(F.lit("dataset_overview").alias("query"), metric.alias("label"), "name", "n")
+    row = F.struct("query", "label", "name", "n")
+    return answers.select(F.explode(F.when(metric.isNull(), F.array(row)).otherwise(F.array(row, again))).alias("row")).select("row.*")
 
 
 # --- the same results as DuckDB SQL (shared parts in geowrangle.plans.elements) ---

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geowrangle.functions.cleaning import (
@@ -42,6 +42,25 @@ def cleaned_way_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     return tg.clean_tags(tags, read_name_fixes(spark, data_dir))
 
 
+def tags_about(spark: SparkSession, data_dir: str, kind: str, keys: list[str], value: str | None = None) -> DataFrame:
+    """Rows of the cleaned tags table of nodes or ways that have one of the ``keys`` or the ``value``: id, key, value, type.
+
+    Other tags are dropped as they are read, so that an element takes little more
+    than its ranking fields through the shuffle.
+    """
+    raw, fixes = read_table(spark, data_dir, f"map_{kind}s"), read_name_fixes(spark, data_dir)
+    if value is not None:  # names that cleaning turns into the value count as well
+        raw = raw.withColumn("_names", fixes.filter(F.col("new_value") == value).agg(F.collect_set("old_value")).scalar())
+
+    def wanted(tag: Column) -> Column:
+        about = split_key(tag["k"])[1].isin(keys)
+        return about if value is None else about | (tag["v"] == value) | F.array_contains("_names", tag["v"])
+
+    current = {"node": el.current_nodes, "way": el.current_ways}[kind](raw, wanted=wanted)
+    rows = tg.clean_tags(tg.explode_tags(current), fixes).select("id", "key", "value", "type")
+    return rows.filter(F.col("key").isin(keys) | (F.col("value") == value) if value is not None else F.col("key").isin(keys))
+
+
 # --- queries -----------------------------------------------------------------
 
 def current_nodes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -49,3 +49,16 @@ def test_lists_that_are_not_needed_are_not_read(spark, sf_dir, query):
 def test_current_rows_are_limited_before_the_shuffle(spark, sf_dir):
     explained = elements.shape_nodes(spark, sf_dir)._jdf.queryExecution().toString()
     assert "WindowGroupLimit" in explained
+
+
+@pytest.mark.parametrize("query", [analytics.top_amenities, analytics.top_names, analytics.top_postal_codes, analytics.opening_hours_counts,
+                                   analytics.top_maxspeeds, analytics.cafe_opening_hours, analytics.cafe_wheelchair, analytics.restaurant_wheelchair])
+def test_only_wanted_tags_are_shuffled(spark, sf_dir, query):
+    lines = _plan(query(spark, sf_dir)).splitlines()
+    shuffle = max(i for i, line in enumerate(lines) if "Exchange hashpartitioning(id" in line)
+    assert "filter(tags" in "".join(lines[shuffle:])
+
+
+def test_the_report_finds_current_elements_once(spark, sf_dir):
+    plan = _plan(analytics.analysis_report(spark, sf_dir))
+    assert "Window" not in plan and "FileScan" not in "".join(line for line in plan.splitlines() if "map_" in line)
