@@ -116,20 +116,39 @@ def refresh_published_tables(spark: SparkSession, data_dir: str, target: str | N
     are applied to persistent tables below ``target/elements``, from which a new
     version of all five tables is published at once: readers see the old tables
     or the new ones. A stopped run resumes at the last committed edit, and a
-    second run with the same feed changes no row. References to missing nodes
+    second run with the same feed publishes nothing. References to missing nodes
     and ways go to ``target/reports/<version>``. Returns (table, rows, added,
-    removed), a changed row counting as one removed and one added.
+    removed), a changed row counting as one removed and one added. Only the rows
+    of elements edited since the last refresh are compared, unless the name
+    mapping changed too or the tables were published by another job.
     """
     target = target or scratch_path(spark, "published")
+    feed, fixes = read_table(spark, data_dir, "edit_feed"), read_name_fixes(spark, data_dir)
+    names = fixes.agg(F.sum(F.xxhash64("old_value", "new_value").cast("decimal(38,0)"))).first()[0]
     if pub.current_version(spark, target) is None:
-        pub.publish(spark, element_tables(spark, data_dir), target)
-    before = pub.read_published(spark, target)
-    nodes, ways = (cut_lineage(apply_edits(spark, data_dir, f"{target}/elements/{kind}", kind)) for kind in ("node", "way"))
-    version = pub.publish(spark, flat_tables(nodes.drop("tags"), nodes, ways, read_name_fixes(spark, data_dir)), target)
+        pub.publish(spark, element_tables(spark, data_dir), target, f"{names}/")
+    before, source = pub.read_published(spark, target), pub.current_source(spark, target)
+    states = {kind: apply_edits(spark, data_dir, f"{target}/elements/{kind}", kind) for kind in ("node", "way")}
+    applied = min((et.applied_feed_seq(spark, f"{target}/elements/{kind}") for kind in states), key=lambda seq: (seq is not None, seq))
+    if source == f"{names}/{applied}":
+        same = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(t).alias("table"), "rows", *[F.lit(0).cast("long").alias(c) for c in ("added", "removed")])
+                for t, df in before.items()]
+        return reduce(DataFrame.unionByName, same)
+    nodes, ways = map(cut_lineage, states.values())
+    version = pub.publish(spark, flat_tables(nodes.drop("tags"), nodes, ways, fixes), target, f"{names}/{applied}")
     after = pub.read_published(spark, target)
     q.check_foreign_keys(after).write.parquet(f"{target}/reports/{version}")
-    counts = [_changed_rows(before[t], after[t]).select(F.lit(t).alias("table"), "*") for t in TABLE_ORDER]
-    return reduce(DataFrame.unionByName, counts)
+    if source is None or not source.startswith(f"{names}/"):
+        counts = [_changed_rows(before[t], after[t]) for t in TABLE_ORDER]
+    else:
+        since = source.split("/")[1]
+        edited = cut_lineage((feed.filter(F.col("feed_seq") > int(since)) if since else feed).select("kind", "id").distinct())
+        counts = []
+        for t in TABLE_ORDER:
+            ids = edited.filter(F.col("kind") == ("node" if t.startswith("nodes") else "way")).select("id")
+            changed = _changed_rows(before[t].join(ids, "id", "left_semi"), after[t].join(ids, "id", "left_semi"))
+            counts.append(after[t].agg(F.count(F.lit(1)).alias("rows")).join(changed.drop("rows")))
+    return reduce(DataFrame.unionByName, [c.select(F.lit(t).alias("table"), "*") for t, c in zip(TABLE_ORDER, counts)])
 
 
 # --- the same results as DuckDB SQL (shared parts in geowrangle.plans.elements) ---

@@ -4,10 +4,13 @@ The base rows are written once. Each batch of edits appends its winning edits
 as a new folder, and readers merge base and edits by rank. A folder counts only
 once a commit row names it, so a job that stops halfway leaves the table as it
 was, and applying the same edits again, or in another batch split, ends in the
-same elements. ``compact_table`` folds the edits into a new base.
+same elements. Small folders of edits are merged into larger ones as they
+gather, so that a state names few of them however many batches came.
+``compact_table`` folds the edits into a new base.
 
 Layout below the table's path: ``base-*`` and ``edits-*`` hold rows, and
-``commits`` one row per committed state. One job at a time may write.
+``commits`` one row per committed state, in folders of ``COMMITS_PER_FOLDER``.
+One job at a time may write. Merged folders stay for readers that still use them.
 """
 
 from __future__ import annotations
@@ -31,13 +34,35 @@ PAYLOAD = {
     "node": ["action", "lat", "lon", "uid", "user", "changeset", "tags"],
     "way": ["action", "uid", "user", "changeset", "tags", "refs"],
 }
+#: So many folders of edits of one size are merged into one of the next size.
+MERGED_FOLDERS = 8
+COMMITS_PER_FOLDER = 64
 COMMIT_SCHEMA = "number bigint, base string, edits array<string>, feed_seq bigint"
 
 
 def _last_commit(spark: SparkSession, path: str) -> Row | None:
-    """The newest committed state, or None where no table was committed."""
+    """The newest committed state, or None where no table was committed.
+
+    Commits are numbered without gaps, so the last folder is found by halving
+    and earlier ones are not read.
+    """
+    last, step = _last_of_folder(spark, path, 0), 1
+    if last is None:
+        return None
+    low, high = 0, None  # folders that have a commit, and that have none
+    while high is None or high - low > 1:
+        middle = low + step if high is None else (low + high) // 2
+        found = _last_of_folder(spark, path, middle)
+        if found is None:
+            high = middle
+        else:
+            last, low, step = found, middle, step * 2
+    return last
+
+
+def _last_of_folder(spark: SparkSession, path: str, folder: int) -> Row | None:
     try:
-        commits = spark.read.schema(COMMIT_SCHEMA).parquet(f"{path}/commits")
+        commits = spark.read.schema(COMMIT_SCHEMA).parquet(f"{path}/commits/{folder}")
     except AnalysisException as exc:
         if exc.getCondition() == "PATH_NOT_FOUND":
             return None
@@ -47,7 +72,7 @@ def _last_commit(spark: SparkSession, path: str) -> Row | None:
 
 def _commit(spark: SparkSession, path: str, number: int, base: str, edits: list[str], feed_seq: int | None) -> None:
     row = spark.createDataFrame([(number, base, edits, feed_seq)], COMMIT_SCHEMA)
-    row.coalesce(1).write.mode("append").parquet(f"{path}/commits")
+    row.coalesce(1).write.mode("append").parquet(f"{path}/commits/{number // COMMITS_PER_FOLDER}")
 
 
 def _committed(spark: SparkSession, path: str) -> Row:
@@ -87,10 +112,21 @@ def append_edits(spark: SparkSession, path: str, edits: DataFrame, feed_seq: int
     them as the position up to which the feed is applied.
     """
     last = _committed(spark, path)
-    folder = _new_folder("edits")
-    winning_edits(edits.filter(F.col("kind") == kind), PAYLOAD[kind]).write.parquet(f"{path}/{folder}")
-    _commit(spark, path, last["number"] + 1, last["base"], [*last["edits"], folder],
-            last["feed_seq"] if feed_seq is None else feed_seq)
+    folders, size = list(last["edits"]), 0
+    while True:
+        folders.append(_new_folder(f"edits-{size}"))
+        winning_edits(edits.filter(F.col("kind") == kind), PAYLOAD[kind]).write.parquet(f"{path}/{folders[-1]}")
+        alike = [f for f in folders if f.startswith(f"edits-{size}-")]
+        if len(alike) < MERGED_FOLDERS:
+            break
+        edits = spark.read.parquet(*[f"{path}/{f}" for f in alike])
+        folders, size = [f for f in folders if f not in alike], size + 1
+    _commit(spark, path, last["number"] + 1, last["base"], folders, last["feed_seq"] if feed_seq is None else feed_seq)
+
+
+def state_number(spark: SparkSession, path: str) -> int:
+    """The number of the newest committed state; it grows with every batch."""
+    return _committed(spark, path)["number"]
 
 
 def applied_feed_seq(spark: SparkSession, path: str) -> int | None:

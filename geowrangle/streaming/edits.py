@@ -12,9 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from geowrangle.operators.elements import shape_way_nodes, shape_ways
 from geowrangle.plans.edits import base_nodes, base_ways
 from geowrangle.session import scratch_path
 from geowrangle.sources import element_table as et
+from geowrangle.sources import publish
 from geowrangle.sources.tables import table_path
 from geowrangle.streaming.common import prefer_rocksdb_state, read_stream, run_available
 
@@ -115,11 +117,15 @@ def stream_apply_edit_feed(spark: SparkSession, data_dir: str, root: str | None
 def stream_apply_edit_feed_ways(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Ways with their references after applying the feed read as a stream; resumes as :func:`stream_apply_edit_feed`.
 
-    A way and its references are stored and committed together, so the ways and
-    ways_nodes tables made from one state fit each other. ``node_ids`` is empty
-    where a way has no references.
+    A way and its references are edited together. When the edits that are there
+    have been applied, the tables ways and ways_nodes are published from that one
+    state below ``root/tables``, where ``read_published`` finds them; readers
+    never see one without the other. ``node_ids`` is empty where a way has no references.
     """
     root = root or scratch_path(spark, "apply-edit-feed-ways")
     ways = run_apply_edit_feed(spark, base_ways(spark, data_dir), table_path(data_dir, "edit_feed"),
                                f"{root}/ways", f"{root}/checkpoint", kind="way")
+    state = str(et.state_number(spark, f"{root}/ways"))
+    if publish.current_source(spark, f"{root}/tables") != state:
+        publish.publish(spark, {"ways": shape_ways(ways), "ways_nodes": shape_way_nodes(ways)}, f"{root}/tables", state)
     return ways.withColumn("node_ids", F.coalesce("refs", F.array().cast("array<bigint>"))).drop("refs")

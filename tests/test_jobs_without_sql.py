@@ -302,5 +302,35 @@ def test_refresh_of_published_tables(spark, sf_dir, tmp_path):
         old, new = Counter(before[table]), Counter(after[table])
         assert (rows, added, removed) == (len(after[table]), (new - old).total(), (old - new).total()) and added > 0
     assert after["nodes"] == normalized(edits.apply_edit_feed(spark, sf_dir).drop("tags").collect())
+    version = pub.current_version(spark, target)
     again = edits.refresh_published_tables(spark, sf_dir, target).collect()
     assert [tuple(r) for r in again] == [(t, first[t][0], 0, 0) for t in first]
+    assert pub.current_version(spark, target) == version
+    # Tables that the refresh itself published are compared by edited elements only.
+    own = edits.refresh_published_tables(spark, sf_dir, str(tmp_path / "own")).collect()
+    assert {r["table"]: tuple(r)[1:] for r in own} == first
+
+
+def test_many_batches_leave_few_folders_in_use(spark, small_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(et, "MERGED_FOLDERS", 3)
+    monkeypatch.setattr(et, "COMMITS_PER_FOLDER", 4)
+    table, feed = str(tmp_path / "nodes"), spark.read.parquet(f"{small_dir}/edit_feed.parquet")
+    et.create_table(edits.base_nodes(spark, small_dir), table)
+    for part in range(20):
+        assert et.state_number(spark, table) == part
+        et.append_edits(spark, table, feed.filter(F.col("feed_seq") % 20 == part))
+    assert len(et._committed(spark, table)["edits"]) <= 6
+    want = edits.apply_edit_feed(spark, small_dir)
+    assert normalized(et.read_table(spark, table).collect()) == normalized(want.collect())
+
+
+def test_ways_and_their_nodes_are_published_together(spark, small_dir, tmp_path):
+    root = str(tmp_path / "edited")
+    ways = {r["id"]: r["node_ids"] for r in stream_edits.stream_apply_edit_feed_ways(spark, small_dir, root).collect()}
+    version = pub.current_version(spark, f"{root}/tables")
+    tables = pub.read_published(spark, f"{root}/tables", ["ways", "ways_nodes"])
+    assert {r["id"] for r in tables["ways"].collect()} == set(ways)
+    rows = sorted((r["id"], r["position"], r["node_id"]) for r in tables["ways_nodes"].collect() if r["node_id"] is not None)
+    assert rows == sorted((i, at, n) for i, nodes in ways.items() for at, n in enumerate(nodes) if n is not None)
+    stream_edits.stream_apply_edit_feed_ways(spark, small_dir, root)
+    assert pub.current_version(spark, f"{root}/tables") == version
