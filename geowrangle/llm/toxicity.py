@@ -23,6 +23,8 @@ from geowrangle.sources.tables import read_table
 FEATURE_BITS = 22
 #: At most so many labelled documents are learned from, chosen by a hash of the id.
 SAMPLE_DOCS = 20_000
+#: Their features number so many at most; documents that do not fit any more are left out.
+SAMPLE_FEATURES = 50_000_000
 #: All are gone through so often at least, and until so many have been seen.
 EPOCHS, STEPS = 3, 25_000
 #: Learning rate, its smoothing, and the L1 and L2 penalties.
@@ -73,14 +75,18 @@ def fit(rows: Iterator[tuple[int, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]
     return used, weights(used)
 
 
-def learn(docs: DataFrame, labels: DataFrame, label: str = "toxic", n_docs: int = SAMPLE_DOCS) -> DataFrame:
-    """``feature`` and ``weight`` learned from at most ``n_docs`` labelled documents.
+def learn(docs: DataFrame, labels: DataFrame, label: str = "toxic", n_docs: int = SAMPLE_DOCS,
+          n_features: int = SAMPLE_FEATURES) -> DataFrame:
+    """``feature`` and ``weight`` learned from at most ``n_docs`` labelled documents with ``n_features`` features in all.
 
-    Null labels and null ids are left out.
+    Null labels and null ids are left out. Equal rows of one id count once.
     """
     drawn = (labels.select("doc_id", F.col(label).cast("int").alias("label")).dropna().distinct()
              .orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(n_docs))  # so it is small enough to broadcast
     sample = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select(F.xxhash64("doc_id", "text").alias("draw"), "label", "text")
+    # An id may stand in very many rows, so the bound holds for what the join found. Only hashes are sorted.
+    last = sample.select("draw").distinct().orderBy("draw").limit(n_docs).agg(F.max("draw")).first()[0]
+    sample = sample.filter(F.col("draw") <= F.lit(last).cast("long")).dropDuplicates(["draw", "label"])
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
@@ -92,13 +98,21 @@ def learn(docs: DataFrame, labels: DataFrame, label: str = "toxic", n_docs: int
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = ((label, found) for batch in batches for label, found in zip(batch["label"].to_pylist(), _arrays(batch["features"])))
-        used, weights = fit(rows)
+        used, weights = fit(_first(rows, n_features))
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(weights)], ["feature", "weight"])
 
     found = sample.mapInArrow(extract, "draw long, label int, features array<int>")
     return found.repartition(1).sortWithinPartitions("draw").mapInArrow(train, "feature long, weight double")
 
 
+def _first(rows: Iterator[tuple[int, np.ndarray]], n_features: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Rows from the first on that have at most ``n_features`` features in all; a row too long for what is left is skipped."""
+    for label, found in rows:
+        if len(found) <= n_features:
+            n_features -= len(found)
+            yield label, found.copy()  # so that the batch it lies in can go
+
+
 def _arrays(lists: pa.ListArray) -> list[np.ndarray]:
     at = starts(lists.value_lengths().to_numpy(zero_copy_only=False))
     values = lists.flatten().to_numpy()

@@ -147,6 +147,17 @@ def test_toxicity_of_held_out_documents(spark, small_dir):
     assert area > 0.95 and found.loc[~toxic, "predicted"].mean() < 0.01
 
 
+def test_repeated_rows_do_not_swell_the_toxicity_sample(spark):
+    # Made-up texts; one id stands in many equal rows.
+    rows = [(i, f"{'rotten' if i % 2 else 'kind'} word{i % 7}") for i in range(400)]
+    labels = spark.createDataFrame([(i, i % 2) for i in range(400)], "doc_id long, toxic int")
+    once, often = (spark.createDataFrame(r, "doc_id long, text string") for r in (rows, rows + rows[:1] * 500))
+    want = sorted(map(tuple, toxicity.learn(once, labels).collect()))
+    assert want and sorted(map(tuple, toxicity.learn(often, labels).collect())) == want
+    kept = toxicity._first(iter([(1, np.arange(3)), (0, np.arange(9)), (0, np.arange(2)), (1, np.arange(1))]), 5)
+    assert [(label, len(found)) for label, found in kept] == [(1, 3), (0, 2)]
+
+
 def test_toxicity_of_odd_rows(spark, odd):
     labels = spark.createDataFrame([(1, 1), (2, 0), (3, 0), (5, None), (None, 1)], "doc_id long, toxic int")
     got = toxicity.score(odd, toxicity.learn(odd, labels))
