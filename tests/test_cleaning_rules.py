@@ -114,3 +114,16 @@ def test_current_cleaning_is_idempotent(spark):
     once = tg.clean_tags(tags, fixes).select("id", "k", F.col("value").alias("v"))
     twice = tg.clean_tags(once, fixes).select("id", "k", F.col("value").alias("v"))
     assert sorted(once.collect()) == sorted(twice.collect())
+
+
+def test_names_mapped_to_a_category_count(spark, tmp_path):
+    from geowrangle.plans import analytics
+    # Made-up nodes: one is a cafe only after cleaning, and one stopped being a cafe in its newest version.
+    rows = [(1, "1", [("name", "Kaffeehaus"), ("wheelchair", "yes"), ("note", "x")]), (2, "1", [("amenity", "cafe"), ("wheelchair", "no")]),
+            (2, "2", [("note", "closed")]), (3, "1", None)]
+    nodes = spark.createDataFrame([(i, "1", "1", "u", 1, v, 1, "2020", tags) for i, v, tags in rows],
+                                  "id long, lat string, lon string, user string, uid long, version string, changeset long, timestamp string, "
+                                  "tags array<struct<k:string,v:string>>")
+    nodes.write.parquet(f"{tmp_path}/map_nodes.parquet")
+    spark.createDataFrame([("Kaffeehaus", "cafe")], "old_value string, new_value string").write.parquet(f"{tmp_path}/name_fixes.parquet")
+    assert [tuple(r) for r in analytics.cafe_wheelchair(spark, str(tmp_path)).collect()] == [("yes", 1)]
