@@ -140,7 +140,7 @@ def find_links(vectors: DataFrame, width: int, min_cosine: float = MIN_COSINE, p
                 yield pa.RecordBatch.from_arrays([pa.array((table << KEY_BITS) + keys[:, table]), *batch.columns], ["key", *batch.schema.names])
 
     keyed = vectors.select("label", "id", "copies", "vector").mapInArrow(
-        to_tables, f"key long, label int, id long, copies long, vector {vectors.schema['vector'].dataType.simpleString()}")
+        to_tables, f"key long, label long, id long, copies long, vector {vectors.schema['vector'].dataType.simpleString()}")
     large = (keyed.groupBy("label", "key").count().filter(F.col("count") > part_rows)
              .select("label", "key", F.ceil(F.col("count") / part_rows).cast("int").alias("parts")))
     parted = keyed.join(large, ["label", "key"], "left").withColumn("part", F.pmod(F.xxhash64("id"), F.coalesce("parts", F.lit(1))).cast("int"))
@@ -185,13 +185,13 @@ def near_duplicates(rows: DataFrame, min_cosine: float = MIN_COSINE, part_rows:
     and ``kept`` marks the row that has it. Rows with a null id or label, and
     vectors that are null, zero, of an unusual length or hold null or non-finite
     components, have no links. Equal vectors are compared once; a repeated row
-    counts as one more vector.
+    counts as one more vector. Labels may be of any type that can be hashed.
     """
     width = dimensions(rows, "embedding")
     kind = "array<float>" if rows.schema["embedding"].dataType.simpleString() == "array<float>" else "array<double>"
     takes_part = usable("embedding", width or None) & F.col("vec_id").isNotNull() & F.col("label").isNotNull()
     marked = rows.select("vec_id", "label", "embedding", takes_part.alias("ok")).withColumn("same", F.when(F.col("ok"), F.xxhash64("label", "embedding")))
-    distinct = cut_lineage(marked.filter("ok").groupBy("same", F.col("label").cast("int").alias("label"), F.col("embedding").cast(kind).alias("vector"))
+    distinct = cut_lineage(marked.filter("ok").groupBy("same", F.xxhash64("label").alias("label"), F.col("embedding").cast(kind).alias("vector"))
                            .agg(F.min("vec_id").cast("long").alias("id"), F.count("*").alias("copies")))
     found = cut_lineage(find_links(distinct, width, min_cosine, part_rows))
     counts = found.groupBy("id").agg(F.sum("n").alias("n"))

@@ -29,6 +29,13 @@ def _good(rows: list[tuple]) -> list[tuple]:
     return [r for r in rows if r[0] is not None and r[1] and all(x is not None and np.isfinite(x) for x in r[1]) and any(r[1])]
 
 
+def test_labels_may_be_text(spark):
+    rows = spark.createDataFrame(_vectors(160), VECTORS)
+    named = rows.withColumn("label", F.concat(F.lit("topic "), F.col("label").cast("string")))
+    got, want = (sorted(map(repr, embedding_dedup.near_duplicates(df).collect())) for df in (named, rows))
+    assert got == want and any("n_links=0" not in row for row in want)
+
+
 @pytest.mark.parametrize("part_rows", [1000, 20])
 def test_links_equal_all_comparisons(spark, part_rows):
     rows = _vectors(400)
