@@ -13,6 +13,7 @@ import os
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
+from heapq import heappop, heappush
 from itertools import count
 
 import numpy as np
@@ -28,6 +29,8 @@ from geowrangle.sources.tables import read_table
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"""
 #: Rank of a pair that does not merge.
 NEVER = np.iinfo(np.int32).max
+#: Rounds in which every word merges its own best pair. Only very long words need more.
+SHARED_ROUNDS = 100
 
 
 def byte_letters() -> list[str]:
@@ -37,6 +40,12 @@ def byte_letters() -> list[str]:
     return [chr(b if b in visible else next(others)) for b in range(256)]
 
 
+def _every_other(at: np.ndarray, after: np.ndarray) -> np.ndarray:
+    """Of pairs that overlap, as in "aaa", every other one, from the left; ``after`` is where the second symbol of each stands."""
+    run = np.concatenate(([True], at[1:] != after[:-1]))
+    return at[(np.arange(len(at)) - np.flatnonzero(run)[np.cumsum(run) - 1]) % 2 == 0]
+
+
 class Coder:
     """A byte-level BPE vocabulary, from the text of a tokenizer.json file."""
 
@@ -73,7 +82,9 @@ class Coder:
         inner = np.flatnonzero(word[1:] == word[:-1])
         rank[inner] = self.rank(symbols[inner], symbols[inner + 1])
         done = []
-        while len(symbols):
+        for _ in range(SHARED_ROUNDS):
+            if not len(symbols):
+                break
             first = np.flatnonzero(np.concatenate(([True], word[1:] != word[:-1])))
             length = np.diff(np.append(first, len(word)))
             least = np.minimum.reduceat(rank, first)
@@ -83,9 +94,7 @@ class Coder:
             at = np.flatnonzero(rank == least)
             if not len(at):
                 break
-            # Of overlapping pairs, as in "aaa", every other one merges, from the left.
-            run = np.concatenate(([True], np.diff(at) != 1))
-            at = at[(np.arange(len(at)) - np.flatnonzero(run)[np.cumsum(run) - 1]) % 2 == 0]
+            at = _every_other(at, at + 1)
             symbols[at] = self.merged[rank[at]]
             keep = np.ones(len(symbols), bool)
             keep[at + 1] = False
@@ -95,10 +104,54 @@ class Coder:
             left = np.concatenate((at, at[at > 0] - 1))
             right = np.minimum(left + 1, len(symbols) - 1)
             rank[left] = np.where((word[left] == word[right]) & (left < right), self.rank(symbols[left], symbols[right]), NEVER)
-        words_done = np.concatenate([w for w, _ in done]) if done else np.zeros(0, np.int64)
-        ids = np.concatenate([s for _, s in done]) if done else np.zeros(0, np.int32)
+        left = self._merge_by_rank(symbols, word, rank)
+        done.append((word[left], symbols[left]))
+        words_done = np.concatenate([w for w, _ in done])
+        ids = np.concatenate([s for _, s in done])
         return ids[np.argsort(words_done, kind="stable")], starts(np.bincount(words_done, minlength=len(words)))
 
+    def _merge_by_rank(self, symbols: np.ndarray, word: np.ndarray, rank: np.ndarray) -> np.ndarray:
+        """Merge all pairs in place, and return where the remaining symbols stand.
+
+        Each round merges the pairs of one rank and touches nothing else, so that
+        a word of a million letters takes no more than a few seconds.
+        """
+        size = len(symbols)
+        after, before = np.arange(1, size + 1), np.arange(-1, size - 1)
+        ranks: list[int] = []
+        waiting: dict[int, list[np.ndarray]] = {}
+
+        def wait(at: np.ndarray) -> None:
+            at = at[rank[at] != NEVER]
+            at = at[np.argsort(rank[at], kind="stable")]
+            cuts = np.flatnonzero(np.diff(rank[at], prepend=-1)).tolist()
+            for begin, end in zip(cuts, [*cuts[1:], len(at)]):
+                r = int(rank[at[begin]])
+                if r not in waiting:
+                    heappush(ranks, r)
+                waiting.setdefault(r, []).append(at[begin:end])
+
+        wait(np.arange(size))
+        while ranks:
+            r = heappop(ranks)
+            at = np.unique(np.concatenate(waiting.pop(r)))
+            at = at[rank[at] == r]
+            if not len(at):
+                continue
+            at = _every_other(at, after[at])
+            gone = after[at]
+            symbols[at] = self.merged[r]
+            symbols[gone], rank[gone] = -1, NEVER
+            after[at] = after[gone]
+            followed = at[after[at] < size]
+            before[after[followed]] = followed
+            # Only the pairs around a merged symbol are new.
+            left = np.unique(np.concatenate((at, before[at[before[at] >= 0]])))
+            right = np.minimum(after[left], size - 1)
+            rank[left] = np.where((word[left] == word[right]) & (left < right), self.rank(symbols[left], symbols[right]), NEVER)
+            wait(left)
+        return np.flatnonzero(symbols >= 0)
+
     def _split(self, text: str) -> list[str | int]:
         """Words of a text, and the ids of the added tokens that it holds."""
         if not self.special or not any(s in text for s in self.special):

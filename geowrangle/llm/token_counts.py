@@ -23,6 +23,8 @@ from geowrangle.sources.tables import read_table
 WORD_START = "▁"
 #: Log probability that a byte outside every piece has below the rarest piece.
 BYTE_PENALTY = 10.0
+#: When no more words than this go on, each is finished alone: a level of the trie costs as much as so many single steps.
+FEW_WORDS = 32
 
 
 def piece_scores(model_file: str) -> dict[bytes, float]:
@@ -60,6 +62,23 @@ def _piece_trie(pieces: tuple[tuple[bytes, float], ...]) -> tuple[np.ndarray, np
     return step, score
 
 
+def _finish_word(rest: bytes, best: float, tokens: int, pieces: list[tuple[int, float, int]], step: memoryview, piece: memoryview,
+                 unknown: float) -> int:
+    """Pieces in a whole word, from the score and count at a node, the pieces that go on there and the bytes below it."""
+    for byte in rest:
+        pieces.append((0, best, tokens))
+        best, tokens, going = best + unknown, tokens + 1, []
+        for state, score, count in pieces:
+            state = step[state, byte]
+            if state:
+                going.append((state, score, count))
+                total = score + piece[state]
+                if total > best or (total == best and count + 1 < tokens):
+                    best, tokens = total, count + 1
+        pieces = going
+    return tokens
+
+
 def count_word_tokens(words: pa.Array, pieces: tuple[tuple[bytes, float], ...]) -> np.ndarray:
     """Pieces in the likeliest segmentation of each word; of equally likely ones, the fewest.
 
@@ -76,7 +95,7 @@ def count_word_tokens(words: pa.Array, pieces: tuple[tuple[bytes, float], ...])
     # Pieces that began above and go on: by trie node, the state in the piece trie and the score and count before the piece.
     open_at, state, score, count = np.zeros(2, np.int64), np.zeros(0, np.int64), np.zeros(0), np.zeros(0, np.int64)
     depth = 0
-    while len(alive):
+    while len(alive) > FEW_WORDS:
         # At each node one more piece begins.
         per = np.diff(open_at) + 1
         order = np.argsort(np.concatenate((np.repeat(np.arange(len(best)), per - 1), np.arange(len(best)))), kind="stable")
@@ -103,6 +122,10 @@ def count_word_tokens(words: pa.Array, pieces: tuple[tuple[bytes, float], ...])
         over = left[alive] == depth
         counts[alive[over]] = tokens[node[over]]
         alive, node = alive[~over], node[~over]
+    for word, here in zip(alive.tolist(), node.tolist()):
+        going = slice(open_at[here], open_at[here + 1])
+        counts[word] = _finish_word(data[at[word] + depth : at[word + 1]].tobytes(), float(best[here]), int(tokens[here]), list(zip(
+            state[going].tolist(), score[going].tolist(), count[going].tolist())), memoryview(step), memoryview(piece), unknown)
     return counts
 
 
