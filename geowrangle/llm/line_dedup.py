@@ -28,6 +28,9 @@ from geowrangle.sources.tables import read_table
 #: A repeated run of lines is removed if it has so many characters, spaces around lines not counted.
 MIN_CHARS = 60
 
+#: Runs of lines that make up more than one in so many of all repeated rows are joined by broadcast; there are fewer than this.
+FREQUENT = 10_000
+
 _LINES = "doc_id long, doc long, pos int, line int, a long, b long, n int, last int, more boolean"
 _PLACE = ("doc_id", "doc", "pos")
 
@@ -72,14 +75,27 @@ def _place() -> Column:
 
 
 def _intervals(suffixes: DataFrame, by: list[str]) -> DataFrame:
-    """Groups of suffixes that share the prefix named by the columns ``by``, with the first place of each; single suffixes go."""
-    return (suffixes.groupBy(*by).agg(F.min(_place()).alias("first"), F.max(_place()).alias("final"))
+    """Groups of suffixes that share the prefix named by the columns ``by``, with the first place and number of rows of each; single suffixes go."""
+    return (suffixes.groupBy(*by).agg(F.min(_place()).alias("first"), F.max(_place()).alias("final"), F.count(F.lit(1)).alias("rows"))
             .filter("first != final").drop("final"))
 
 
 def _ranks(suffixes: DataFrame, by: list[str]) -> DataFrame:
     """Intervals with a rank in the order of their names."""
-    return cut_lineage(_intervals(suffixes, by).orderBy(*by).withColumn("rank", F.monotonically_increasing_id()))
+    return _intervals(suffixes, by).orderBy(*by).withColumn("rank", F.monotonically_increasing_id())
+
+
+def _in_intervals(suffixes: DataFrame, intervals: DataFrame, by: list[str]) -> DataFrame:
+    """Each suffix with its interval; suffixes outside of all go.
+
+    A line may make up a third of the corpus. Suffixes of such intervals stay in
+    their tasks and only the others are shuffled.
+    """
+    intervals = cut_lineage(intervals)
+    least = (intervals.agg(F.sum("rows")).first()[0] or 0) / FREQUENT
+    frequent, others = (intervals.filter(x).drop("rows") for x in (F.col("rows") > least, F.col("rows") <= least))
+    frequent = F.broadcast(frequent)
+    return suffixes.join(frequent, by).unionByName(suffixes.join(frequent, by, "left_anti").join(others, by))
 
 
 def later_copies(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
@@ -88,7 +104,7 @@ def later_copies(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
         "transform(split(text, '\n'), x -> trim(BOTH ' \t\r' FROM x))").alias("lines"))
     hashed = listed.withColumn("lines", F.expr("transform(lines, x -> struct(xxhash64(x) AS a, xxhash64(1, x) AS b, length(x) AS size))"))
     lines = cut_lineage(hashed.mapInArrow(lambda batches: _shortest_runs(batches, min_chars), _LINES))
-    found = cut_lineage(lines.join(_ranks(lines, ["a", "b"]), ["a", "b"]).drop("a", "b"))
+    found = cut_lineage(_in_intervals(lines, _ranks(lines, ["a", "b"]), ["a", "b"]).drop("a", "b"))
     copies = found.filter("n = 1").filter(_place() > F.col("first")).select("doc", "line", "last")
     runs = found.filter("n > 1").select(*_PLACE, "n", "line", "last")
     longest = runs.agg(F.max("n")).first()[0] or 1
@@ -96,15 +112,15 @@ def later_copies(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     while size < longest:
         # The two blocks at the ends of a run cover it, so their ranks name its lines.
         ends = blocks.select("doc", F.col("pos").alias("end"), F.col("rank").alias("end_rank"))
-        named = (runs.filter((F.col("n") > size) & (F.col("n") <= 2 * size)).withColumn("end", F.col("pos") + F.col("n") - size)
-                 .join(blocks.select("doc", "pos", "rank"), ["doc", "pos"]).join(ends, ["doc", "end"]))
+        named = cut_lineage(runs.filter((F.col("n") > size) & (F.col("n") <= 2 * size)).withColumn("end", F.col("pos") + F.col("n") - size)
+                            .join(blocks.select("doc", "pos", "rank"), ["doc", "pos"]).join(ends, ["doc", "end"]))
         by = ["n", "rank", "end_rank"]
-        copies = copies.union(named.join(_intervals(named, by), by).filter(_place() > F.col("first")).select("doc", "line", "last"))
+        copies = copies.union(_in_intervals(named, _intervals(named, by), by).filter(_place() > F.col("first")).select("doc", "line", "last"))
         next_block = Window.partitionBy("doc").orderBy("pos").rangeBetween(size, size)
         pairs = blocks.withColumnRenamed("rank", "left").withColumn("right", F.max("left").over(next_block)).filter("right is not null")
         size *= 2
         if size < longest:
-            blocks = cut_lineage(pairs.join(_ranks(pairs, ["left", "right"]), ["left", "right"]).select(*_PLACE, "rank"))
+            blocks = cut_lineage(_in_intervals(pairs, _ranks(pairs, ["left", "right"]), ["left", "right"]).select(*_PLACE, "rank"))
     return copies
 
 

@@ -63,7 +63,9 @@ def _without_repeats(docs: dict[int, str], min_chars: int) -> dict[int, str]:
     return {i: "\n".join(x for n, x in enumerate(t.split("\n")) if n not in gone[i]) for i, t in docs.items()}
 
 
-def test_repeated_lines_go_as_in_a_comparison_of_all_runs(spark):
+@pytest.mark.parametrize("frequent", [line_dedup.FREQUENT, 20])
+def test_repeated_lines_go_as_in_a_comparison_of_all_runs(spark, frequent, monkeypatch):
+    monkeypatch.setattr(line_dedup, "FREQUENT", frequent)
     random.seed(4)
     docs = {i: "\n".join(random.choice(["a", "bb", " a ", "", "ccc", "dddddddd"]) for _ in range(random.randrange(1, 14))) for i in range(20)}
     rows = spark.createDataFrame(list(docs.items()), "doc_id long, text string")
@@ -222,12 +224,14 @@ def test_mix_of_odd_rows(odd):
     assert mixing.mix(mixing.measured(odd.limit(0))).count() == 0 and mixing.take_mix(odd.filter("doc_id in (2, 3)")).count() == 0
 
 
-def test_tokens_equal_those_of_the_tokenizers_library():
+@pytest.mark.parametrize("rounds", [bpe.SHARED_ROUNDS, 1])
+def test_tokens_equal_those_of_the_tokenizers_library(rounds, monkeypatch):
+    monkeypatch.setattr(bpe, "SHARED_ROUNDS", rounds)
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     theirs, ours = Tokenizer.from_file(path), bpe.Coder(bpe.read_config())
     random.seed(6)
     odd = [*map(chr, (9, 10, 13, 28, 31, 32, 32, 133, 160, 0x200B, 0x2028, 0x3000, 0xFEFF, 0, 0x1F600, 0x301, 0x2160, 0x661, 233)), *"aaab''sstrell 129.!", "<|endoftext|>"]
-    texts = ["".join(random.choices(odd, k=random.randrange(60))) for _ in range(2000)] + ["", "a" * 5000, "<|endoftext|>"]
+    texts = ["".join(random.choices(odd, k=random.randrange(60))) for _ in range(2000)] + ["", "a" * 5000, "<|endoftext|>", "".join(random.choices("etaoinshrdlu", k=50_000))]
     ids, at = ours.encode(texts)
     for a, b, want in zip(at[:-1], at[1:], theirs.encode_batch(texts, add_special_tokens=False)):
         assert ids[a:b].tolist() == want.ids and ours.decode(ids[a:b]) == theirs.decode(want.ids, skip_special_tokens=False)
