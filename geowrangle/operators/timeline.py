@@ -6,6 +6,22 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def _day(time: str) -> Column:
+    return F.unix_date(F.to_date(F.timestamp_seconds(F.unix_seconds(time))))
+
+
+def until_next(events: DataFrame, key: str, time: str, name: str) -> DataFrame:
+    """Events with the ``time`` of the next event of their ``key`` as ``name``, null for the last; times don't repeat within a key.
+
+    As in :func:`as_of`, a key with very many events is spread over its days.
+    """
+    rows = events.withColumn("_day", _day(time))
+    firsts = rows.groupBy(key, "_day").agg(F.min(time).alias("_first"))
+    later = firsts.select(key, "_day", F.lead("_first").over(Window.partitionBy(key).orderBy("_day")).alias("_later"))
+    today = rows.withColumn(name, F.lead(time).over(Window.partitionBy(key, "_day").orderBy(time)))
+    return today.join(later, [key, "_day"]).withColumn(name, F.coalesce(name, "_later")).select(*events.columns, name)
+
+
 def as_of(questions: DataFrame, events: DataFrame, key: str, time: str, state: str) -> DataFrame:
     """Each question with the greatest ``state`` among the events of its ``key`` up to its ``time``, that moment included; null without any.
 
@@ -14,10 +30,9 @@ def as_of(questions: DataFrame, events: DataFrame, key: str, time: str, state: s
     with very many rows is spread over the days. A row for each key and day
     carries the state of the days before.
     """
-    day = F.unix_date(F.to_date(F.timestamp_seconds(F.unix_seconds(time))))
     kind = events.schema[state].dataType
     rows = questions.withColumn(state, F.lit(None).cast(kind)).withColumn("_asks", F.lit(1)).unionByName(
-        events.select(key, time, state, F.lit(0).alias("_asks")), allowMissingColumns=True).withColumn("_day", day)
+        events.select(key, time, state, F.lit(0).alias("_asks")), allowMissingColumns=True).withColumn("_day", _day(time))
     earlier = Window.partitionBy(key).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
     days = rows.groupBy(key, "_day").agg(F.max(state).alias("_last"), F.max("_asks").alias("_asked"))
     carried = days.select(key, "_day", "_asked", F.max("_last").over(earlier).alias("_before")).filter("_asked = 1").drop("_asked")

@@ -22,6 +22,27 @@ COMMITS = "_commits"
 COMMIT_SCHEMA = "version string, source string"
 
 
+def _new_version() -> str:
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def _commit(spark: SparkSession, target: str, version: str, source: str | None) -> None:
+    # The marker becomes visible only when its write job commits.
+    spark.createDataFrame([(version, source)], COMMIT_SCHEMA).write.mode("append").parquet(f"{target.rstrip('/')}/{COMMITS}")
+
+
+def publish_results(spark: SparkSession, tables: dict[str, DataFrame], target: str) -> dict[str, DataFrame]:
+    """Write tables of any columns as a new version under ``target``, which takes the place of the last one; returns them as written.
+
+    :func:`read_published` reads them later by their names.
+    """
+    version = _new_version()
+    for name, df in tables.items():
+        df.write.mode("errorifexists").parquet(f"{target.rstrip('/')}/{version}/{name}")
+    _commit(spark, target, version, None)
+    return {name: spark.read.parquet(f"{target.rstrip('/')}/{version}/{name}") for name in tables}
+
+
 def _typed(df: DataFrame, table: str) -> DataFrame:
     return df.select(*[F.col(c).cast(t).alias(c) for c, t in TABLE_COLUMNS[table]])
 
@@ -35,15 +56,14 @@ def publish(spark: SparkSession, tables: dict[str, DataFrame], target: str, sour
     Raises ``ValueError`` before committing when ``nodes.id`` or ``ways.id``
     repeats. Returns the committed version name.
     """
-    version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    version = _new_version()
     base = f"{target.rstrip('/')}/{version}"
     names = [t for t in TABLE_ORDER if t in tables]
     for table in names:
         _typed(tables[table], table).write.mode("errorifexists").parquet(f"{base}/{table}")
     for table in {"nodes", "ways"}.intersection(names):
         assert_unique_ids(spark.read.parquet(f"{base}/{table}"), table)
-    # The marker becomes visible only when its write job commits.
-    spark.createDataFrame([(version, source)], COMMIT_SCHEMA).write.mode("append").parquet(f"{target.rstrip('/')}/{COMMITS}")
+    _commit(spark, target, version, source)
     return version
 
 
