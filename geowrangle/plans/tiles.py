@@ -7,12 +7,19 @@ from math import pi
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from geowrangle.operators import elements as el
+from geowrangle.operators import tags as tg
 from geowrangle.plans import elements as _e
 from geowrangle.plans.network import way_lines
 from geowrangle.session import cut_lineage, scratch_path
 from geowrangle.sources.publish import publish_results
+from geowrangle.sources.tables import read_name_fixes, read_table
 
 ZOOM = 12
+#: About how many rows a file of tiles has, so that a task can sort them in memory.
+FILE_ROWS = 250_000
+#: Pages hold several tiles: whether a column gets a dictionary depends on how often values repeat in its first page.
+FILE_OPTIONS = {"compression": "zstd", "parquet.dictionary.page.size": 8 << 20, "parquet.page.size": 8 << 20, "parquet.page.row.count.limit": 100_000}
 
 
 def _column(lon: Column, tiles: int) -> Column:
@@ -53,20 +60,26 @@ def map_tiles(spark: SparkSession, data_dir: str, out_dir: str | None = None, zo
     """The tagged nodes and the ways that each web-map tile shows: x, y, kind, id.
 
     The table ``tiles`` under ``out_dir`` also has each element's cleaned ``tags`` and its
-    ``points``. It is sorted by tile, so a reader that filters by x and y skips
-    the files and row groups of other tiles.
+    ``points``. Its files are sorted by tile, so a reader that filters by x and y
+    skips the row groups of other tiles. An element goes once to the file of its
+    first tile and is copied for its other tiles there, so long lines are not
+    shuffled for every tile, and their copies share one dictionary.
     """
     tiles = 1 << zoom
 
-    def tags(cleaned: DataFrame) -> DataFrame:
-        return cleaned.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("key", "value", "type"))).alias("tags"))
-
-    spots = _e.shape_nodes(spark, data_dir).filter(_on_map(F.col("lat"), F.col("lon"))).join(tags(_e.shape_node_tags(spark, data_dir)), "id")
-    nodes = spots.select(_column(F.col("lon"), tiles).alias("x"), _row(F.col("lat"), tiles).alias("y"), F.lit("node").alias("kind"), "id", "tags",
-                         F.array(F.struct("lat", "lon")).alias("points"))
+    listed = F.sort_array(F.collect_list(F.struct("key", "value", "type"))).alias("tags")
+    # Positions stay with the tags, so that nodes are shuffled once for both.
+    spots = el.shape_nodes(_e.load_current_nodes(spark, data_dir), "tags").filter(_on_map(F.col("lat"), F.col("lon")) & F.col("id").isNotNull())
+    raw_tags = spots.select("id", "lat", "lon", F.inline("tags")).dropna(subset=["k", "v"])
+    tagged = tg.clean_tags(raw_tags, read_name_fixes(spark, data_dir)).groupBy("id").agg(F.any_value("lat").alias("lat"), F.any_value("lon").alias("lon"), listed)
+    tile = F.struct(_column(F.col("lon"), tiles).alias("x"), _row(F.col("lat"), tiles).alias("y"))
+    nodes = tagged.select(F.array(tile).alias("tiles"), F.lit("node").alias("kind"), "id", "tags", F.array(F.struct("lat", "lon")).alias("points"))
     lines = cut_lineage(way_lines(spark, data_dir).select("id", "points"))
-    ways = (line_tiles(lines, tiles).join(lines.join(tags(_e.shape_way_tags(spark, data_dir)), "id", "left"), "id")
-            .select("x", "y", F.lit("way").alias("kind"), "id", "tags", "points"))
+    touched = cut_lineage(line_tiles(lines, tiles).groupBy("id").agg(F.sort_array(F.collect_list(F.struct("x", "y"))).alias("tiles")))
+    ways = touched.join(lines, "id").join(_e.shape_way_tags(spark, data_dir).groupBy("id").agg(listed), "id", "left").select("tiles", F.lit("way").alias("kind"), "id", "tags", "points")
+    rows = (touched.agg(F.sum(F.size("tiles"))).first()[0] or 0) + read_table(spark, data_dir, "map_nodes").count()
+    placed = nodes.unionByName(ways).repartitionByRange(rows // FILE_ROWS + 1, F.col("tiles")[0], "kind", "id")
     key = ["x", "y", "kind", "id"]
-    ordered = nodes.unionByName(ways).repartitionByRange(*key).sortWithinPartitions(*key)
-    return publish_results(spark, {"tiles": ordered}, out_dir or scratch_path(spark, "map-tiles"))["tiles"].select(*key)
+    ordered = placed.select(F.inline("tiles"), "kind", "id", "tags", "points").sortWithinPartitions(*key)
+    found = publish_results(spark, {"tiles": ordered}, out_dir or scratch_path(spark, "map-tiles"), FILE_OPTIONS)
+    return found["tiles"].select(*key)

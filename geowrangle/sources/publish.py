@@ -31,14 +31,14 @@ def _commit(spark: SparkSession, target: str, version: str, source: str | None)
     spark.createDataFrame([(version, source)], COMMIT_SCHEMA).write.mode("append").parquet(f"{target.rstrip('/')}/{COMMITS}")
 
 
-def publish_results(spark: SparkSession, tables: dict[str, DataFrame], target: str) -> dict[str, DataFrame]:
+def publish_results(spark: SparkSession, tables: dict[str, DataFrame], target: str, options: dict[str, str | int] | None = None) -> dict[str, DataFrame]:
     """Write tables of any columns as a new version under ``target``, which takes the place of the last one; returns them as written.
 
-    :func:`read_published` reads them later by their names.
+    :func:`read_published` reads them later by their names. ``options`` are those of Spark's Parquet writer.
     """
     version = _new_version()
     for name, df in tables.items():
-        df.write.mode("errorifexists").parquet(f"{target.rstrip('/')}/{version}/{name}")
+        df.write.mode("errorifexists").options(**(options or {})).parquet(f"{target.rstrip('/')}/{version}/{name}")
     _commit(spark, target, version, None)
     return {name: spark.read.parquet(f"{target.rstrip('/')}/{version}/{name}") for name in tables}
 

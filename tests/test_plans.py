@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from geowrangle.plans import analytics, edits, elements, etl
+from geowrangle.plans import analytics, edits, elements, etl, tiles
 
 
 def _plan(df) -> str:
@@ -62,3 +62,9 @@ def test_only_wanted_tags_are_shuffled(spark, sf_dir, query):
 def test_the_report_finds_current_elements_once(spark, sf_dir):
     plan = _plan(analytics.analysis_report(spark, sf_dir))
     assert "Window" not in plan and "FileScan" not in "".join(line for line in plan.splitlines() if "map_" in line)
+
+
+def test_elements_are_copied_for_their_tiles_after_the_shuffle(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(tiles, "publish_results", lambda spark, tables, *_: tables)
+    plan = _plan(tiles.map_tiles(spark, small_dir))
+    assert plan.index("Generate inline(tiles") < plan.index("Exchange")
