@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from geowrangle.plans import analytics, edits, elements, etl, tiles
+from geowrangle.sources import xml
 
 
 def _plan(df) -> str:
@@ -68,3 +70,14 @@ def test_elements_are_copied_for_their_tiles_after_the_shuffle(spark, small_dir,
     monkeypatch.setattr(tiles, "publish_results", lambda spark, tables, *_: tables)
     plan = _plan(tiles.map_tiles(spark, small_dir))
     assert plan.index("Generate inline(tiles") < plan.index("Exchange")
+
+
+def test_conditions_on_parsed_elements_do_not_parse_again(spark):
+    rows = spark.createDataFrame([('<node id="1"/>',), ("<node",)], "xml string")
+    found = xml.element_records(xml.parse_elements(rows.withColumns({"seq": F.lit(0), "file": F.lit("a")})))
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("<extract-row>") == 1
+    assert [r["id"] for r in found.collect()] == ["1"]
+
+
+def test_written_documents_are_parsed_once(spark, small_dir):
+    assert "Scan text" not in _plan(etl.write_extract_xml(spark, small_dir))
