@@ -195,6 +195,19 @@ def test_nearest_across_the_date_line_and_the_poles(spark):
     assert {(r["id"], r["service"]): r["distance_m"] for r in got.collect()} == want
 
 
+def test_dense_services_are_searched_in_small_cubes(spark):
+    """Made-up positions: many shops within a kilometre, some at one spot, and two schools far apart."""
+    rng = random.Random(4)
+    shops = {i: (rng.uniform(50, 50.01), rng.uniform(10, 10.01)) if i > 20 else (50.0, 10.0) for i in range(1500)}
+    rows = [(i, "shop", *p) for i, p in shops.items()] + [(2000, "school", 50.0, 10.0), (2001, "school", 51.0, 10.0)]
+    services = spark.createDataFrame(rows, "id long, service string, lat double, lon double")
+    reaches = places.first_reaches(services, 500.0)
+    assert reaches["school"] == 500.0 and reaches["shop"] < 60
+    got = places.nearest_of_each(services.filter("id in (0, 5, 700, 2001)").select("id", "lat", "lon"), services).filter("service = 'shop'")
+    want = {i: min((_metres(p, q), j) for j, q in shops.items() if j != i) for i, p in {**{i: shops[i] for i in (0, 5, 700)}, 2001: (51.0, 10.0)}.items()}
+    assert {r["id"]: (r["distance_m"], r["nearest"]) for r in got.collect()} == {i: (pytest.approx(d, abs=0.01), j) for i, (d, j) in want.items()}
+
+
 def test_nearest_services_on_the_map(spark, small_dir):
     spots = {r["id"]: (r["lat"], r["lon"]) for r in elements.shape_nodes(spark, small_dir).collect() if r["lat"] is not None and r["lon"] is not None}
     tags = [(r["id"], r["key"], r["value"]) for r in elements.shape_node_tags(spark, small_dir).collect() if r["type"] == "regular" and r["id"] in spots]
