@@ -10,6 +10,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from geowrangle.operators import areas
 from geowrangle.operators.areas import points_in_areas
 from geowrangle.operators.rings import join_rings
 from geowrangle.operators.timeline import as_of, close_pairs
@@ -39,6 +40,11 @@ def test_points_in_areas_equal_a_comparison_of_all(spark, scale):
     assert sorted(map(tuple, got.collect())) == sorted((i, a) for i, p in points.items() for a, corners in areas.items() if _inside(p, corners))
 
 
+def test_cells_with_many_points_are_cut_again(spark, monkeypatch):
+    monkeypatch.setattr(areas, "BUSY", 2)
+    test_points_in_areas_equal_a_comparison_of_all(spark, 0.001)
+
+
 @pytest.mark.parametrize("dataset", ["small_dir", "sf_dir"])
 def test_places_in_areas_on_the_map(spark, dataset, request):
     folder = request.getfixturevalue(dataset)
