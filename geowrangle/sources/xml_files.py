@@ -49,9 +49,11 @@ def _tags(text: bytes, inside: int) -> tuple[list[tuple[int, int, int]], int]:
 def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each block, and for each thing that it may begin in, what it ends in and how much deeper."""
     for batch in batches:
-        each = [[_tags(text.as_py(), inside) for inside in range(len(_CLOSERS))] for text in batch["text"]]
-        ends = [[inside for _, inside in block] for block in each]
-        steps = [[sum(step for _, _, step in tags) for tags, _ in block] for block in each]
+        ends, steps = [], []
+        for text in batch["text"]:  # the tags of one block at a time, as a batch has millions
+            found = [(end, sum(step for _, _, step in tags)) for tags, end in (_tags(text.as_py(), inside) for inside in range(len(_CLOSERS)))]
+            ends.append([end for end, _ in found])
+            steps.append([step for _, step in found])
         yield pa.RecordBatch.from_arrays([batch["file"], batch["offset"], pa.array(ends, pa.list_(pa.int32())), pa.array(steps, pa.list_(pa.int64()))],
                                          ["file", "offset", "ends", "steps"])
 
@@ -141,8 +143,8 @@ def write_files(blocks: DataFrame, path: str) -> None:
     def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file, rest, order = None, "", 0
         for batch in batches:
-            rows = []
-            for name, text in zip(batch["file"].to_pylist(), batch["text"].to_pylist()):
+            for name, text in ((f.as_py(), t.as_py()) for f, t in zip(batch["file"], batch["text"])):
+                rows = []
                 if name != file:
                     if file is not None:
                         rows.append((file, order, rest))
@@ -150,7 +152,7 @@ def write_files(blocks: DataFrame, path: str) -> None:
                 *whole, rest = (rest + text).split(" ")
                 rows += [(file, order + i, value) for i, value in enumerate(whole)]
                 order += len(whole)
-            yield _records(rows)
+                yield _records(rows)
         if file is not None:
             yield _records([(file, order, rest)])
 

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 from xml.etree import ElementTree
 
+import pyarrow as pa
 import pytest
 
 from geowrangle.plans import etl
+from geowrangle.sources import xml_files
 from geowrangle.sources.xml_files import file_elements, scan_files, write_files
 from tests.conftest import duck
 
@@ -92,3 +95,16 @@ def test_scanned_files_hold_every_element(spark, sf_dir, share):
     for r in rows:
         data = files[r["file"]].encode()
         assert data[r["offset"] :].startswith(r["xml"].encode()) and ElementTree.fromstring(r["xml"]).get("id") == str(r["id"])
+
+
+def test_summaries_hold_the_tags_of_one_block_at_a_time():
+    """Made-up blocks of many small tags."""
+    n, text = 200, b"<a/>" * 500
+    batch = pa.RecordBatch.from_arrays([pa.array(["f"] * n), pa.array(range(n)), pa.array([text] * n, pa.binary())], ["file", "offset", "text"])
+    tracemalloc.start()
+    try:
+        found = list(xml_files._summaries(iter([batch])))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert found[0]["ends"].to_pylist() == [[0, 1, 2, 3]] * n and peak < 2_000_000
