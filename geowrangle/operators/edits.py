@@ -31,17 +31,18 @@ def edit_rank(prefix: str = "") -> Column:
     )
 
 
-def winning_edits(feed: DataFrame, payload: list[str] | None = None) -> DataFrame:
+def winning_edits(feed: DataFrame, payload: list[str] | None = None, keys: tuple[str, ...] = ("kind", "id")) -> DataFrame:
     """Per (kind, id): the edit with the highest (version, edited_at, feed_seq).
 
     Copies of one ``feed_seq`` are identical, so they need no prior
     deduplication here. Returns kind, id, version, edited_at, feed_seq and the
-    payload columns of the winning edit.
+    payload columns of the winning edit. Edits of a single kind need only ``id``
+    as key; a join on the id then takes them without another shuffle.
     """
     payload = EDIT_PAYLOAD if payload is None else payload
     best = F.max(F.struct(edit_rank().alias("rank"), *[F.col(c) for c in payload])).alias("w")
-    return feed.groupBy("kind", "id").agg(best).select(
-        "kind", "id", "w.rank.version", "w.rank.edited_at", "w.rank.feed_seq", *[f"w.{c}" for c in payload]
+    return feed.groupBy(*keys).agg(best).select(
+        *keys, "w.rank.version", "w.rank.edited_at", "w.rank.feed_seq", *[f"w.{c}" for c in payload]
     )
 
 

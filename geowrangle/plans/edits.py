@@ -13,7 +13,7 @@ from geowrangle.operators import quality as q
 from geowrangle.plans import elements as _e
 from geowrangle.plans.tables import element_tables, flat_tables
 from geowrangle.schemas import TABLE_ORDER
-from geowrangle.session import cut_lineage, scratch_path
+from geowrangle.session import scratch_path
 from geowrangle.sources import element_table as et
 from geowrangle.sources import publish as pub
 from geowrangle.sources.tables import read_name_fixes, read_table
@@ -102,53 +102,66 @@ def sync_node_table(spark: SparkSession, data_dir: str, table_path: str | None =
 
 
 def _changed_rows(before: DataFrame, after: DataFrame) -> DataFrame:
-    """``rows`` after, and how many rows were ``added`` and ``removed``; repeated rows count each time."""
+    """How many rows were ``added`` and ``removed``; repeated rows count each time."""
     both = before.withColumn("_side", F.lit(-1)).unionByName(after.withColumn("_side", F.lit(1)))
-    each = both.groupBy(*before.columns).agg(F.sum("_side").alias("more"), F.count_if(F.col("_side") == 1).alias("n"))
+    each = both.groupBy(*before.columns).agg(F.sum("_side").alias("more"))
     return each.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(name) for name, c in (
-        ("rows", F.col("n")), ("added", F.greatest("more", F.lit(0))), ("removed", F.greatest(-F.col("more"), F.lit(0))))])
+        ("added", F.greatest("more", F.lit(0))), ("removed", F.greatest(-F.col("more"), F.lit(0))))])
 
 
 def refresh_published_tables(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Bring the tables published at ``target`` up to date from the edit feed.
 
     Publishes the current elements first where nothing was published. The edits
-    are applied to persistent tables below ``target/elements``, from which a new
+    are folded into persistent tables below ``target/elements``, from which a new
     version of all five tables is published at once: readers see the old tables
     or the new ones. A stopped run resumes at the last committed edit, and a
     second run with the same feed publishes nothing. References to missing nodes
     and ways go to ``target/reports/<version>``. Returns (table, rows, added,
-    removed), a changed row counting as one removed and one added. Only the rows
-    of elements edited since the last refresh are compared, unless the name
-    mapping changed too or the tables were published by another job.
+    removed), a changed row counting as one removed and one added. The element
+    tables keep what the last edits replaced, so only changed elements are
+    compared, and no published table is shuffled for it. All rows are compared if
+    the name mapping changed too, another job published the tables, or more edits
+    came after a stopped run.
     """
     target = target or scratch_path(spark, "published")
     feed, fixes = read_table(spark, data_dir, "edit_feed"), read_name_fixes(spark, data_dir)
     names = fixes.agg(F.sum(F.xxhash64("old_value", "new_value").cast("decimal(38,0)"))).first()[0]
+    newest = feed.agg(F.max("feed_seq")).first()[0]
+    paths = {kind: f"{target}/elements/{kind}" for kind in ("node", "way")}
+    unedited = f"{names}/"  # what tables without any edits are made from; "/None" follows a feed without edits
+
+    def tables(nodes: DataFrame, ways: DataFrame) -> dict[str, DataFrame]:
+        return flat_tables(nodes.drop("tags"), nodes, ways, fixes)
+
+    def versions(changed: bool = False) -> list[dict[str, DataFrame]]:
+        """The five tables before the last edits and after them."""
+        return [tables(*elements) for elements in zip(*[et.read_versions(spark, path, kind, changed) for kind, path in paths.items()])]
+
+    for kind, path in paths.items():
+        if not et.table_exists(spark, path):
+            et.fold_edits(spark, path, feed, newest, kind, {"node": base_nodes, "way": base_ways}[kind](spark, data_dir))
     if pub.current_version(spark, target) is None:
-        pub.publish(spark, element_tables(spark, data_dir), target, f"{names}/")
+        created = all(fold and fold[0] is None for fold in (et.last_fold(spark, path) for path in paths.values()))
+        pub.publish(spark, versions()[0] if created else element_tables(spark, data_dir), target, unedited)
     before, source = pub.read_published(spark, target), pub.current_source(spark, target)
-    states = {kind: apply_edits(spark, data_dir, f"{target}/elements/{kind}", kind) for kind in ("node", "way")}
-    applied = min((et.applied_feed_seq(spark, f"{target}/elements/{kind}") for kind in states), key=lambda seq: (seq is not None, seq))
-    if source == f"{names}/{applied}":
+    for kind, path in paths.items():
+        applied = et.applied_feed_seq(spark, path)
+        if newest is not None and (applied is None or applied < newest):
+            et.fold_edits(spark, path, feed if applied is None else feed.filter(F.col("feed_seq") > applied), newest, kind)
+    applied = f"{names}/{et.applied_feed_seq(spark, paths['node'])}"
+    if source == applied:
         same = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(t).alias("table"), "rows", *[F.lit(0).cast("long").alias(c) for c in ("added", "removed")])
                 for t, df in before.items()]
         return reduce(DataFrame.unionByName, same)
-    nodes, ways = map(cut_lineage, states.values())
-    version = pub.publish(spark, flat_tables(nodes.drop("tags"), nodes, ways, fixes), target, f"{names}/{applied}")
+    version = pub.publish(spark, tables(*[et.read_table(spark, path, kind) for kind, path in paths.items()]), target, applied)
     after = pub.read_published(spark, target)
     q.check_foreign_keys(after).write.parquet(f"{target}/reports/{version}")
-    if source is None or not source.startswith(f"{names}/"):
-        counts = [_changed_rows(before[t], after[t]) for t in TABLE_ORDER]
-    else:
-        since = source.split("/")[1]
-        edited = cut_lineage((feed.filter(F.col("feed_seq") > int(since)) if since else feed).select("kind", "id").distinct())
-        counts = []
-        for t in TABLE_ORDER:
-            ids = edited.filter(F.col("kind") == ("node" if t.startswith("nodes") else "way")).select("id")
-            changed = _changed_rows(before[t].join(ids, "id", "left_semi"), after[t].join(ids, "id", "left_semi"))
-            counts.append(after[t].agg(F.count(F.lit(1)).alias("rows")).join(changed.drop("rows")))
-    return reduce(DataFrame.unionByName, [c.select(F.lit(t).alias("table"), "*") for t, c in zip(TABLE_ORDER, counts)])
+    folds = [et.last_fold(spark, path) for path in paths.values()]
+    replaced = all(fold and (source == f"{names}/{fold[0]}" or (fold[0] is None and source == unedited)) for fold in folds)
+    was, now = versions(changed=True) if replaced else (before, after)
+    return reduce(DataFrame.unionByName, [
+        after[t].agg(F.count(F.lit(1)).alias("rows")).join(_changed_rows(was[t], now[t])).select(F.lit(t).alias("table"), "*") for t in TABLE_ORDER])
 
 
 # --- the same results as DuckDB SQL (shared parts in geowrangle.plans.elements) ---

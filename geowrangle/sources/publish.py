@@ -60,7 +60,7 @@ def publish(spark: SparkSession, tables: dict[str, DataFrame], target: str, sour
     base = f"{target.rstrip('/')}/{version}"
     names = [t for t in TABLE_ORDER if t in tables]
     for table in names:
-        _typed(tables[table], table).write.mode("errorifexists").parquet(f"{base}/{table}")
+        _typed(tables[table], table).write.mode("errorifexists").parquet(f"{base}/{table}", compression="zstd")
     for table in {"nodes", "ways"}.intersection(names):
         assert_unique_ids(spark.read.parquet(f"{base}/{table}"), table)
     _commit(spark, target, version, source)

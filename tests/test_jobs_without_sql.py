@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geowrangle.plans import analytics, edits, etl, quality
+from geowrangle.plans.tables import element_tables
 from geowrangle.sources import csv as csv_io
 from geowrangle.sources import element_table as et
 from geowrangle.sources import publish as pub
@@ -311,6 +312,34 @@ def test_refresh_of_published_tables(spark, sf_dir, tmp_path):
     assert {r["table"]: tuple(r)[1:] for r in own} == first
 
 
+def test_a_refresh_counts_changes_after_new_edits_and_stops(spark, small_dir, tmp_path, monkeypatch):
+    data, target = str(tmp_path / "data"), str(tmp_path / "published")
+    for name in ("map_nodes", "map_ways", "name_fixes"):
+        spark.read.parquet(f"{small_dir}/{name}.parquet").write.parquet(f"{data}/{name}.parquet")
+    feed = spark.read.parquet(f"{small_dir}/edit_feed.parquet")
+    last = feed.agg(F.max("feed_seq")).first()[0]
+    before = {t: normalized(df.collect()) for t, df in element_tables(spark, small_dir).items()}
+
+    def stop(*_):
+        raise InterruptedError
+
+    # The feed is empty at first and grows twice. The second run stops before it publishes, the third has no newer edits.
+    for start, end, stops in ((-1, -1, False), (-1, last // 2, True), (last, last, False), (last // 2, last, False)):
+        feed.filter((F.col("feed_seq") > start) & (F.col("feed_seq") <= end)).write.mode("append").parquet(f"{data}/edit_feed.parquet")
+        if stops:
+            with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+                patch.setattr(pub, "publish", stop)
+                edits.refresh_published_tables(spark, data, target)
+            continue
+        found = {r["table"]: tuple(r)[1:] for r in edits.refresh_published_tables(spark, data, target).collect()}
+        after = {t: normalized(df.collect()) for t, df in pub.read_published(spark, target).items()}
+        for table, rows in after.items():
+            old, new = Counter(before[table]), Counter(rows)
+            assert found[table] == (len(rows), (new - old).total(), (old - new).total())
+        before = after
+    assert after["nodes"] == normalized(edits.apply_edit_feed(spark, small_dir).drop("tags").collect())
+
+
 def test_many_batches_leave_few_folders_in_use(spark, small_dir, tmp_path, monkeypatch):
     monkeypatch.setattr(et, "MERGED_FOLDERS", 3)
     monkeypatch.setattr(et, "COMMITS_PER_FOLDER", 4)

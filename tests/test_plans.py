@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from geowrangle.plans import analytics, edits, elements, etl, tiles
+from geowrangle.sources import element_table as et
 from geowrangle.sources import xml
 
 
@@ -72,6 +73,17 @@ def test_elements_are_copied_for_their_tiles_after_the_shuffle(spark, small_dir,
     assert plan.index("Generate inline(tiles") < plan.index("Exchange")
 
 
+def test_edits_are_folded_into_new_tables_with_one_shuffle_of_the_elements(spark, small_dir, tmp_path, monkeypatch):
+    merge, plans = et._merge, []
+    monkeypatch.setattr(et, "_merge", lambda *args, **named: plans.append(_plan(merge(*args, **named))) or merge(*args, **named))
+    result = _plan(edits.refresh_published_tables(spark, small_dir, str(tmp_path / "published")))
+    # One shuffle for the elements and one for their edits.
+    assert [plan.count("Exchange hashpartitioning(id") for plan in plans[:2]] == [2, 2]
+    assert all(plan.count("Exchange") == 2 for plan in plans[:2])
+    # Published rows are counted, but not looked up to find what changed.
+    assert "LeftSemi" not in result
+
+
 def test_conditions_on_parsed_elements_do_not_parse_again(spark):
     rows = spark.createDataFrame([('<node id="1"/>',), ("<node",)], "xml string")
     found = xml.element_records(xml.parse_elements(rows.withColumns({"seq": F.lit(0), "file": F.lit("a")})))
